@@ -125,7 +125,8 @@ def display_digits(text: Column, width: int, scale: int = 0, signed: bool = Fals
     target = zoned_type(width, scale)
     if scale > 0:
         sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-        body = F.lpad(F.regexp_replace(text, "^[+-]", ""), scale + 1, "0")
+        digits = F.regexp_replace(text, "^[+-]", "")
+        body = F.when(F.length(digits) > scale, digits).otherwise(F.lpad(digits, scale + 1, "0"))
         num = F.concat(
             sign,
             F.regexp_extract(body, f"^([0-9]+)[0-9]{{{scale}}}$", 1),

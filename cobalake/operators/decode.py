@@ -69,6 +69,14 @@ class RecordLayout:
         """OCCURS items (groups or single fields), outermost first."""
         return [f for f in self.items if f.occurs and not f.redefined]
 
+    def signature(self) -> tuple:
+        """What decoding depends on (statement numbers excluded)."""
+        return tuple(
+            (f.name, f.offset, f.length, f.tag, f.scale, f.signed, f.depth, f.occurs, f.depending_on,
+             f.occurs_path, f.elementary, f.redefined)
+            for f in self.items
+        )
+
     def find(self, name: str) -> FieldSpec | None:
         for f in self.items:
             if f.name == name and not f.redefined:

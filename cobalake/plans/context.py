@@ -7,6 +7,7 @@ expressions. Record data never is.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -20,6 +21,20 @@ from ..session import cut_lineage, read_table
 from ..sources.rdw import read_rdw_records
 
 
+# Resolved layouts per copybook table version, kept for the life of the process: the
+# copybook corpus is small configuration that jobs of one run share.
+_LAYOUT_CACHE: dict[tuple, dict[int, list]] = {}
+
+
+def _copybooks_fingerprint(data_dir: str) -> tuple | None:
+    path = os.path.join(data_dir, "copybooks.parquet")
+    try:
+        st = os.stat(path)
+    except OSError:
+        return None
+    return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
+
+
 @dataclass
 class FeedConfig:
     feed_id: int
@@ -99,10 +114,15 @@ class LakeContext:
 
     @cached_property
     def _layout_rows(self) -> dict[int, list]:
+        key = _copybooks_fingerprint(self.data_dir)
+        if key is not None and key in _LAYOUT_CACHE:
+            return _LAYOUT_CACHE[key]
         rows = C.layout_fields(self.fields).collect()
         out: dict[int, list] = {}
         for r in rows:
             out.setdefault(int(r["copybook_id"]), []).append(r.asDict())
+        if key is not None:
+            _LAYOUT_CACHE[key] = out
         return out
 
     def layouts(self, copybook_id: int) -> dict[str, RecordLayout]:
@@ -151,18 +171,22 @@ class LakeContext:
         return keys
 
     # ------------------------------------------------------------------ records
-    def extract_files(self, distinct: bool = True) -> DataFrame:
+    def extract_files(self, distinct: bool = True, name_prefix: str | None = None) -> DataFrame:
+        """Landed extracts, optionally only those whose file name starts with ``name_prefix``
+        (a predicate on the scan, applied before any content is framed)."""
         files = self.table("extract_files")
+        if name_prefix:
+            files = files.where(F.col("file_name").startswith(name_prefix))
         return distinct_extract_files(files) if distinct else files
 
-    def framed(self, distinct: bool = True, materialize: bool = False) -> DataFrame:
+    def framed(self, distinct: bool = True, materialize: bool = False, name_prefix: str | None = None) -> DataFrame:
         """Framed records of the extract files; ``materialize`` cuts lineage in the shared
         checkpoint folder so that later stages and lost executors do not re-frame."""
-        recs = read_rdw_records(self.extract_files(distinct))
+        recs = read_rdw_records(self.extract_files(distinct, name_prefix))
         return cut_lineage(recs) if materialize else recs
 
-    def routed(self, distinct: bool = True, materialize: bool = False) -> DataFrame:
-        return route_records(self.framed(distinct, materialize), self.table("feed_registry"))
+    def routed(self, distinct: bool = True, materialize: bool = False, name_prefix: str | None = None) -> DataFrame:
+        return route_records(self.framed(distinct, materialize, name_prefix), self.table("feed_registry"))
 
     def cycle_dates(self, feed: str) -> list[str]:
         """Distinct cycle dates of a feed's landed extracts (from file names, no content read)."""
@@ -179,23 +203,43 @@ class LakeContext:
         return sorted(r["c"] for r in rows)
 
 
-def by_layout_version(ctx: LakeContext, df: DataFrame, feed: str, build) -> DataFrame:
+def version_expr(ctx: LakeContext, copybook_name: str, cycle_col: str = "cycle_date"):
+    """copybook_id in force for each row's cycle date, as a CASE expression over the few
+    versions of the copybook (the latest loaded on or before the date, else the earliest)."""
+    versions = sorted(
+        (v for v in ctx.copybook_versions if v["copybook_name"] == copybook_name),
+        key=lambda v: (v["loaded_at"], v["version"]),
+    )
+    if not versions:
+        return F.lit(None).cast("long")
+    expr = F.lit(int(versions[0]["copybook_id"]))
+    for v in versions[1:]:
+        day = v["loaded_at"].strftime("%Y%m%d")
+        expr = F.when(F.col(cycle_col) >= F.lit(day), F.lit(int(v["copybook_id"]))).otherwise(expr)
+    return expr
+
+
+def _signature(layouts: dict, rec_types: list[str] | None):
+    keys = sorted(layouts) if rec_types is None else rec_types
+    return tuple((k, layouts[k].signature() if k in layouts else None) for k in keys)
+
+
+def by_layout_version(
+    ctx: LakeContext, df: DataFrame, feed: str, build, cycle_col: str = "cycle_date", rec_types: list[str] | None = None
+) -> DataFrame:
     """Apply ``build(subset, layouts)`` to the rows of each copybook version in force for
-    their cycle date and union the results. Versions are few; each branch is a filter."""
+    their cycle date and union the results. Versions are few; each branch is a filter.
+    When every version describes ``rec_types`` identically, one branch does all rows."""
     cfg = ctx.feeds[feed]
-    cycles = ctx.cycle_dates(feed)
-    by_version: dict[int, list[str]] = {}
-    for c in cycles:
-        v = ctx.version_for_cycle(cfg.copybook_name, c)
-        if v is not None:
-            by_version.setdefault(v, []).append(c)
+    versions = [v for v in ctx.copybook_versions if v["copybook_name"] == cfg.copybook_name]
+    if len({_signature(ctx.layouts(int(v["copybook_id"])), rec_types) for v in versions}) <= 1:
+        cb = ctx.latest_version(cfg.copybook_name)
+        return build(df, ctx.layouts(cb) if cb is not None else {})
+    tagged = df.withColumn("_copybook_id", version_expr(ctx, cfg.copybook_name, cycle_col))
     parts = []
-    for version, dates in sorted(by_version.items()):
-        subset = df.where(F.col("cycle_date").isin(dates))
-        parts.append(build(subset, ctx.layouts(version)))
-    if not parts:
-        latest = ctx.latest_version(cfg.copybook_name)
-        return build(df.where(F.lit(False)), ctx.layouts(latest))
+    for v in versions:
+        cid = int(v["copybook_id"])
+        parts.append(build(tagged.where(F.col("_copybook_id") == cid).drop("_copybook_id"), ctx.layouts(cid)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

@@ -204,7 +204,7 @@ def decode_records(spark: SparkSession, data_dir: str, feed: str = "POLMAST", re
     """Records of one type decoded by their copybook layout, invalid values null and named."""
     ctx = LakeContext(spark, data_dir)
     df = _typed(ctx, [rec_type])
-    return by_layout_version(ctx, df, feed, lambda sub, lays: D.decode_records(sub, lays[rec_type]))
+    return by_layout_version(ctx, df, feed, lambda sub, lays: D.decode_records(sub, lays[rec_type]), rec_types=[rec_type])
 
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = LakeContext(spark, data_dir)
     df = _typed(ctx, ["PN01"])
     names = ["POLICY_NO", "NOTE_DATE", "NOTE_TEXT"]
-    out = by_layout_version(ctx, df, "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PN01"], names, ["file_id", "rec_num"]))
+    out = by_layout_version(ctx, df, "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PN01"], names, ["file_id", "rec_num"]), rec_types=["PN01"])
     return out.select("file_id", "rec_num", *names)
 
 
@@ -221,7 +221,7 @@ def decode_packed(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = LakeContext(spark, data_dir)
     df = _typed(ctx, ["PM01"])
     names = ["FACE_AMT", "ANNUAL_PREM", "RIDER_CNT"]
-    return by_layout_version(ctx, df, "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PM01"], names, ["file_id", "rec_num"]))
+    return by_layout_version(ctx, df, "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PM01"], names, ["file_id", "rec_num"]), rec_types=["PM01"])
 
 
 def decode_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +230,8 @@ def decode_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = _typed(ctx, ["PY01"])
     bene = _typed(ctx, ["PB01"])
     keep = ["file_id", "rec_num", "rec_type"]
-    a = by_layout_version(ctx, pay, "PAYHIST", lambda sub, lays: _decode_subset(sub, lays["PY01"], ["PAY_AMT"], keep))
-    b = by_layout_version(ctx, bene, "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PB01"], ["SHARE_PCT"], keep))
+    a = by_layout_version(ctx, pay, "PAYHIST", lambda sub, lays: _decode_subset(sub, lays["PY01"], ["PAY_AMT"], keep), rec_types=["PY01"])
+    b = by_layout_version(ctx, bene, "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PB01"], ["SHARE_PCT"], keep), rec_types=["PB01"])
     out = a.unionByName(b, allowMissingColumns=True)
     return out.select("file_id", "rec_num", "rec_type", "PAY_AMT", "SHARE_PCT", "_decode_errors")
 
@@ -240,8 +240,8 @@ def decode_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Big-endian binary fields: AGENT_NO of policy masters (signed), BATCH_NO of payments."""
     ctx = LakeContext(spark, data_dir)
     keep = ["file_id", "rec_num", "rec_type"]
-    a = by_layout_version(ctx, _typed(ctx, ["PM01"]), "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PM01"], ["AGENT_NO"], keep))
-    b = by_layout_version(ctx, _typed(ctx, ["PY01"]), "PAYHIST", lambda sub, lays: _decode_subset(sub, lays["PY01"], ["BATCH_NO"], keep))
+    a = by_layout_version(ctx, _typed(ctx, ["PM01"]), "POLMAST", lambda sub, lays: _decode_subset(sub, lays["PM01"], ["AGENT_NO"], keep), rec_types=["PM01"])
+    b = by_layout_version(ctx, _typed(ctx, ["PY01"]), "PAYHIST", lambda sub, lays: _decode_subset(sub, lays["PY01"], ["BATCH_NO"], keep), rec_types=["PY01"])
     out = a.unionByName(b, allowMissingColumns=True)
     return out.select("file_id", "rec_num", "rec_type", F.col("AGENT_NO").cast("long"), F.col("BATCH_NO").cast("long"))
 
@@ -257,7 +257,7 @@ def mask_tables(spark: SparkSession, data_dir: str, salt: str = "") -> DataFrame
     ctx = LakeContext(spark, data_dir)
     masked_feeds = [f.feed for f in ctx.feeds.values() if f.masked and f.kind == "binary"]
     df = _typed(ctx, ["PM01"]).where(F.col("feed").isin(masked_feeds))
-    dec = by_layout_version(ctx, df, "POLMAST", lambda sub, lays: D.decode_records(sub, lays["PM01"]))
+    dec = by_layout_version(ctx, df, "POLMAST", lambda sub, lays: D.decode_records(sub, lays["PM01"]), rec_types=["PM01"])
     return dec.select(
         "file_id",
         "rec_num",
@@ -273,7 +273,8 @@ def mask_tables(spark: SparkSession, data_dir: str, salt: str = "") -> DataFrame
 def _children(ctx: LakeContext, feed: str, rec_type: str, path: str, with_ancestors: bool = False) -> DataFrame:
     df = _typed(ctx, [rec_type], distinct=True)
     return by_layout_version(
-        ctx, df, feed, lambda sub, lays: D.explode_occurs(sub, lays[rec_type], path, with_ancestors=with_ancestors)
+        ctx, df, feed, lambda sub, lays: D.explode_occurs(sub, lays[rec_type], path, with_ancestors=with_ancestors),
+        rec_types=[rec_type],
     )
 
 

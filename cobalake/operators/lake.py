@@ -28,8 +28,8 @@ def with_location(lake_lines: DataFrame) -> DataFrame:
         {
             "generation": F.when(gen != "", gen),
             "folder": F.when(folder != "", folder),
-            "system": F.element_at(parts, 2),
-            "lake_feed": F.element_at(parts, 3),
+            "system": F.try_element_at(parts, F.lit(2)),
+            "lake_feed": F.try_element_at(parts, F.lit(3)),
         }
     )
 

@@ -65,11 +65,16 @@ class FeedConfig:
 class LakeContext:
     """Tables of one data folder plus the configuration derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        """A table of the data folder, or the DataFrame given for it (e.g. the extract files
+        that have arrived so far in a stream)."""
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
 
     # ------------------------------------------------------------------ registry

@@ -151,9 +151,7 @@ def master_key_expr(payload: Column, feed_col: Column, company_col: Column, keys
     expr = F.lit(None).cast("string")
     for k in keys:
         parts = [key_part_expr(payload, p) for p in k.parts]
-        if not parts:
-            continue
-        key = F.concat(*parts)
+        key = F.concat(*parts) if parts else F.lit("")
         padded = F.when(F.length(key) >= k.mrid_length, key).otherwise(F.rpad(key, k.mrid_length, " "))
         expr = F.when((feed_col == k.feed) & (company_col == k.company), padded).otherwise(expr)
     return expr

@@ -160,7 +160,7 @@ class LakeContext:
         """Master key parts of every binary feed, with field offsets from its latest layout."""
         keys: list[FeedKey] = []
         for cfg in self.feeds.values():
-            if cfg.kind != "binary" or not cfg.mrid_fields or not cfg.copybook_name:
+            if cfg.kind != "binary" or not cfg.copybook_name:
                 continue
             cb = self.latest_version(cfg.copybook_name)
             layouts = self.layouts(cb) if cb is not None else {}

@@ -294,3 +294,35 @@ def explode_nested_occurs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeating group nested in a variable one: adjustments of each claim line."""
     out = _children(LakeContext(spark, data_dir), "CLMHIST", "CM01", "_1_1")
     return out.select("file_id", "rec_num", "subIndex_1", "subIndex_2", "ADJ_CODE", "ADJ_AMT")
+
+
+# ----------------------------------------------------------------------------- renderings
+
+NOTE_RENDERING = {"POLICY_NO": "quotedtext", "NOTE_TEXT": "specialtext"}
+POLICY_DERIVATIONS = [
+    ("ISSUE_DT", ("ISSUE_DATE",), "try_to_date(ISSUE_DATE, 'yyyyMMdd')"),
+    ("PREMIUM_RATE", ("FACE_AMT", "ANNUAL_PREM"),
+     "CASE WHEN FACE_AMT > 0 THEN CAST(ANNUAL_PREM * 1000 / FACE_AMT AS DECIMAL(12,4)) END"),
+]
+
+
+def render_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Note records rendered for text outputs: the policy number quoted, control characters
+    of the note text replaced, and the note text also cut to its used length (a field
+    widened by another field)."""
+    from ..operators.render import render_text_variants as render
+
+    notes = decode_text(spark, data_dir)
+    notes = notes.withColumn("NOTE_LEN", F.length(F.rtrim("NOTE_TEXT")))
+    notes = notes.withColumn("NOTE_USED", F.col("NOTE_TEXT"))
+    return render(notes, NOTE_RENDERING, widen={"NOTE_USED": "NOTE_LEN"})
+
+
+def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy masters with derived columns placed after their source fields: the issue date
+    as a date and the annual premium per 1000 of face amount."""
+    from ..operators.render import Derivation
+    from ..operators.render import derive_columns as derive
+
+    dec = decode_records(spark, data_dir)
+    return derive(dec, [Derivation(n, s, e) for n, s, e in POLICY_DERIVATIONS])

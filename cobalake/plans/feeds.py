@@ -133,7 +133,7 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str, out_root: str | No
     return q
 
 
-def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None) -> DataFrame:
     """Cut every fixed-width text feed into one typed table per trailer id and cycle.
 
     Writes ``current/<table>`` (the latest load of each table) and ``history/<table>``
@@ -143,6 +143,8 @@ def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = No
     ctx = LakeContext(spark, data_dir)
     root = out_root or output_root(spark, "text-feeds")
     classified = classified_text_lines(ctx).where(~F.col("blank"))
+    if cycle_date is not None:
+        classified = classified.where(F.col("cycle_date") == cycle_date)
     counts = []
     for feed in _text_feeds(ctx):
         feed_rows = classified.where(F.col("feed") == feed)
@@ -285,7 +287,7 @@ def month_end_snapshot(spark: SparkSession, data_dir: str, out_root: str | None
     return month_end
 
 
-def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None) -> DataFrame:
     """Read every delimited feed in copybook order, stamp cycle dates, write the current
     table and append history; rows per (feed, cycle_date), null for files without a date."""
     ctx = LakeContext(spark, data_dir)
@@ -295,6 +297,8 @@ def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None
         if cfg.kind != "delimited" or not cfg.copybook_name:
             continue
         parsed = parsed_delimited(ctx, cfg.feed)
+        if cycle_date is not None:
+            parsed = parsed.where(F.col("cycle_date") == cycle_date)
         name = cfg.feed.lower()
         cur = f"{root}/current/curr_{name}"
         parsed.write.mode("overwrite").parquet(cur)

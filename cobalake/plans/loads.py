@@ -176,4 +176,43 @@ def file_set_counts(spark: SparkSession, data_dir: str, left_prefix: str = "land
     return A.file_set_counts(_tree(landed, left_prefix), _tree(landed, right_prefix))
 
 
+def backfill_eod(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build end-of-day history from the lake files the load audit accepted.
+
+    The accepted (EOD) file names are matched to lake data files by base name; each matched
+    file is read with its table's ordered column list (its header line) and appended to
+    that table's history partitioned by the load's run date. Returns rows per
+    (table_name, cycle_date).
+    """
+    from ..operators import lake as K
+
+    landed, roots = _inputs(spark, data_dir)
+    accepted = A.audit(landed, roots).where(F.col("load_class") == "EOD").select(
+        "file_name", F.col("run_date").cast("string").alias("cycle_date")
+    )
+    lines = K.with_location(read_table(spark, data_dir, "lake_lines")).where(F.col("folder").isNotNull())
+    lines = lines.withColumn("file_name", F.element_at(F.split("path", "/"), -1))
+    matched = lines.join(accepted, "file_name")
+    root = out_root or output_root(spark, "eod-history")
+    counts = []
+    for r in matched.select("folder").distinct().collect():
+        folder = r["folder"]
+        table = K.read_lake_table(matched.drop("cycle_date", "file_name"), folder, "current").unionByName(
+            K.read_lake_table(matched.drop("cycle_date", "file_name"), folder, "previous"), allowMissingColumns=True)
+        dates = matched.where(F.col("folder") == folder).select("path", "cycle_date").distinct()
+        rows = table.join(dates, "path").withColumnRenamed("cycle_date", "EODCycleDate")
+        name = "eod_" + folder.lower().replace("-", "_")
+        path = f"{root}/history/{name}"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("EODCycleDate").parquet(path)
+        back = spark.read.schema(rows.schema).parquet(path)
+        counts.append(back.groupBy(F.col("EODCycleDate").alias("cycle_date")).agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("table_name"), "cycle_date", "rows"))
+    if not counts:
+        return spark.createDataFrame([], "table_name string, cycle_date string, rows bigint")
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("json", "os")]

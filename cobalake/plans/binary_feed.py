@@ -232,6 +232,20 @@ def _rename_parts(spark: SparkSession, folder: str, stem: str) -> None:
         fs.rename(src, dst)
 
 
+def _table_counts(ft: FeedTables, cycles: list[str]) -> dict[str, dict[str, int]]:
+    """Rows per cycle and table of a feed, all tables counted in one aggregation (only the
+    columns that decide which rows exist are computed)."""
+    parts = [df.where(F.col("CycleDate").isin(cycles)).select("CycleDate", F.lit(name).alias("table_name"))
+             for name, df in ft.tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts: dict[str, dict[str, int]] = {c: {} for c in cycles}
+    for r in union.groupBy("CycleDate", "table_name").count().collect():
+        counts.setdefault(r["CycleDate"], {})[r["table_name"]] = int(r["count"])
+    return counts
+
+
 def _written_counts(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """Rows per CycleDate of a written table folder (none when nothing was written)."""
     fs, p = _fs(spark, path)
@@ -246,7 +260,8 @@ def feed_root(root: str, cfg) -> str:
 
 
 def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cycles: list[str] | None = None,
-                 force: bool = False, chunk_records: int = R.DEFAULT_CHUNK_RECORDS, stop_after_tables: int | None = None) -> list[dict]:
+                 force: bool = False, chunk_records: int = R.DEFAULT_CHUNK_RECORDS, stop_after_tables: int | None = None,
+                 prebuilt: FeedTables | None = None) -> list[dict]:
     """Load and publish the feed's cycles that have no completion marker (or ``cycles``,
     re-done when ``force``). Returns the markers of all completed cycles.
 
@@ -260,10 +275,11 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
     if todo:
         run_id = uuid.uuid4().hex[:12]
         run_dir = f"{base}/runs/{run_id}"
-        ft = build_feed_tables(ctx, feed, todo, chunk_records)
-        counts: dict[str, dict[str, int]] = {c: {} for c in todo}
+        ft = prebuilt if prebuilt is not None else build_feed_tables(ctx, feed, todo, chunk_records)
+        counts = _table_counts(ft, todo)
         written = 0
         for name, df in sorted(ft.tables.items()):
+            df = df.where(F.col("CycleDate").isin(todo))
             folder_name = f"{feed.lower()}-" + name[len(feed) + 1:].replace("_", "-")
             path = f"{run_dir}/{folder_name}"
             (
@@ -271,8 +287,6 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
                 .option("nullValue", K.NULL_TOKEN).option("emptyValue", "").option("quote", "")
                 .partitionBy("CycleDate").csv(path)
             )
-            for cycle, n in _written_counts(spark, path):
-                counts.setdefault(cycle, {})[name] = n
             for c in todo:
                 type_part = name[len(feed) + 1:].upper()
                 _rename_parts(spark, f"{path}/CycleDate={c}", f"{cfg.company}_{cfg.feed}_{type_part}_{c}")
@@ -380,12 +394,12 @@ def _keys(df: DataFrame) -> list[str]:
     return keys + [c for c in df.columns if c.startswith("subIndex_")]
 
 
-def feed_changes(ctx: LakeContext, feed: str) -> dict[str, DataFrame]:
+def feed_changes(ctx: LakeContext, feed: str, prebuilt: FeedTables | None = None) -> dict[str, DataFrame]:
     """Change capture per decoded table between the feed's two latest cycles."""
     cycles = ctx.cycle_dates(feed)[-2:]
     if len(cycles) < 2:
         return {}
-    ft = build_feed_tables(ctx, feed, cycles)
+    ft = prebuilt if prebuilt is not None else build_feed_tables(ctx, feed, cycles)
     out = {}
     for name in sorted(ft.keyed):
         df = ft.tables[name].where(F.col("MRID").isNotNull())
@@ -422,22 +436,22 @@ def publish_cycle_changes(spark: SparkSession, data_dir: str, feed: str = "POLMA
     cfg = ctx.feeds[feed]
     base = feed_root(root, cfg)
     cycles = ctx.cycle_dates(feed)
+    ft = build_feed_tables(ctx, feed, cycles[-2:]) if cycles else None
     parts = []
-    for name, delta in feed_changes(ctx, feed).items():
+    for name, delta in feed_changes(ctx, feed, ft).items():
         path = f"{base}/delta/delta_{name}"
         delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(K.CDC_TIMESTAMP).parquet(path)
         back = spark.read.schema(delta.schema).parquet(path).where(F.col(K.CDC_TIMESTAMP) == cycles[-1])
         parts.append(back.groupBy(K.CDC_OPERATION).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col(K.CDC_OPERATION).alias("operation"), "rows"))
-    if cycles:
-        ft = build_feed_tables(ctx, feed, cycles[-1:])
+    if ft is not None:
         for name, df in ft.tables.items():
             (
-                df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("CycleDate").parquet(f"{base}/history/hist_{name}")
+                df.where(F.col("CycleDate") == cycles[-1]).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("CycleDate")
+                .parquet(f"{base}/history/hist_{name}")
             )
-        for c in cycles[-2:]:
-            publish_feed(spark, ctx, feed, root, cycles=[c])
+        publish_feed(spark, ctx, feed, root, cycles=cycles[-2:], prebuilt=ft)
     if not parts:
         return spark.createDataFrame([], "table_name string, operation string, rows bigint")
     out = parts[0]

@@ -114,10 +114,23 @@ def read_rdw_records(extract_files: DataFrame) -> DataFrame:
     Output: file_id, file_name, rec_num (1-based), start_byte (offset of the RDW), rec_len
     (the RDW length, descriptor included), payload (the record without its RDW).
     """
-    src = extract_files.select("file_id", "file_name", "content")
+    src = _spread(extract_files.select("file_id", "file_name", "content"))
     return src.mapInArrow(lambda it: _frame_batches(it, None), RECORD_SCHEMA)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Give the framing at least one task per core.
+
+    A file is walked by one task, and a scan of few large row groups yields fewer tasks than
+    cores; then the file rows are hash-partitioned by file_id. A wide scan (the usual case on
+    a cluster) is left as it is, so no shuffle of content is added there.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        return files.repartition(parallelism, "file_id")
+    return files
+
+
 def read_fixed_records(files: DataFrame, record_length: int) -> DataFrame:
     """Frame byte strings without descriptor words into records of one layout length.
 
@@ -126,7 +139,7 @@ def read_fixed_records(files: DataFrame, record_length: int) -> DataFrame:
     """
     if record_length <= 0:
         raise ValueError("record_length must be positive")
-    src = files.select("file_id", "file_name", "content")
+    src = _spread(files.select("file_id", "file_name", "content"))
     return src.mapInArrow(lambda it: _frame_batches(it, record_length), RECORD_SCHEMA)
 
 

@@ -80,13 +80,14 @@ def parse_load_names(listed: DataFrame) -> DataFrame:
 
 
 def load_totals(parsed: DataFrame) -> DataFrame:
-    """file_size and the load's total_size on every file row (window per load key)."""
-    return parsed.withColumns(
-        {
-            "file_size": F.col("size_bytes"),
-            "total_size": F.sum("size_bytes").over(Window.partitionBy("load_key")).cast("long"),
-        }
-    )
+    """file_size and the load's total_size on every file row.
+
+    Totals are a partial aggregation per load key joined back (AQE splits a skewed key in
+    the join), rather than a window that would put every file of one load in one task.
+    """
+    totals = parsed.groupBy(F.col("load_key").alias("_lk")).agg(F.sum("size_bytes").cast("long").alias("total_size"))
+    out = parsed.join(totals, F.col("load_key").eqNullSafe(F.col("_lk")), "left").drop("_lk")
+    return out.withColumn("file_size", F.col("size_bytes"))
 
 
 def _round_half_up_pct(num: Column, den: Column) -> Column:

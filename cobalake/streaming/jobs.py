@@ -75,8 +75,11 @@ def audit_stream(spark: SparkSession, landing: str, landed_schema: StructType, s
         if touched.isEmpty():
             return
         everything = spark.read.parquet(listing).select("path", "size_bytes", "modified_at")
-        audited = A.audit(everything, roots)
-        affected = audited.join(touched, ["company", "feed", "trailer_id"], "left_semi")
+        # audit only the series this batch touched, from their full listing so far
+        series_paths = A.parse_load_names(A.list_files(everything, roots)).join(
+            touched, ["company", "feed", "trailer_id"], "left_semi").select("path").distinct()
+        subset = everything.join(series_paths, "path", "left_semi")
+        affected = A.audit(subset, roots)
         (
             affected.select(*AUDIT_OUT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("company", "feed", "trailer_id").parquet(verdicts)

@@ -166,14 +166,18 @@ def write_cycle_partition(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def write_delta(spark: SparkSession, data_dir: str, as_of: str = "20260331", out_root: str | None = None) -> DataFrame:
-    """Store the agent master's change capture as table delta_agtmast_am01, replacing only
-    the cycle ``as_of`` on rerun, and return it read back (change columns last)."""
+def write_delta(spark: SparkSession, data_dir: str, as_of: str = "20260331", out_root: str | None = None,
+                key_only: bool = True) -> DataFrame:
+    """Store the agent master's change capture as table delta_agtmast_am01 (the table's
+    columns, then the two change columns), replacing only the cycle ``as_of`` on rerun.
+    Returns the stored rows read back: their key and change columns, or every column."""
     root = out_root or output_root(spark, "lake")
     delta = capture_changes(spark, data_dir, DEFAULT_FOLDER, as_of)
     path = f"{root}/delta/delta_agtmast_am01"
     write_cycle_partition(delta, path, K.CDC_TIMESTAMP)
     back = spark.read.schema(delta.schema).parquet(path).where(F.col(K.CDC_TIMESTAMP) == as_of)
+    if key_only:
+        return back.select(*AGENT_KEYS, K.CDC_OPERATION, K.CDC_TIMESTAMP)
     return back.select(*delta.columns)
 
 

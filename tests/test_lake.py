@@ -91,3 +91,12 @@ def test_reconcile_marks_missing_generation_failed(spark):
     lines.withColumn("line_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/lake_lines.parquet")
     got = {r.curr_table: (r.status, r.curr_vs_prev) for r in lake_tables.reconcile_tables(spark, folder).collect()}
     assert got == {"curr_f_A": ("Matching", 0), "curr_f_B": ("Failed", None)}
+
+
+def test_delta_round_trip_and_rerun(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    full = lake_tables.capture_changes(spark, d)
+    first = lake_tables.write_delta(spark, d, out_root=scratch, key_only=False)
+    again = lake_tables.write_delta(spark, d, out_root=scratch, key_only=False)
+    assert first.columns == full.columns and first.columns[-2:] == ["datalake_operation", "datalake_timestamp"]
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

@@ -120,3 +120,19 @@ def test_fixed_length_framing(spark):
     files = spark.createDataFrame([(1, "F", b"abcdefghij")], "file_id long, file_name string, content binary")
     got = [(r.rec_num, r.start_byte, bytes(r.payload)) for r in rdw.read_fixed_records(files, 4).orderBy("rec_num").collect()]
     assert got == [(1, 0, b"abcd"), (2, 4, b"efgh")]
+
+
+def test_legacy_date_family(spark):
+    from cobalake.functions import dates as DT
+
+    row = spark.createDataFrame(
+        [("03/15/26", "99", "1260315", "226074", "226", "202603", "20261", "02/30/26", "1261332", "226366")],
+        "a string, b string, c string, d string, e string, f string, g string, h string, i string, j string",
+    )
+    r = row.select(
+        DT.slashed_mmddyy_to_date(F.col("a")).cast("string"), DT.yy_to_year(F.col("b")),
+        DT.yyymmdd_to_date(F.col("c")).cast("string"), DT.yyyddd_to_date(F.col("d")).cast("string"),
+        DT.yyy_to_year(F.col("e")), DT.year_month_text(F.col("f")), DT.year_quarter_text(F.col("g")),
+        DT.slashed_mmddyy_to_date(F.col("h")), DT.yyymmdd_to_date(F.col("i")), DT.yyyddd_to_date(F.col("j")),
+    ).first()
+    assert tuple(r) == ("2026-03-15", 1999, "2026-03-15", "2026-03-15", 2026, "2026-03", "2026-Q1", None, None, None)

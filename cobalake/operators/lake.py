@@ -44,18 +44,6 @@ def split_values(line: Column, width: int) -> Column:
     return F.transform(padded, lambda v: F.when(v != NULL_TOKEN, v))
 
 
-def header_columns(lines: DataFrame) -> list[str]:
-    """Column names of a folder's files: the distinct header lines (one per layout
-    version, a handful) are collected and merged in order of first appearance."""
-    rows = lines.where(F.col("line_no") == 1).select("line").distinct().collect()
-    names: list[str] = []
-    for r in sorted(rows, key=lambda r: r["line"]):
-        for n in r["line"].split("\t"):
-            if n not in names:
-                names.append(n)
-    return names
-
-
 def read_lake_table(lake_lines: DataFrame, folder: str, generation: str) -> DataFrame:
     """Rows of one lake table generation: path, line_no and one string column per header
     name, in header order. Files whose header differs are read by name, not position."""

@@ -22,6 +22,7 @@ latest marked cycles; they are registered as tables only after their markers exi
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -162,15 +163,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: a temporary name, then a rename."""
+    """Write a small new file atomically: a temporary name, then a rename. Never replaces an
+    existing file; callers give every version its own name."""
     fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not publish {path}")
+
+
+def _versioned_name(run_id: str) -> str:
+    """A name that sorts after every earlier version: milliseconds, then the run id."""
+    return f"{int(time.time() * 1000):015d}-{run_id}.json"
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -188,18 +196,30 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def _latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest versioned file of a folder (None when there is none)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)
+             if st.getPath().getName().endswith(".json") and ".tmp-" not in st.getPath().getName()]
+    return f"{folder}/{max(names)}" if names else None
+
+
 def _list_markers(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """The newest completion marker of every cycle: ``folder/<cycle>/<version>.json``."""
     fs, p = _fs(spark, folder)
     out: dict[str, dict] = {}
     if not fs.exists(p):
         return out
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.endswith(".json") and not name.startswith("."):
-            text = _read_text(spark, st.getPath().toString())
-            if text:
-                marker = json.loads(text)
-                out[marker["cycle_date"]] = marker
+        if not st.isDirectory():
+            continue
+        latest = _latest_version(spark, st.getPath().toString())
+        text = _read_text(spark, latest) if latest else None
+        if text:
+            marker = json.loads(text)
+            out[marker["cycle_date"]] = marker
     return out
 
 
@@ -296,7 +316,7 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
         for c in todo:
             marker = {"feed": feed, "cycle_date": c, "run_id": run_id, "tables": counts.get(c, {}),
                       "children": sorted(ft.children & set(counts.get(c, {})))}
-            _write_text(spark, f"{base}/_cycles/{c}.json", json.dumps(marker, sort_keys=True))
+            _write_text(spark, f"{base}/_cycles/{c}/{_versioned_name(run_id)}", json.dumps(marker, sort_keys=True))
             markers[c] = marker
     _register_generations(spark, cfg, base, markers)
     return [markers[c] for c in sorted(markers)]
@@ -314,7 +334,7 @@ def _register_generations(spark: SparkSession, cfg, base: str, markers: dict[str
     if len(done) > 1:
         gens["prev"] = done[-2]
     pointer = {"current": gens["curr"], "previous": gens.get("prev")}
-    _write_text(spark, f"{base}/_generations.json", json.dumps(pointer))
+    _write_text(spark, f"{base}/_generations/{_versioned_name(uuid.uuid4().hex[:12])}", json.dumps(pointer))
     for prefix, cycle in gens.items():
         m = markers[cycle]
         for name in m["tables"]:

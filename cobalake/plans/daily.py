@@ -74,7 +74,7 @@ def run_daily_cycle(spark: SparkSession, data_dir: str, cycle_date: str | None =
     cycle = cycle_date or _latest_cycle(ctx)
     root = out_root or output_root(spark, "daily")
     report, status = run_cycle(spark, data_dir, cycle, root)
-    B._write_text(spark, f"{root}/status/{cycle}.json", json.dumps(status, sort_keys=True))
+    B._write_text(spark, f"{root}/status/{cycle}/{B._versioned_name('status')}", json.dumps(status, sort_keys=True))
     for feed, st in sorted(status.items()):
         print(json.dumps({"cycle_date": cycle, "feed": feed, "status": st}))
     if any(st != "ok" for st in status.values()):

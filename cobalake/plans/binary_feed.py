@@ -414,9 +414,11 @@ def _keys(df: DataFrame) -> list[str]:
     return keys + [c for c in df.columns if c.startswith("subIndex_")]
 
 
-def feed_changes(ctx: LakeContext, feed: str, prebuilt: FeedTables | None = None) -> dict[str, DataFrame]:
-    """Change capture per decoded table between the feed's two latest cycles."""
-    cycles = ctx.cycle_dates(feed)[-2:]
+def feed_changes(ctx: LakeContext, feed: str, prebuilt: FeedTables | None = None,
+                 cycles: list[str] | None = None) -> dict[str, DataFrame]:
+    """Change capture per decoded table between two cycles (previous, current): by default
+    the feed's two latest cycles."""
+    cycles = cycles or ctx.cycle_dates(feed)[-2:]
     if len(cycles) < 2:
         return {}
     ft = prebuilt if prebuilt is not None else build_feed_tables(ctx, feed, cycles)

@@ -38,24 +38,29 @@ def run_cycle(spark: SparkSession, data_dir: str, cycle_date: str, out_root: str
     for cfg in ctx.feeds.values():
         try:
             if cfg.kind == "binary" and cfg.copybook_name and cfg.record_types and cycle_date in ctx.cycle_dates(cfg.feed):
-                markers = B.publish_feed(spark, ctx, cfg.feed, out_root, cycles=[cycle_date], force=True)
+                landed = ctx.cycle_dates(cfg.feed)
+                pair = [c for c in landed if c <= cycle_date][-2:]
+                # the tables of the cycle and of the one before, built once for load and changes
+                ft = B.build_feed_tables(ctx, cfg.feed, pair)
+                markers = B.publish_feed(spark, ctx, cfg.feed, out_root, cycles=[cycle_date], force=True, prebuilt=ft)
                 marker = next(m for m in markers if m["cycle_date"] == cycle_date)
                 rows += [(cfg.feed, t, int(n)) for t, n in marker["tables"].items() if int(n) > 0]
-                for name, delta in B.feed_changes(ctx, cfg.feed).items():
-                    if ctx.cycle_dates(cfg.feed)[-1] != cycle_date:
-                        break
+                base = B.feed_root(out_root, cfg)
+                for name, delta in B.feed_changes(ctx, cfg.feed, ft, pair).items():
                     delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                        K.CDC_TIMESTAMP).parquet(f"{B.feed_root(out_root, cfg)}/delta/delta_{name}")
+                        K.CDC_TIMESTAMP).parquet(f"{base}/delta/delta_{name}")
+                for name, df in ft.tables.items():
+                    df.where(F.col("CycleDate") == cycle_date).write.mode("overwrite").option(
+                        "partitionOverwriteMode", "dynamic").partitionBy("CycleDate").parquet(f"{base}/history/hist_{name}")
                 status[cfg.feed] = "ok"
             elif cfg.kind == "text" and cfg.copybook_name:
-                got = feeds.load_text_feed(spark, data_dir, f"{out_root}/text", cycle_date).where(F.col("feed") == cfg.feed)
+                got = feeds.load_text_feed(spark, data_dir, f"{out_root}/text", cycle_date, feed=cfg.feed)
                 found = [(cfg.feed, r.table_name, int(r.rows)) for r in got.collect()]
                 rows += found
                 if found:
                     status[cfg.feed] = "ok"
             elif cfg.kind == "delimited" and cfg.copybook_name:
-                got = feeds.load_delimited_feed(spark, data_dir, f"{out_root}/delimited", cycle_date).where(
-                    (F.col("feed") == cfg.feed) & (F.col("cycle_date") == cycle_date))
+                got = feeds.load_delimited_feed(spark, data_dir, f"{out_root}/delimited", cycle_date, feed=cfg.feed)
                 found = [(cfg.feed, cfg.feed.lower(), int(r.rows)) for r in got.collect()]
                 rows += found
                 if found:

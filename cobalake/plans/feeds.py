@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import feeds as T
 from ..operators.decode import RecordLayout
-from ..session import output_root
+from ..session import cut_lineage, output_root
 from .context import LakeContext, by_layout_version
 
 EIGHT_DIGITS = r"([0-9]{8})"
@@ -90,11 +90,12 @@ def _text_feeds(ctx: LakeContext) -> list[str]:
     return [f.feed for f in ctx.feeds.values() if f.kind == "text" and f.copybook_name]
 
 
-def classified_text_lines(ctx: LakeContext) -> DataFrame:
-    """All text feed lines with their destination table ('<feed>_<id>' or '<feed>_reject')
-    and quarantine reason (blank, unknown_type, bad_number) if any."""
+def classified_text_lines(ctx: LakeContext, only: list[str] | None = None) -> DataFrame:
+    """All text feed lines (or those of the ``only`` feeds) with their destination table
+    ('<feed>_<id>' or '<feed>_reject') and quarantine reason (blank, unknown_type,
+    bad_number) if any."""
     parts = []
-    for feed in _text_feeds(ctx):
+    for feed in only or _text_feeds(ctx):
         df = _typed_text_lines(ctx, feed)
 
         def build(sub: DataFrame, layouts: dict[str, RecordLayout]) -> DataFrame:
@@ -133,7 +134,8 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str, out_root: str | No
     return q
 
 
-def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None) -> DataFrame:
+def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None,
+                   feed: str | None = None) -> DataFrame:
     """Cut every fixed-width text feed into one typed table per trailer id and cycle.
 
     Writes ``current/<table>`` (the latest load of each table) and ``history/<table>``
@@ -142,11 +144,14 @@ def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = No
     """
     ctx = LakeContext(spark, data_dir)
     root = out_root or output_root(spark, "text-feeds")
-    classified = classified_text_lines(ctx).where(~F.col("blank"))
+    only = [feed] if feed else None
+    classified = classified_text_lines(ctx, only).where(~F.col("blank"))
     if cycle_date is not None:
         classified = classified.where(F.col("cycle_date") == cycle_date)
+    # one pass over the feed lines; every table is cut from this materialised copy
+    classified = cut_lineage(classified)
     counts = []
-    for feed in _text_feeds(ctx):
+    for feed in only or _text_feeds(ctx):
         feed_rows = classified.where(F.col("feed") == feed)
 
         # one table per record type, cut by its layout
@@ -287,14 +292,15 @@ def month_end_snapshot(spark: SparkSession, data_dir: str, out_root: str | None
     return month_end
 
 
-def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None) -> DataFrame:
+def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None,
+                        feed: str | None = None) -> DataFrame:
     """Read every delimited feed in copybook order, stamp cycle dates, write the current
     table and append history; rows per (feed, cycle_date), null for files without a date."""
     ctx = LakeContext(spark, data_dir)
     root = out_root or output_root(spark, "delimited")
     counts = []
     for cfg in ctx.feeds.values():
-        if cfg.kind != "delimited" or not cfg.copybook_name:
+        if cfg.kind != "delimited" or not cfg.copybook_name or (feed and cfg.feed != feed):
             continue
         parsed = parsed_delimited(ctx, cfg.feed)
         if cycle_date is not None:
@@ -310,6 +316,8 @@ def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None
                 F.lit(cfg.feed).alias("feed"), "cycle_date", "rows"
             )
         )
+    if not counts:
+        return spark.createDataFrame([], "feed string, cycle_date string, rows bigint")
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -125,10 +125,12 @@ def _spread(files: DataFrame) -> DataFrame:
     cores; then the file rows are hash-partitioned by file_id. A wide scan (the usual case on
     a cluster) is left as it is, so no shuffle of content is added there.
     """
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < parallelism:
-        return files.repartition(parallelism, "file_id")
-    return files
+    try:
+        parallelism = files.sparkSession.sparkContext.defaultParallelism
+        narrow = files.rdd.getNumPartitions() < parallelism
+    except Exception:  # sessions without RDD access: keep the scan's own partitioning
+        return files
+    return files.repartition(parallelism, "file_id") if narrow else files
 
 
 def read_fixed_records(files: DataFrame, record_length: int) -> DataFrame:

@@ -34,7 +34,7 @@ from ..operators import lake as K
 from ..operators import records as R
 from ..functions.ebcdic import ebcdic_text
 from ..session import cut_lineage, output_root
-from ..sources.rdw import read_rdw_records
+from ..sources.rdw import framing_report, read_rdw_records
 from .context import LakeContext, by_layout_version
 
 PREFACE = ["CycleDate", "RecType", "MRID", "MRUniqueSequence", "MRRecNum", "RecNum", "SeqNum", "StartBytePos"]
@@ -49,11 +49,13 @@ class FeedTables:
     tables: dict[str, DataFrame]
     children: set[str]
     keyed: set[str]
+    framing: DataFrame | None = None
 
 
-def _feed_records(ctx: LakeContext, feed: str, cycles: list[str] | None, chunk_records: int) -> DataFrame:
+def _feed_records(ctx: LakeContext, feed: str, cycles: list[str] | None, chunk_records: int) -> tuple[DataFrame, DataFrame]:
     """Routed, keyed records of a feed's distinct files (optionally some cycles only), with
-    the master's kept flag and sequence; materialised once for all tables built from it."""
+    the master's kept flag and sequence, materialised once for all tables built from it;
+    and the framing report of those files."""
     cfg = ctx.feeds[feed]
     files = ctx.extract_files(distinct=True, name_prefix=f"{cfg.company}_{cfg.feed}_")
     if cycles is not None:
@@ -67,7 +69,7 @@ def _feed_records(ctx: LakeContext, feed: str, cycles: list[str] | None, chunk_r
         "file_id", F.col("rec_num").alias("MRRecNum"), "mr_unique_sequence", "kept"
     )
     keyed = pref.join(resolved, ["file_id", "MRRecNum"], "left")
-    return cut_lineage(keyed)
+    return cut_lineage(keyed), framing_report(files, framed)
 
 
 def _preface_cols(separate: bool) -> list:
@@ -91,7 +93,7 @@ def build_feed_tables(ctx: LakeContext, feed: str, cycles: list[str] | None = No
                       chunk_records: int = R.DEFAULT_CHUNK_RECORDS) -> FeedTables:
     """All tables of one feed for the given cycles (all landed cycles when None), lazily."""
     cfg = ctx.feeds[feed]
-    recs = _feed_records(ctx, feed, cycles, chunk_records)
+    recs, framing = _feed_records(ctx, feed, cycles, chunk_records)
     separate = cfg.separate_non_unique
     lower = feed.lower()
     width = int(cfg.mrid_length or 0)
@@ -150,7 +152,7 @@ def build_feed_tables(ctx: LakeContext, feed: str, cycles: list[str] | None = No
             tables[cname] = by_layout_version(ctx, rows.where(F.col("MRID").isNotNull()), feed, child, rec_types=[rt])
             children.add(cname)
             keyed.add(cname)
-    return FeedTables(feed, tables, children, keyed)
+    return FeedTables(feed, tables, children, keyed, framing)
 
 
 # ----------------------------------------------------------------------------- publishing
@@ -297,6 +299,9 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
         run_dir = f"{base}/runs/{run_id}"
         ft = prebuilt if prebuilt is not None else build_feed_tables(ctx, feed, todo, chunk_records)
         counts = _table_counts(ft, todo)
+        if ft.framing is not None:
+            # files whose framing stopped before their last byte, with offset and reason
+            ft.framing.where(~F.col("complete")).write.mode("overwrite").parquet(f"{run_dir}/_framing_report")
         written = 0
         for name, df in sorted(ft.tables.items()):
             df = df.where(F.col("CycleDate").isin(todo))

@@ -16,6 +16,7 @@ from ..functions.masking import mask_letters_digits, salted_digest
 from ..operators import decode as D
 from ..operators import profile as P
 from ..operators import records as R
+from ..session import output_root
 from ..sources import rdw
 from .context import LakeContext, by_layout_version
 
@@ -58,7 +59,12 @@ def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "complete",
         F.coalesce(F.col("declared") == F.greatest(F.col("records") - 1, F.lit(0)), F.lit(False)).alias("matches"),
     )
-    return out
+    root = output_root(spark, "extract-check")
+    out.write.mode("overwrite").parquet(f"{root}/extract_check")
+    checked = spark.read.schema(out.schema).parquet(f"{root}/extract_check")
+    # files that fail the check are set aside for review
+    checked.where(~F.col("complete") | ~F.col("matches")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return checked
 
 
 def relanded_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +264,7 @@ def mask_tables(spark: SparkSession, data_dir: str, salt: str = "") -> DataFrame
     masked_feeds = [f.feed for f in ctx.feeds.values() if f.masked and f.kind == "binary"]
     df = _typed(ctx, ["PM01"]).where(F.col("feed").isin(masked_feeds))
     dec = by_layout_version(ctx, df, "POLMAST", lambda sub, lays: D.decode_records(sub, lays["PM01"]), rec_types=["PM01"])
-    return dec.select(
+    masked = dec.select(
         "file_id",
         "rec_num",
         salted_digest(F.col("POLICY_NO"), salt).alias("POLICY_NO"),
@@ -266,6 +272,9 @@ def mask_tables(spark: SparkSession, data_dir: str, salt: str = "") -> DataFrame
         "POL_STATUS",
         "ANNUAL_PREM",
     )
+    root = output_root(spark, "masked")
+    masked.write.mode("overwrite").parquet(f"{root}/masked_polmast_pm01")
+    return spark.read.schema(masked.schema).parquet(f"{root}/masked_polmast_pm01")
 
 
 # ----------------------------------------------------------------------------- OCCURS

@@ -4,6 +4,8 @@ current tables and cycle-partitioned history."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,14 +126,13 @@ def classified_text_lines(ctx: LakeContext, only: list[str] | None = None) -> Da
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Text feed lines that cannot be loaded, with the reason; written to a reject table
-    when ``out_root`` is given."""
+    """Text feed lines that cannot be loaded, with the reason, written to a reject table
+    under ``out_root`` (a new folder under the checkpoint folder when omitted)."""
     ctx = LakeContext(spark, data_dir)
     q = classified_text_lines(ctx).where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
-    if out_root:
-        q.write.mode("overwrite").parquet(f"{out_root}/quarantine/feed_lines")
-        q = spark.read.parquet(f"{out_root}/quarantine/feed_lines")
-    return q
+    root = out_root or output_root(spark, "quarantine")
+    q.write.mode("overwrite").parquet(f"{root}/quarantine/feed_lines")
+    return spark.read.schema(q.schema).parquet(f"{root}/quarantine/feed_lines")
 
 
 def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None,
@@ -346,11 +347,23 @@ def merge_addresses(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     return best.select("_w.v.*")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def upsert_policy_addresses(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Merge all address change lines into the current-address table and return it."""
+    """Merge all address change lines into the current-address table under ``out_root``
+    (latest change per policy wins) and return the merged table."""
     ctx = LakeContext(spark, data_dir)
     changes = parsed_delimited(ctx, "ADDRCHG")
-    merged = merge_addresses(None, changes)
-    if out_root:
-        merged.write.mode("overwrite").parquet(f"{out_root}/current/curr_policy_address")
-    return merged.select(*ADDRESS_COLUMNS)
+    root = out_root or output_root(spark, "addresses")
+    table = f"{root}/current/curr_policy_address"
+    schema = merge_addresses(None, changes).schema
+    current = spark.read.schema(schema).parquet(table) if _exists(spark, table) else None
+    merged = merge_addresses(current, changes)
+    # a new version of the table, then read back: the merge never reads what it overwrites
+    version = f"{table}/v={uuid.uuid4().hex[:12]}"
+    merged.write.parquet(version)
+    return spark.read.schema(schema).parquet(version).select(*ADDRESS_COLUMNS)

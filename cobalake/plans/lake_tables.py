@@ -97,9 +97,11 @@ def reconcile_tables(spark: SparkSession, data_dir: str, out_root: str | None =
         .otherwise(F.lit("Not-Matching"))
         .alias("status"),
     )
-    if out_root:
-        out.write.mode("overwrite").option("sep", "\t").option("header", True).csv(f"{out_root}/reconciliation")
-    return out
+    root = out_root or output_root(spark, "reconciliation")
+    out.write.mode("overwrite").parquet(f"{root}/reconciliation")
+    back = spark.read.schema(out.schema).parquet(f"{root}/reconciliation")
+    back.write.mode("overwrite").option("sep", "\t").option("header", True).csv(f"{root}/reconciliation_report")
+    return back
 
 
 def capture_changes(spark: SparkSession, data_dir: str, folder: str = DEFAULT_FOLDER, as_of: str = "20260331") -> DataFrame:
@@ -128,8 +130,10 @@ def lake_folders(lines: DataFrame) -> list[tuple[str, list[str]]]:
 
 def capture_lake_changes(spark: SparkSession, data_dir: str, as_of: str = "20260331", out_root: str | None = None) -> DataFrame:
     """Inserted, updated and deleted row counts for every lake table present in both
-    generations; the delta of each table is written under ``out_root`` when given."""
+    generations; the delta of each table is written under ``out_root`` (a new folder
+    under the checkpoint folder when omitted) and counted from what was written."""
     lines = _lines(spark, data_dir)
+    out_root = out_root or output_root(spark, "lake-deltas")
     parts = []
     for folder, gens in lake_folders(lines):
         if gens != ["current", "previous"]:

@@ -334,7 +334,7 @@ def _register_generations(spark: SparkSession, cfg, base: str, markers: dict[str
     if not done:
         return
     db = f"dl_{cfg.system}_{cfg.feed}".lower()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{base}/_catalog/{db}.db'")
     gens = {"curr": done[-1]}
     if len(done) > 1:
         gens["prev"] = done[-2]

@@ -28,14 +28,15 @@ def expand_bytes(records: DataFrame) -> DataFrame:
     Each payload byte is one observation. Partial aggregation happens before the shuffle, so
     the shuffled data is bounded by types x positions x 256, whatever the record count.
     """
-    typed = R.with_record_type(records)
-    pairs = F.regexp_extract_all(F.lower(F.hex("payload")), F.lit("(..)"), 1)
-    exploded = typed.select("rec_type", F.posexplode(pairs).alias("pos", "byte_hex"))
-    g = exploded.groupBy("rec_type", (F.col("pos") + 1).cast("int").alias("position"), "byte_hex").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    typed = R.with_record_type(records).where(F.octet_length("payload") > 0)
+    positions = F.sequence(F.lit(1), F.octet_length("payload"))
+    exploded = typed.select("rec_type", "payload", F.explode(positions).alias("position"))
+    bytes_at = exploded.select("rec_type", "position", F.substring("payload", F.col("position"), F.lit(1)).alias("b"))
+    g = bytes_at.groupBy("rec_type", "position", "b").agg(F.count(F.lit(1)).alias("records"))
+    # hex and cp500 text only for the aggregated rows (types x positions x 256 at most)
     return g.select(
-        "rec_type", "position", "byte_hex", ebcdic_text(F.unhex("byte_hex")).alias("char"), "records"
+        "rec_type", F.col("position").cast("int").alias("position"), F.lower(F.hex("b")).alias("byte_hex"),
+        ebcdic_text(F.col("b")).alias("char"), "records",
     )
 
 

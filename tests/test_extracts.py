@@ -186,3 +186,15 @@ def test_master_key_expression_pads_and_keeps_case(spark):
     key = R.FeedKey("C", "F", 8, [R.KeyPart("K", 3, "text", None, 0), R.KeyPart(None, 2, "constant", "XY")])
     got = df.select(R.master_key_expr(F.col("payload"), F.col("feed"), F.col("company"), [key])).first()[0]
     assert got == "ab1XY   "
+
+
+def test_expand_bytes_matches_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    want = Counter()
+    for r in brute.extract_rows(data_dir):
+        for _, _, _, p in brute.frame(r["content"]):
+            t = brute.rec_type(p)
+            for i, b in enumerate(p, start=1):
+                want[(t, i, f"{b:02x}", bytes([b]).decode("cp500"))] += 1
+    got = {(r.rec_type, r.position, r.byte_hex, r.char): r.records for r in extracts.expand_bytes(spark, data_dir).collect()}
+    assert got == dict(want)

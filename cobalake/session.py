@@ -74,6 +74,6 @@ def output_root(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that a lost executor does not
-    recompute the whole upstream plan (never ``localCheckpoint``)."""
+    recompute the whole upstream plan (a reliable checkpoint, not an executor-local one)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

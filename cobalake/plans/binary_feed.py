@@ -485,3 +485,29 @@ def publish_cycle_changes(spark: SparkSession, data_dir: str, feed: str = "POLMA
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality of every decoded table: per (feed, cycle_date, table_name, field) the
+    rows whose field could not be decoded, next to the table's row count. Built from the
+    same tables the feed load publishes; the error lists are exploded and aggregated with
+    partial aggregation, so the result is bounded by tables x fields x cycles."""
+    ctx = LakeContext(spark, data_dir)
+    parts = []
+    for feed in _binary_feeds(ctx):
+        ft = build_feed_tables(ctx, feed)
+        for name, df in ft.tables.items():
+            if "_decode_errors" not in df.columns:
+                continue
+            rows = df.groupBy("CycleDate").agg(F.count(F.lit(1)).alias("table_rows"))
+            errs = df.select("CycleDate", F.explode("_decode_errors").alias("field")).groupBy("CycleDate", "field").agg(
+                F.count(F.lit(1)).alias("error_rows"))
+            parts.append(errs.join(rows, "CycleDate").select(
+                F.lit(feed).alias("feed"), F.col("CycleDate").alias("cycle_date"), F.lit(name).alias("table_name"),
+                "field", "error_rows", "table_rows"))
+    if not parts:
+        return spark.createDataFrame([], "feed string, cycle_date string, table_name string, field string, error_rows bigint, table_rows bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

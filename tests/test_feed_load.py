@@ -69,3 +69,16 @@ def test_interrupted_and_repeated_runs(spark, data_root, scratch):
     current = spark.table("dl_policy_polmast.curr_polmast_pm01").count()
     last = max(clean, key=lambda m: m["cycle_date"])
     assert current == last["tables"]["polmast_pm01"]
+
+
+def test_decode_error_summary_counts_errors(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    summary = {(r.cycle_date, r.table_name, r.field): (r.error_rows, r.table_rows)
+               for r in B.decode_error_summary(spark, d).collect()}
+    ctx = LakeContext(spark, d)
+    ft = B.build_feed_tables(ctx, "POLMAST")
+    pm = ft.tables["polmast_pm01"]
+    for r in pm.select("CycleDate", F.explode("_decode_errors").alias("f")).groupBy("CycleDate", "f").count().collect():
+        total = pm.where(F.col("CycleDate") == r.CycleDate).count()
+        assert summary[(r.CycleDate, "polmast_pm01", r.f)] == (r["count"], total)
+    assert all(e <= t for e, t in summary.values())

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,11 +40,12 @@ MANIFEST = ("tokens_file string, index_file string, token_bytes int, n_docs long
 _encoders: dict[str, "WordEncoder"] = {}
 
 
-class WordEncoder:
+class WordEncoder(dict[bytes, bytes]):
     """Encodes texts with a tokenizer that treats the words between white space separately.
 
-    Most words of a text have been met before, so their ids are looked up, and only new words go
-    to the tokenizer. ``encode`` gives the same ids as the tokenizer gives for whole texts.
+    Most words of a text have been met before, so this is a dictionary of the packed ids of words,
+    and only new words go to the tokenizer. ``encode`` gives the same ids as the tokenizer does for
+    whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -50,18 +53,47 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        #: The and the are one word.
+        self.ignores_case = self._pieces(string.ascii_uppercase) == self._pieces(string.ascii_lowercase)
+        #: How single Latin letters reach the model. A word of such letters needs no other step,
+        #: if letters always stay together.
+        alone = {letter: self._pieces(letter) for letter in map(chr, range(0x41, 0x180)) if letter.isalpha()}
+        self.letters = {letter: pieces[0] for letter, pieces in alone.items() if len(pieces) == 1}
+        self.spelling = str.maketrans(self.letters)
+        every = "".join(self.letters)
+        if self._pieces(every) != [every.translate(self.spelling)]:
+            self.letters = {}
+        #: A full stop or comma behind a letter is a piece of its own.
+        self.parts_marks = self._pieces("a.") == ["a", "."] and self._pieces("a,") == ["a", ","]
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if (word.isalpha() and self.letters) or self.letters.keys() >= set(text):
+            ids = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+        elif self.parts_marks and text[-1] in ".," and text[-2:-1] in self.letters:
+            packed = self[word] = self[word[:-1]] + self[word[-1:]]
+            return packed
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self[word] = array("H" if self.type.itemsize == 2 else "I", ids).tobytes()
+        return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed unsigned integers."""
-        split = [text.encode().split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in set().union(*split) if word not in self.known]
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, self.type).tobytes()) for word, e in zip(new, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        found = self.__getitem__
+        if self.ignores_case:
+            return [b"".join(map(found, text.encode().lower().split())) for text in texts]
+        return [b"".join(map(found, text.encode().split())) for text in texts]
 
 
 def encoder_of(definition: str) -> WordEncoder:

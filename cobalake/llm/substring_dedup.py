@@ -142,6 +142,7 @@ def repeated_spans(docs: DataFrame, id_column: str, text_column: str, size: int
     originals = numbered.where("id is not null").join(bounded_broadcast(copies), "row", "left_anti").select("row", F.col("id").cast("long"), "text")
     found = stored(originals.select("row", "id", "text").mapInArrow(windows, "hash long, check int, id long, row long, start int"), "windows")
     first = found.groupBy("hash", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    first = stored(first.select("hash", "check", "first_id"), "first-windows")  # a stored side lets Spark split hot windows in the join
     later = found.join(first, ["hash", "check"]).where("id > first_id")
     spans = later.groupBy("row").agg(F.sort_array(F.collect_list("start")).alias("starts"))  # as many as the document has words
     return spans.unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>")))

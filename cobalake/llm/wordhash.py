@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = np.zeros(256, dtype=bool)

@@ -75,6 +75,7 @@ def _candidate_clusters(distinct_sets: DataFrame) -> DataFrame:
     keys = (distinct_sets.select("row", F.posexplode("left").alias("i", "x"), "right")
             .select("row", "i", "x", F.posexplode("right").alias("j", "y")).select("row", F.xxhash64("i", "j", "x", "y").alias("key")))
     shared = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("key", "first")
+    shared = stored(shared, "shared-keys")  # a stored side lets Spark split hot keys in the join
     edges = keys.join(shared, "key").where("row > first").select(F.col("first").alias("a"), F.col("row").alias("b"))
     members = connected_components(edges)
     members = members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
@@ -187,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, i
     signed = stored(shingle_signatures(docs, shingle_words, text_column, id_column), "signatures")
     with_words = signed.where("n_shingles > 0")
     sets = with_words.groupBy("set1", "set2").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    repeated = sets.where("first < last").select("set1", "set2", "first")
+    repeated = stored(sets.where("first < last").select("set1", "set2", "first"), "repeated-sets")
     copies = stored(with_words.select("row", "set1", "set2").join(repeated, ["set1", "set2"]).where("row > first")
                     .select(F.col("first").alias("a"), F.col("row").alias("b")), "copies")
     distinct_sets = with_words.join(bounded_broadcast(copies.select(F.col("b").alias("row"))), "row", "left_anti")

@@ -33,7 +33,7 @@ END_ID = 1
 NULL_ID = np.iinfo(np.int64).min
 #: Words whose ids a Python worker remembers; when full it starts anew.
 CACHED_WORDS = 1_000_000
-BATCH_CHARS = 1 << 20
+BATCH_BYTES = 1 << 20
 
 MANIFEST = ("tokens_file string, index_file string, token_bytes int, n_docs long, n_tokens long, "
             "first_id long, first_row long")
@@ -65,8 +65,8 @@ class WordEncoder(dict[bytes, bytes]):
         every = "".join(self.letters)
         if self._pieces(every) != [every.translate(self.spelling)]:
             self.letters = {}
-        #: A full stop or comma behind a letter is a piece of its own.
-        self.parts_marks = self._pieces("a.") == ["a", "."] and self._pieces("a,") == ["a", ","]
+        #: The marks behind a word are one piece of their own.
+        self.parts_marks = self._pieces(f"a{string.punctuation}") == ["a", string.punctuation]
 
     def _pieces(self, text: str) -> list[str]:
         """What the tokenizer hands to its model for a text."""
@@ -78,22 +78,22 @@ class WordEncoder(dict[bytes, bytes]):
         text = word.decode()
         if (word.isalpha() and self.letters) or self.letters.keys() >= set(text):
             ids = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
-        elif self.parts_marks and text[-1] in ".," and text[-2:-1] in self.letters:
-            packed = self[word] = self[word[:-1]] + self[word[-1:]]
+        elif self.parts_marks and (stem := text.rstrip(string.punctuation)) != text and stem and self.letters.keys() >= set(stem):
+            packed = self[word] = self[stem.encode()] + self[text[len(stem) :].encode()]
             return packed
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         packed = self[word] = array("H" if self.type.itemsize == 2 else "I", ids).tobytes()
         return packed
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed unsigned integers."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as packed unsigned integers."""
         if len(self) > CACHED_WORDS:
             self.clear()
         found = self.__getitem__
         if self.ignores_case:
-            return [b"".join(map(found, text.encode().lower().split())) for text in texts]
-        return [b"".join(map(found, text.encode().split())) for text in texts]
+            return [b"".join(map(found, text.lower().split())) for text in texts]
+        return [b"".join(map(found, text.split())) for text in texts]
 
 
 def encoder_of(definition: str) -> WordEncoder:
@@ -111,17 +111,17 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
-def _batches(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list[str]]]:
-    """Ids, row numbers and texts in portions of about ``BATCH_CHARS`` characters."""
+def _batches(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list[bytes]]]:
+    """Ids, row numbers and texts in portions of about ``BATCH_BYTES``."""
     ids, numbers, texts, size = [], [], [], 0
     for batch in rows:
-        for i, n, text in zip(*(batch.column(k) for k in range(3)), strict=True):
-            value = text.as_py() or ""
+        for i, n, text in zip(batch.column(0), batch.column(1), batch.column(2).cast(pa.binary()), strict=True):
+            value = text.as_py() or b""
             ids.append(i.as_py())
             numbers.append(n.as_py())
             texts.append(value)
             size += len(value)
-            if size >= BATCH_CHARS:
+            if size >= BATCH_BYTES:
                 yield ids, numbers, texts
                 ids, numbers, texts, size = [], [], [], 0
     if ids:
@@ -200,7 +200,7 @@ def read_token_files(manifest: DataFrame, folder: str, documents_per_batch: int
                     [pa.array(own, mask=own == NULL_ID), pa.array(part["base"] + bounds[:-1]), pa.array(np.diff(bounds)),
                      pa.array(packed, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    files = manifest.select("tokens_file", "index_file", "token_bytes", "base").repartition(F.col("tokens_file"))
+    files = manifest.select("tokens_file", "index_file", "token_bytes", "base").repartition(max(1, manifest.count()), "tokens_file")
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 

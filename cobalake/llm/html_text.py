@@ -158,9 +158,12 @@ def main_text(page: str | None) -> str:
         surges = np.flatnonzero(high & ~np.concatenate([[False], high[:-1]]))
         dives = np.flatnonzero(high & ~np.concatenate([high[1:], [False]])) + 1
         largest = int(np.argmax([weights[a:b].sum() for a, b in zip(surges, dives, strict=True)]))
-        begin = surges[largest]
-        begin -= begin > 0 and weights[begin - 1] > 0  # a short heading stands just before the surge
-        kept = (weights > 0) & (np.arange(len(weights)) >= begin) & (np.arange(len(weights)) < dives[largest])
+        begin, end = int(surges[largest]), int(dives[largest])
+        while begin and weights[begin - 1]:  # short headings and paragraphs at the edges belong to the text
+            begin -= 1
+        while end < len(weights) and weights[end]:
+            end += 1
+        kept = (weights > 0) & (np.arange(len(weights)) >= begin) & (np.arange(len(weights)) < end)
     return "\n".join(blocks[k][0] for k in np.flatnonzero(kept))
 
 

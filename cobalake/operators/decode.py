@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from ..functions import numeric as N
 from ..functions.ebcdic import ebcdic_text
 
-UNKNOWN_MAX_BYTES = 1000
-
 
 @dataclass(frozen=True)
 class FieldSpec:
@@ -186,10 +184,11 @@ def record_end(payload: Column, layout: RecordLayout) -> Column:
     return end
 
 
-def unknown_bytes(payload: Column, start: Column, max_bytes: int = UNKNOWN_MAX_BYTES, empty_as_null: bool = True) -> Column:
-    """Lower-case hex of the payload bytes from 0-based ``start`` on, at most ``max_bytes``."""
+def unknown_bytes(payload: Column, start: Column, max_bytes: int | None = None, empty_as_null: bool = True) -> Column:
+    """Lower-case hex of the payload bytes from 0-based ``start`` on, all of them or at most
+    ``max_bytes``."""
     rest = F.octet_length(payload) - start
-    text = F.lower(F.hex(F.substring(payload, (start + 1).cast("int"), F.least(rest, F.lit(max_bytes)).cast("int"))))
+    text = F.lower(F.hex(F.substring(payload, (start + 1).cast("int"), (rest if max_bytes is None else F.least(rest, F.lit(max_bytes))).cast("int"))))
     if empty_as_null:
         return F.when(rest > 0, text)
     return F.when(rest > 0, text).otherwise(F.lit(""))

@@ -15,8 +15,10 @@ from ..functions import numeric as N
 from ..functions.dates import is_calendar_date
 from .decode import FieldSpec, RecordLayout
 
-# One CSV field: a double-quoted field ("" stands for one quote) or a run without commas.
-CSV_FIELD = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'
+# A comma and the field behind it: double-quoted ("" stands for one quote) or a run without
+# commas. Every field of a line has such a comma once one is put before the line. The possessive
+# quantifiers keep the matcher from recursing over long fields.
+CSV_FIELD = r',(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+|[^,]*+)'
 
 
 def realign(line: Column, remove_leading_chars: int, add_leading_spaces: int) -> Column:
@@ -78,11 +80,11 @@ def bad_number(text: Column, layout: RecordLayout) -> Column:
 def csv_fields(line: Column) -> Column:
     """All fields of a comma-separated line, quotes removed ('""' -> '"'), inner spaces kept.
     An empty unquoted field is null; an empty quoted field is an empty string."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_extract(f, r'^\s*"(.*)"\s*$', 1)
-        quoted = f.rlike(r'^\s*"(.*)"\s*$')
+        inner = F.regexp_extract(f, r'(?s)^\s*"(.*)"\s*$', 1)
+        quoted = f.rlike(r'(?s)^\s*"(.*)"\s*$')
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).when(f == "", F.lit(None)).otherwise(f)
 
     return F.transform(raw, unquote)

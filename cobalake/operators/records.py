@@ -199,28 +199,29 @@ def attach_preface(routed: DataFrame, keys: list[FeedKey], chunk_records: int =
     w_chunks = Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_carry", F.last("_last", ignorenulls=True).over(w_chunks))
     df = df.join(chunks.select("file_id", "chunk", "_carry"), ["file_id", "chunk"], "left")
+    df = df.withColumn("_type", F.coalesce("rec_type", F.lit("")))  # short payloads have no type and still count on
     df = df.withColumn("_m", F.coalesce("_local", "_carry")).withColumns(
         {"MRRecNum": F.col("_m.r"), "MRID": F.col("_m.k")}
     )
     # SeqNum: chunk-local row number plus the same group's records in earlier chunks
-    w_seq = Window.partitionBy("file_id", "chunk", "MRRecNum", "rec_type").orderBy("rec_num")
+    w_seq = Window.partitionBy("file_id", "chunk", "MRRecNum", "_type").orderBy("rec_num")
     df = df.withColumn("_local_seq", F.row_number().over(w_seq))
     spanning = chunks.where(F.col("_carry").isNotNull()).select(
         "file_id", F.col("_carry.r").alias("MRRecNum")
     ).distinct()
     span_counts = (
         df.join(spanning, ["file_id", "MRRecNum"], "left_semi")
-        .groupBy("file_id", "MRRecNum", "rec_type", "chunk")
+        .groupBy("file_id", "MRRecNum", "_type", "chunk")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     w_prior = (
-        Window.partitionBy("file_id", "MRRecNum", "rec_type").orderBy("chunk")
+        Window.partitionBy("file_id", "MRRecNum", "_type").orderBy("chunk")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     span_counts = span_counts.withColumn("_prior", F.coalesce(F.sum("_n").over(w_prior), F.lit(0)))
     df = df.join(
-        span_counts.select("file_id", "MRRecNum", "rec_type", "chunk", "_prior"),
-        ["file_id", "MRRecNum", "rec_type", "chunk"],
+        span_counts.select("file_id", "MRRecNum", "_type", "chunk", "_prior"),
+        ["file_id", "MRRecNum", "_type", "chunk"],
         "left",
     )
     df = df.withColumn(
@@ -230,7 +231,7 @@ def attach_preface(routed: DataFrame, keys: list[FeedKey], chunk_records: int =
             (F.col("_local_seq") + F.coalesce("_prior", F.lit(0))).cast("long"),
         ),
     )
-    return df.drop("_mkey", "_local", "_carry", "_m", "_local_seq", "_prior")
+    return df.drop("_mkey", "_local", "_carry", "_m", "_local_seq", "_prior", "_type")
 
 
 def preface_columns(df: DataFrame) -> DataFrame:

@@ -130,6 +130,10 @@ def split_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.split_record_types(ctx.framed(distinct=False), ctx.table("feed_registry"))
 
 
+#: Bytes that the raw capture keeps of a record.
+RAW_MAX_BYTES = 1000
+
+
 def capture_raw_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of unregistered types kept as lower-case hex of payload bytes 13 onward."""
     ctx = LakeContext(spark, data_dir)
@@ -139,7 +143,7 @@ def capture_raw_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id",
         "rec_num",
         "rec_type",
-        D.unknown_bytes(F.col("payload"), F.lit(13), empty_as_null=False).alias("UnKnown"),
+        D.unknown_bytes(F.col("payload"), F.lit(13), max_bytes=RAW_MAX_BYTES, empty_as_null=False).alias("UnKnown"),
     )
 
 

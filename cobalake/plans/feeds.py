@@ -150,53 +150,35 @@ def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = No
     if cycle_date is not None:
         classified = classified.where(F.col("cycle_date") == cycle_date)
     # one pass over the feed lines; every table is cut from this materialised copy
-    classified = cut_lineage(classified)
-    counts = []
+    table_name = F.concat(F.lower("feed"), F.lit("_"), F.when(F.col("known"), F.lower("trailer_id")).otherwise(F.lit("reject")))
+    classified = cut_lineage(classified.withColumn("table_name", table_name))
+    counts = classified.groupBy("feed", "cycle_date", "table_name").agg(F.count(F.lit(1)).alias("rows"))
+    landed = {r["table_name"] for r in counts.select("table_name").distinct().collect()}
+    written = []
     for feed in only or _text_feeds(ctx):
-        feed_rows = classified.where(F.col("feed") == feed)
-
-        # one table per record type, cut by its layout
-        cb = ctx.latest_version(ctx.feeds[feed].copybook_name)
-        for rt, lay in ctx.layouts(cb).items():
-            rows = feed_rows.where(F.col("known") & (F.col("trailer_id") == rt))
-            table = f"{feed.lower()}_{rt.lower()}"
-            cut = T.cut_fixed_text(rows, lay, "text", keep=["line_id", "file_name", "line_no", "cycle_date"])
-            cut = cut.withColumnRenamed("cycle_date", "CycleDate")
-            schema = _publish_cycles(cut, f"{root}/history/{table}", f"{root}/current/{table}")
-            counts.append(_cycle_counts(spark, f"{root}/history/{table}", feed, table, schema))
-        rej = feed_rows.where(~F.col("known")).select(
-            "line_id", "file_name", "line_no", "line", F.col("cycle_date").alias("CycleDate")
-        )
-        table = f"{feed.lower()}_reject"
-        schema = _publish_cycles(rej, f"{root}/history/{table}", f"{root}/current/{table}")
-        counts.append(_cycle_counts(spark, f"{root}/history/{table}", feed, table, schema))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.where(F.col("rows") > 0)
-
-
-def _publish_cycles(df: DataFrame, history_path: str, current_path: str):
-    """Append cycles to history (replacing reruns) and write the current table; returns the
-    written schema so that an empty table can be read back."""
+        # one table per record type, cut by its layout; tables without lines stay as they are
+        layouts = ctx.layouts(ctx.latest_version(ctx.feeds[feed].copybook_name))
+        for table, lay in [*((f"{feed.lower()}_{rt.lower()}", lay) for rt, lay in layouts.items()), (f"{feed.lower()}_reject", None)]:
+            if table not in landed:
+                continue
+            rows = classified.where(F.col("table_name") == table)
+            if lay is None:
+                cut = rows.select("line_id", "file_name", "line_no", "line", "cycle_date")
+            else:
+                cut = T.cut_fixed_text(rows, lay, "text", keep=["line_id", "file_name", "line_no", "cycle_date"])
+            _publish_cycles(cut.withColumnRenamed("cycle_date", "CycleDate"), f"{root}/history/{table}", f"{root}/current/{table}")
+            written.append(table)
+    return counts.where(F.col("table_name").isin(written)) if written else counts.limit(0)
+
+
+def _publish_cycles(df: DataFrame, history_path: str, current_path: str) -> None:
+    """Append cycles to history (replacing reruns) and write the current table."""
     df = df.withColumn("CycleDate", F.coalesce(F.col("CycleDate"), F.lit("unknown")))
     (
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("CycleDate").parquet(history_path)
     )
     df.write.mode("overwrite").parquet(current_path)
-    return df.schema
-
-
-def _cycle_counts(spark: SparkSession, history_path: str, feed: str, table: str, schema) -> DataFrame:
-    hist = spark.read.schema(schema).option("basePath", history_path).parquet(history_path)
-    cycle = F.col("CycleDate").cast("string")
-    return hist.groupBy(cycle.alias("cycle_date")).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(feed).alias("feed"),
-        F.when(F.col("cycle_date") != "unknown", F.col("cycle_date")).alias("cycle_date"),
-        F.lit(table).alias("table_name"),
-        "rows",
-    )
 
 
 # ----------------------------------------------------------------------------- delimited
@@ -306,6 +288,8 @@ def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None
         parsed = parsed_delimited(ctx, cfg.feed)
         if cycle_date is not None:
             parsed = parsed.where(F.col("cycle_date") == cycle_date)
+            if parsed.isEmpty():  # no file that day: the current table stays
+                continue
         name = cfg.feed.lower()
         cur = f"{root}/current/curr_{name}"
         parsed.write.mode("overwrite").parquet(cur)
@@ -353,17 +337,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def current_addresses(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The newest version of the address table under ``out_root``, or None before the first."""
+    versions = f"{out_root}/current/curr_policy_address_versions"
+    if not _exists(spark, versions):
+        return None
+    newest = spark.read.parquet(versions).orderBy(F.col("number").desc()).first()
+    return spark.read.parquet(newest["path"])
+
+
 def upsert_policy_addresses(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge all address change lines into the current-address table under ``out_root``
-    (latest change per policy wins) and return the merged table."""
-    ctx = LakeContext(spark, data_dir)
-    changes = parsed_delimited(ctx, "ADDRCHG")
+    (latest change per policy wins) and return the merged table.
+
+    Each merge writes a new version of the table and then names it in the list of versions, so
+    readers see one row per policy, and a merge that stops midway changes nothing.
+    """
     root = out_root or output_root(spark, "addresses")
-    table = f"{root}/current/curr_policy_address"
-    schema = merge_addresses(None, changes).schema
-    current = spark.read.schema(schema).parquet(table) if _exists(spark, table) else None
-    merged = merge_addresses(current, changes)
-    # a new version of the table, then read back: the merge never reads what it overwrites
-    version = f"{table}/v={uuid.uuid4().hex[:12]}"
-    merged.write.parquet(version)
-    return spark.read.schema(schema).parquet(version).select(*ADDRESS_COLUMNS)
+    versions = f"{root}/current/curr_policy_address_versions"
+    changes = parsed_delimited(LakeContext(spark, data_dir), "ADDRCHG")
+    number = spark.read.parquet(versions).count() + 1 if _exists(spark, versions) else 1
+    path = f"{root}/current/curr_policy_address/{uuid.uuid4().hex[:12]}"
+    merge_addresses(current_addresses(spark, root), changes).write.parquet(path)
+    spark.range(1).select(F.lit(number).alias("number"), F.lit(path).alias("path")).write.mode("append").parquet(versions)
+    return spark.read.parquet(path).select(*ADDRESS_COLUMNS)

@@ -9,7 +9,7 @@ WITH stamps AS (
         GROUP BY data_file) b ON b.data_file = f.file_name
 ),
 raw AS (
-    SELECT line_id, file_name, regexp_extract_all(line, '(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)', 1) AS f
+    SELECT line_id, file_name, regexp_extract_all(',' || line, ',(\s*"(?:[^"]|"")*"\s*|[^,]*)', 1) AS f
     FROM feed_lines WHERE starts_with(file_name, 'VNT_ADDRCHG_') AND line <> ''
 ),
 fields AS (

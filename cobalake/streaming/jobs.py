@@ -101,7 +101,9 @@ def extract_load_stream(spark: SparkSession, landing: str, files_schema: StructT
     def handle(batch: DataFrame, batch_id: int) -> None:
         from ..operators.records import name_cycle_date, name_feed
 
-        known_names = _read_or_empty(spark, files, StructType([files_schema["file_name"]])).select("file_name").distinct()
+        # a batch that is run again after a stop may have stored its files already: they are not known yet
+        stored = _read_or_empty(spark, files, StructType([files_schema["file_name"]]).add("batch", "long"))
+        known_names = stored.where(F.col("batch") != batch_id).select("file_name").distinct()
         fresh = batch.join(known_names, "file_name", "left_anti")
         # within the batch too, a name counts once (lowest file_id)
         first = fresh.groupBy("file_name").agg(F.min("file_id").alias("file_id")).select("file_id")

@@ -138,18 +138,6 @@ def _with_raw(raw: Column, fn) -> tuple[Column, Column]:
     return fn(raw)
 
 
-def spark_type_of(spec: FieldSpec):
-    from pyspark.sql.types import StringType
-
-    if spec.tag in ("scomp3", "ucomp3"):
-        return N.packed_type(spec.length, spec.scale)
-    if spec.tag in ("sbinary", "ubinary"):
-        return N.binary_type(spec.length, spec.scale, spec.tag == "sbinary")
-    if spec.tag == "numeric":
-        return N.zoned_type(spec.length, spec.scale)
-    return StringType()
-
-
 def errors_array(pairs: list[tuple[str, Column]]) -> Column:
     """Names whose validity is false, in the given order; an empty array when all are valid."""
     if not pairs:

@@ -34,13 +34,10 @@ def with_location(lake_lines: DataFrame) -> DataFrame:
     )
 
 
-def split_values(line: Column, width: int) -> Column:
-    """Tab-split values padded or cut to ``width``; ``\\N`` becomes NULL."""
-    vals = F.split(line, "\t", -1)
-    padded = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda i: F.when(i <= F.size(vals), F.element_at(vals, i)),
-    )
+def split_values(line: Column, width: Column) -> Column:
+    """Tab-split values padded to ``width``, with any surplus values behind; ``\\N`` becomes NULL."""
+    missing = F.greatest(width - F.regexp_count(line, F.lit("\t")) - 1, F.lit(0))
+    padded = F.concat(F.split(line, "\t", -1), F.array_repeat(F.lit(None).cast("string"), missing.cast("int")))
     return F.transform(padded, lambda v: F.when(v != NULL_TOKEN, v))
 
 
@@ -53,10 +50,8 @@ def read_lake_table(lake_lines: DataFrame, folder: str, generation: str) -> Data
     body = lines.where(F.col("line_no") != 1)
     if len(distinct_headers) <= 1:
         names = list(distinct_headers[0]["_hdr"]) if distinct_headers else []
-        vals = split_values(F.col("line"), len(names))
-        return body.select(
-            "path", "line_no", *[F.element_at(vals, i + 1).alias(n) for i, n in enumerate(names)]
-        )
+        split = body.select("path", "line_no", split_values(F.col("line"), F.lit(len(names))).alias("_values"))
+        return split.select("path", "line_no", *[F.col("_values")[i].alias(n) for i, n in enumerate(names)])
     names = []
     for r in distinct_headers:
         for n in r["_hdr"]:

@@ -54,12 +54,13 @@ def with_file_parts(df: DataFrame) -> DataFrame:
 def distinct_extract_files(extract_files: DataFrame) -> DataFrame:
     """Keep one row per file_name: the lowest file_id (a re-landed copy is read once).
 
-    Only (file_id, file_name) are aggregated; the content column is joined back by id, so
-    the binary data is never shuffled through the aggregation. AQE picks the join strategy
-    from the runtime size of the id list.
+    Surplus copies are found by name alone and taken out by a broadcast of their ids, one number
+    for each re-landed file of up to gigabytes, so file content is never shuffled.
     """
-    keep = extract_files.groupBy("file_name").agg(F.min("file_id").alias("file_id")).select("file_id")
-    return extract_files.join(keep, "file_id", "left_semi")
+    names = extract_files.select("file_name", "file_id")
+    repeated = names.groupBy("file_name").agg(F.min("file_id").alias("first_id"), F.max("file_id").alias("last_id")).where("first_id < last_id")
+    surplus = names.join(repeated, "file_name").where("file_id > first_id").select("file_id")
+    return extract_files.join(F.broadcast(surplus), "file_id", "left_anti")
 
 
 def record_type(payload: Column) -> Column:

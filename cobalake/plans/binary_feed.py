@@ -268,15 +268,6 @@ def _table_counts(ft: FeedTables, cycles: list[str]) -> dict[str, dict[str, int]
     return counts
 
 
-def _written_counts(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Rows per CycleDate of a written table folder (none when nothing was written)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p) or not any(st.getPath().getName().startswith("CycleDate=") for st in fs.listStatus(p)):
-        return []
-    df = spark.read.option("sep", "\t").option("header", True).option("quote", "").csv(path)
-    return [(str(r["CycleDate"]), int(r["count"])) for r in df.groupBy("CycleDate").count().collect()]
-
-
 def feed_root(root: str, cfg) -> str:
     return f"{root}/raw/{cfg.system}/{cfg.feed.lower()}"
 

@@ -133,21 +133,6 @@ class LakeContext:
     def layouts(self, copybook_id: int) -> dict[str, RecordLayout]:
         return layouts_from_rows(self._layout_rows.get(copybook_id, []))
 
-    def version_for_cycle(self, copybook_name: str, cycle_date: str | None) -> int | None:
-        """copybook_id of the latest version loaded on or before the cycle date (the earliest
-        version when none was loaded yet)."""
-        versions = [v for v in self.copybook_versions if v["copybook_name"] == copybook_name]
-        if not versions:
-            return None
-        chosen = None
-        if cycle_date:
-            for v in sorted(versions, key=lambda v: v["loaded_at"]):
-                if v["loaded_at"].strftime("%Y%m%d") <= cycle_date:
-                    chosen = v
-        if chosen is None:
-            chosen = min(versions, key=lambda v: v["loaded_at"])
-        return int(chosen["copybook_id"])
-
     def latest_version(self, copybook_name: str) -> int | None:
         versions = [v for v in self.copybook_versions if v["copybook_name"] == copybook_name]
         if not versions:

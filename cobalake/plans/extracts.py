@@ -70,13 +70,16 @@ def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def relanded_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """File names landed more than once, and whether every copy is byte-identical.
 
-    min(content) = max(content) is an exact equality test; partial aggregation keeps only two
-    values per group and partition before the shuffle.
+    Repeated names are found first; only their files are read, and compared by length and
+    SHA-256, so no content is shuffled.
     """
     files = LakeContext(spark, data_dir).table("extract_files")
-    g = files.groupBy("file_name").agg(
+    repeated = files.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("file_name")
+    digest = F.concat_ws(":", F.octet_length("content"), F.sha2("content", 256))
+    landed = files.join(F.broadcast(repeated), "file_name", "left_semi").select("file_name", "landed_at", digest.alias("digest"))
+    g = landed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("copies"),
-        (F.min("content") == F.max("content")).alias("same_content"),
+        (F.min("digest") == F.max("digest")).alias("same_content"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )

@@ -48,7 +48,7 @@ def reconcile_tables(spark: SparkSession, data_dir: str, out_root: str | None =
     """Compare every lake table's current generation with its previous one.
 
     All tables are compared in one job: each line becomes (folder, its value tuple padded
-    to the header width), rows are grouped by (folder, tuple) with a generation tag, and
+    to the header width; surplus values count too), rows are grouped by (folder, tuple) with a generation tag, and
     per-folder counts follow. A table missing a generation, or whose generations' headers
     differ in column count, is 'Failed' with null counts; the others are unaffected.
     The report is written under ``out_root`` when given.
@@ -72,11 +72,7 @@ def reconcile_tables(spark: SparkSession, data_dir: str, out_root: str | None =
     body = lines.where(F.col("line_no") != 1).join(
         F.broadcast(status.where("ok").select("folder", "cw")), "folder"
     )
-    vals = F.transform(
-        F.sequence(F.lit(1), F.col("cw")),
-        lambda i: F.when(i <= F.size(F.split("line", "\t", -1)), F.element_at(F.split("line", "\t", -1), i)),
-    )
-    vals = F.transform(vals, lambda v: F.when(v != K.NULL_TOKEN, v))
+    vals = K.split_values(F.col("line"), F.col("cw"))
     tuples = body.select("folder", vals.alias("row"), (F.col("generation") == "current").alias("is_cur"))
     g = tuples.groupBy("folder", "row").agg(
         F.max(F.col("is_cur").cast("int")).alias("c"), F.max((~F.col("is_cur")).cast("int")).alias("p")

@@ -283,8 +283,9 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
     cfg = ctx.feeds[feed]
     base = feed_root(root, cfg)
     markers = _list_markers(spark, f"{base}/_cycles")
-    landed = ctx.cycle_dates(feed)
-    todo = [c for c in (cycles or landed) if c in landed and (force or c not in markers)]
+    landed = ctx.landed_sets(feed)
+    # a cycle is done when its marker names the same set of files: a late file loads it again
+    todo = [c for c in (cycles or sorted(landed)) if c in landed and (force or markers.get(c, {}).get("landed") != landed[c])]
     if todo:
         run_id = uuid.uuid4().hex[:12]
         run_dir = f"{base}/runs/{run_id}"
@@ -310,7 +311,7 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
             if stop_after_tables is not None and written >= stop_after_tables:
                 return list(markers.values())
         for c in todo:
-            marker = {"feed": feed, "cycle_date": c, "run_id": run_id, "tables": counts.get(c, {}),
+            marker = {"feed": feed, "cycle_date": c, "run_id": run_id, "landed": landed[c], "tables": counts.get(c, {}),
                       "children": sorted(ft.children & set(counts.get(c, {})))}
             _write_text(spark, f"{base}/_cycles/{c}/{_versioned_name(run_id)}", json.dumps(marker, sort_keys=True))
             markers[c] = marker

@@ -178,6 +178,15 @@ class LakeContext:
     def routed(self, distinct: bool = True, materialize: bool = False, name_prefix: str | None = None) -> DataFrame:
         return route_records(self.framed(distinct, materialize, name_prefix), self.table("feed_registry"))
 
+    def landed_sets(self, feed: str) -> dict[str, str]:
+        """For each cycle of a feed, a digest of the names of its landed extracts."""
+        from ..operators.records import name_cycle_date, name_feed
+
+        names = self.table("extract_files").select("file_name").where(name_feed(F.col("file_name")) == feed).distinct()
+        digest = F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64("file_name").cast("decimal(38,0)")))
+        sets = names.groupBy(name_cycle_date(F.col("file_name")).alias("c")).agg(digest.alias("digest"))
+        return {r["c"]: r["digest"] for r in sets.where("c is not null").collect()}
+
     def cycle_dates(self, feed: str) -> list[str]:
         """Distinct cycle dates of a feed's landed extracts (from file names, no content read)."""
         from ..operators.records import name_cycle_date, name_feed

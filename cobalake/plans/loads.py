@@ -69,6 +69,31 @@ def classify_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audited(spark, data_dir).select("path", "load_key", "load_class")
 
 
+def find_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a series (company, feed, trailer id) has no accepted load.
+
+    A series is expected on every load day from its first one on, also after it stopped; load
+    days are the run dates of all series. ``status`` tells a partial load from none at all, and
+    ``extract_landed`` whether the raw extract of that day had arrived.
+    """
+    series = ["company", "feed", "trailer_id"]
+    audited = _audited(spark, data_dir).select(*series, "run_date", "load_class").where("run_date is not null")
+    by_day = audited.groupBy(*series, "run_date").agg(
+        F.max(F.col("load_class") == "EOD").alias("accepted"), F.max(F.col("load_class") == "Partial").alias("partial"))
+    days = audited.agg(F.array_sort(F.collect_set("run_date")).alias("days"))  # one value per business day
+    first = audited.groupBy(*series).agg(F.min("run_date").alias("first_day"))
+    since = F.filter(days.scalar(), lambda d: d >= F.col("first_day"))
+    expected = first.select(*series, F.explode(since).alias("run_date"))
+    name = F.element_at(F.split("path", "/"), -1)
+    extracts = (read_table(spark, data_dir, "landed_files").where(F.col("path").startswith("landing/"))
+                .select(F.regexp_extract(name, r"^(.+_[0-9]+)-", 1).alias("extract")).distinct().withColumn("landed", F.lit(True)))
+    missing = expected.join(by_day, [*series, "run_date"], "left").where(~F.coalesce("accepted", F.lit(False)))
+    missing = missing.withColumn("extract", F.concat_ws("_", "company", "feed", F.col("run_date").cast("string")))
+    return missing.join(extracts, "extract", "left").select(
+        *series, "run_date", F.when(F.col("partial"), "partial").otherwise("missing").alias("status"),
+        F.coalesce("landed", F.lit(False)).alias("extract_landed"))
+
+
 def partial_files_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partial files of each feed, in run order."""
     a = _audited(spark, data_dir).where(F.col("load_class") == "Partial")

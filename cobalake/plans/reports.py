@@ -92,3 +92,23 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("reason", F.lit("unknown"))
     )
     return blanks.unionByName(unknown).select("CLAIM_NO", "POLICY_REF", "reason")
+
+
+def claims_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual premium against claims paid for each insurance plan, latest policy and claim cycles.
+
+    Claims are summed by policy before the join, so a policy's premium counts once.
+    """
+    ctx = LakeContext(spark, data_dir)
+    policies = by_layout_version(ctx, kept_masters(ctx, "POLMAST", "PM01"), "POLMAST",
+                                 lambda sub, lays: D.decode_records(sub, lays["PM01"]), rec_types=["PM01"])
+    claims = by_layout_version(ctx, kept_masters(ctx, "CLMHIST", "CM01"), "CLMHIST",
+                               lambda sub, lays: D.decode_records(sub, lays["CM01"]), rec_types=["CM01"])
+    per_policy = claims.groupBy(F.col("POLICY_REF").alias("POLICY_NO")).agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("TOTAL_PAID").alias("paid"))
+    return policies.join(per_policy, "POLICY_NO", "left").groupBy("PLAN_CODE").agg(
+        F.count(F.lit(1)).alias("policies"),
+        F.sum("ANNUAL_PREM").cast("decimal(20,2)").alias("premium"),
+        F.coalesce(F.sum("claims"), F.lit(0)).cast("long").alias("claims"),
+        F.sum("paid").cast("decimal(20,2)").alias("paid"),
+    )

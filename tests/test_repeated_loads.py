@@ -8,10 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cobalake.operators import audit as A
 from cobalake.operators import decode as D
 from cobalake.operators import feeds as T
 from cobalake.operators import records as R
-from cobalake.plans import feeds
+from cobalake.plans import binary_feed as B
+from cobalake.plans import feeds, loads, reports
+from cobalake.plans.context import LakeContext
 from cobalake.streaming import jobs
 
 
@@ -73,3 +76,37 @@ def test_stream_that_stopped_after_storing_a_batch_loads_its_cycle(spark, scratc
         jobs.extract_load_stream(spark, f"{scratch}/landing", files.schema, f"{scratch}/state", f"{scratch}/checkpoint", stop)
     assert jobs.extract_load_stream(spark, f"{scratch}/landing", files.schema, f"{scratch}/state", f"{scratch}/checkpoint", load).count() == 1
     assert loaded == [("POLMAST", "20260327", 1)]
+
+
+def test_late_file_loads_its_cycle_again(spark, data_dir, scratch):
+    ctx = LakeContext(spark, data_dir)
+    cycle = ctx.cycle_dates("PAYHIST")[-1]
+    first = B.publish_feed(spark, ctx, "PAYHIST", scratch, cycles=[cycle])
+    assert B.publish_feed(spark, ctx, "PAYHIST", scratch, cycles=[cycle]) == first
+    late = f"{scratch}/tables"
+    for name in ("feed_registry", "copybooks"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{late}/{name}.parquet")
+    files = spark.read.parquet(f"{data_dir}/extract_files.parquet")
+    copy = files.where(F.col("file_name").contains(f"PAYHIST_{cycle}")).limit(1).withColumns(
+        {"file_id": F.lit(10**9), "file_name": F.lit(f"HRL_PAYHIST_{cycle}-235959-99.bin")})
+    files.unionByName(copy).write.parquet(f"{late}/extract_files.parquet")
+    again = B.publish_feed(spark, LakeContext(spark, late), "PAYHIST", scratch, cycles=[cycle])
+    assert sum(again[-1]["tables"].values()) > sum(first[-1]["tables"].values())
+
+
+def test_missing_loads_equal_a_plain_count(spark, data_dir):
+    audited = A.audit(*(spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("landed_files", "scan_roots"))).collect()
+    landed = [r["path"].split("/")[-1] for r in spark.read.parquet(f"{data_dir}/landed_files.parquet").collect() if r["path"].startswith("landing/")]
+    days, series = {r["run_date"] for r in audited}, {}
+    for r in audited:
+        series.setdefault((r["company"], r["feed"], r["trailer_id"]), {}).setdefault(r["run_date"], set()).add(r["load_class"])
+    want = {(*s, d, "partial" if "Partial" in got.get(d, ()) else "missing", any(n.startswith(f"{s[0]}_{s[1]}_{d}-") for n in landed))
+            for s, got in series.items() for d in days if d >= min(got) and "EOD" not in got.get(d, ())}
+    assert {tuple(r) for r in loads.find_missing_loads(spark, data_dir).collect()} == want
+
+
+def test_premium_counts_once_per_policy(spark, data_dir):
+    plans, status = reports.claims_by_plan(spark, data_dir).collect(), reports.policy_status_summary(spark, data_dir).collect()
+    assert sum(r["policies"] for r in plans) == sum(r["policies"] for r in status)
+    assert sum(r["premium"] or 0 for r in plans) == sum(r["total_premium"] or 0 for r in status)
+    assert sum(r["claims"] for r in plans) > 0

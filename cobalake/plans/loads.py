@@ -82,8 +82,7 @@ def find_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.col("load_class") == "EOD").alias("accepted"), F.max(F.col("load_class") == "Partial").alias("partial"))
     days = audited.agg(F.array_sort(F.collect_set("run_date")).alias("days"))  # one value per business day
     first = audited.groupBy(*series).agg(F.min("run_date").alias("first_day"))
-    since = F.filter(days.scalar(), lambda d: d >= F.col("first_day"))
-    expected = first.select(*series, F.explode(since).alias("run_date"))
+    expected = first.select(*series, "first_day", F.explode(days.scalar()).alias("run_date")).where("run_date >= first_day").drop("first_day")
     name = F.element_at(F.split("path", "/"), -1)
     extracts = (read_table(spark, data_dir, "landed_files").where(F.col("path").startswith("landing/"))
                 .select(F.regexp_extract(name, r"^(.+_[0-9]+)-", 1).alias("extract")).distinct().withColumn("landed", F.lit(True)))

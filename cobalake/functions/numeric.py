@@ -79,14 +79,16 @@ def decode_zoned(
     scale: int = 0,
     signed: bool = False,
     target: DataType | None = None,
+    sign_first: bool = False,
 ) -> tuple[Column, Column]:
-    """Display (zoned) numeric of ``length`` bytes; signed fields use an overpunched last byte."""
+    """Display (zoned) numeric of ``length`` bytes; signed fields use an overpunched last byte,
+    or an overpunched first one where ``sign_first`` is set."""
     h = F.hex(_slice(payload, offset, length))
-    last_zone = "[CDF]" if signed else "F"
-    pattern = f"^(F[0-9]){{{length - 1}}}{last_zone}[0-9]$"
+    sign_zone, plain = "[CDF][0-9]" if signed else "F[0-9]", f"(F[0-9]){{{length - 1}}}"
+    pattern = f"^{sign_zone}{plain}$" if sign_first else f"^{plain}{sign_zone}$"
     valid = F.coalesce(h.rlike(pattern), F.lit(False))
     digits = F.regexp_replace(h, "(?s).(.)", "$1")
-    sign = F.when(F.substring(h, 2 * length - 1, 1) == "D", F.lit("-")).otherwise(F.lit(""))
+    sign = F.when(F.substring(h, 1 if sign_first else 2 * length - 1, 1) == "D", F.lit("-")).otherwise(F.lit(""))
     value = _scaled(sign, digits, length, scale, target or zoned_type(length, scale))
     return F.when(valid, value), valid
 

@@ -44,14 +44,12 @@ def _at(arr, i):
 
 # ----------------------------------------------------------------------------- statements
 
-def copybook_statements(copybooks: DataFrame) -> DataFrame:
-    """One row per COBOL statement: copybook_id, stmt_no, level, text.
+def _whole_statements(copybooks: DataFrame) -> DataFrame:
+    """``copybook_id, grp, tokens``: the words of every statement, in source order by ``grp``.
 
     Characters 7-72 of each line are kept; a line is skipped when that area is blank or
     character 7 is '*'. Characters 8-72 of kept lines are joined until a line whose trimmed
-    text ends in '.'; a final unterminated group is also a statement. Tokens are joined by
-    single spaces without the final period. Level-88 statements are dropped and 'VALUE' with
-    everything after it is removed.
+    text ends in '.'; a final unterminated group is also a statement. The final period goes.
     """
     lines = copybooks.select(
         "copybook_id",
@@ -80,7 +78,16 @@ def copybook_statements(copybooks: DataFrame) -> DataFrame:
             F.array(F.regexp_replace(last, r"\.$", "")),
         )
     )
-    stmts = stmts.withColumn("tokens", F.when(last.endswith("."), stripped).otherwise(F.col("tokens")))
+    return stmts.withColumn("tokens", F.when(last.endswith("."), stripped).otherwise(F.col("tokens")))
+
+
+def copybook_statements(copybooks: DataFrame) -> DataFrame:
+    """One row per COBOL statement: copybook_id, stmt_no, level, text.
+
+    Words are joined by single spaces. Level-88 statements are dropped and 'VALUE' with
+    everything after it is removed.
+    """
+    stmts = _whole_statements(copybooks)
     value_pos = F.array_position(F.col("tokens"), "VALUE")
     stmts = stmts.withColumn(
         "tokens",
@@ -96,6 +103,40 @@ def copybook_statements(copybooks: DataFrame) -> DataFrame:
     )
 
 
+def check_text_layouts(copybooks: DataFrame) -> DataFrame:
+    """What keeps each copybook from describing a fixed-width text feed: copybook_id, rule, item_name.
+
+    * 'occurs': an item repeats;
+    * 'not display': an item is stored as a binary or packed number;
+    * 'repeated type': a record type id is defined more than once (item_name is the id);
+    * 'condition picture': a level-88 condition name has a picture.
+
+    Items that redefine another, and those below them, describe no bytes of their own and are
+    exempt from the first two.
+    """
+    items = copybook_statements(copybooks).select(
+        "copybook_id", "stmt_no", F.col("level").try_cast("int").alias("level"), F.split("text", " ").alias("words"))
+    items = items.withColumn("item_name", _at("words", 2))
+    redefining = items.where(F.array_contains("words", "REDEFINES")).select("copybook_id", F.col("stmt_no").alias("begins"), F.col("level").alias("top"))
+    closed = redefining.join(items, "copybook_id").where("stmt_no > begins and level <= top").groupBy("copybook_id", "begins").agg(F.min("stmt_no").alias("ends"))
+    spans = redefining.join(closed, ["copybook_id", "begins"], "left").select(F.col("copybook_id").alias("span_of"), "begins", "ends")
+    own = items.join(spans, (F.col("copybook_id") == F.col("span_of")) & (F.col("stmt_no") >= F.col("begins"))
+                     & (F.col("ends").isNull() | (F.col("stmt_no") < F.col("ends"))), "left_anti")
+
+    def found(rows: DataFrame, rule: str) -> DataFrame:
+        return rows.select("copybook_id", F.lit(rule).alias("rule"), "item_name")
+
+    numeric = F.array(*[F.lit(w) for w in ("COMP", "COMP-1", "COMP-2", "COMP-3")])
+    types = items.where("level = 2").select("copybook_id", F.regexp_extract("item_name", "^TRLR([^-]+)-", 1).alias("item_name"))
+    repeated = types.where("item_name != ''").groupBy("copybook_id", "item_name").count().where("count > 1")
+    conditions = _whole_statements(copybooks).where(_at("tokens", 1) == "88").withColumn("item_name", _at("tokens", 2))
+    unquoted = F.split(F.regexp_replace(F.array_join("tokens", " "), "'[^']*'|\"[^\"]*\"", " "), " ")
+    return (found(own.where(F.array_contains("words", "OCCURS")), "occurs")
+            .unionByName(found(own.where(F.arrays_overlap("words", numeric)), "not display"))
+            .unionByName(found(repeated, "repeated type"))
+            .unionByName(found(conditions.where(F.arrays_overlap(unquoted, F.array(F.lit("PIC"), F.lit("PICTURE")))), "condition picture")))
+
+
 # ----------------------------------------------------------------------------- fields
 
 def _token_after(tokens, word: str):

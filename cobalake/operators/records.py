@@ -272,6 +272,26 @@ def attach_special_preface(routed: DataFrame, header_type: str, header_key_bytes
     )
 
 
+def number_in_file_order(df: DataFrame, keys: list[str], name: str, chunk_records: int = DEFAULT_CHUNK_RECORDS) -> DataFrame:
+    """Add ``name``: 1, 2, ... for the rows of equal ``keys`` (nulls are equal), by (file_name, rec_num).
+
+    One key may hold a large share of all rows, so this is not one window per key: rows are
+    ranked within (key, file, chunk of record numbers), and the count of the same key in earlier
+    files and chunks is added from a small aggregate.
+    """
+    df = df.withColumn("_chunk", F.floor((F.col("rec_num") - 1) / F.lit(chunk_records)).cast("long"))
+    cols = [*keys, "file_name", "_chunk"]
+    df = df.withColumn("_local", F.row_number().over(Window.partitionBy(*cols).orderBy("rec_num")))
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("file_name", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prior"))
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return df.join(groups, same).withColumn(name, (F.col("_local") + F.col("_prior")).cast("int")).drop(
+        *[f"_g_{c}" for c in cols], "_chunk", "_local", "_prior")
+
+
 def resolve_duplicate_masters(masters: DataFrame, feed_registry: DataFrame,
                               chunk_records: int = DEFAULT_CHUNK_RECORDS) -> DataFrame:
     """Number masters sharing (feed, cycle_date, mrid) by (file_name, rec_num).
@@ -279,28 +299,8 @@ def resolve_duplicate_masters(masters: DataFrame, feed_registry: DataFrame,
     Input: master rows with file_id, rec_num, file_name, company, feed, cycle_date, mrid.
     Output adds mr_unique_sequence and kept (all kept unless the feed separates repeats, in
     which case only the first).
-
-    One key may repeat across a large share of all masters, so the numbering is not one
-    window per key: masters are ranked within (key, file, chunk of record numbers) and the
-    count of the same key in earlier files and chunks is added from a small aggregate.
     """
     sep = feed_registry.select("company", "feed", F.coalesce("separate_non_unique", F.lit(False)).alias("_sep"))
-    key = ["feed", "cycle_date", "mrid"]
-    df = masters.withColumn("_chunk", F.floor((F.col("rec_num") - 1) / F.lit(chunk_records)).cast("long"))
-    local = Window.partitionBy(*key, "file_name", "_chunk").orderBy("rec_num")
-    df = df.withColumn("_local", F.row_number().over(local))
-    groups = df.groupBy(*key, "file_name", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*key).orderBy("file_name", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_prior", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    cols = key + ["file_name", "_chunk"]
-    groups = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols], "_prior")
-    cond = None
-    for c in cols:
-        e = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-        cond = e if cond is None else cond & e
-    df = df.join(groups, cond, "left").drop(*[f"_g_{c}" for c in cols])
-    df = df.withColumn("mr_unique_sequence", (F.col("_local") + F.coalesce("_prior", F.lit(0))).cast("int"))
+    df = number_in_file_order(masters, ["feed", "cycle_date", "mrid"], "mr_unique_sequence", chunk_records)
     df = df.join(F.broadcast(sep), ["company", "feed"], "left")
-    return df.withColumn(
-        "kept", ~F.coalesce("_sep", F.lit(False)) | (F.col("mr_unique_sequence") == 1)
-    ).drop("_sep", "_chunk", "_local", "_prior")
+    return df.withColumn("kept", ~F.coalesce("_sep", F.lit(False)) | (F.col("mr_unique_sequence") == 1)).drop("_sep")

@@ -22,7 +22,6 @@ latest marked cycles; they are registered as tables only after their markers exi
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -34,25 +33,35 @@ from ..operators import lake as K
 from ..operators import records as R
 from ..functions.ebcdic import ebcdic_text
 from ..session import cut_lineage, output_root
+from ..sources.cycles import file_system, list_markers, read_cycles, versioned_name, write_cycles, write_text
 from ..sources.rdw import framing_report, read_rdw_records
 from .context import LakeContext, by_layout_version
 
-PREFACE = ["CycleDate", "RecType", "MRID", "MRUniqueSequence", "MRRecNum", "RecNum", "SeqNum", "StartBytePos"]
-CDC_IGNORED = ["CycleDate", "RecType", "MRRecNum", "RecNum", "StartBytePos", "UnKnown", "_decode_errors"]
+#: Where a record stood in its extract: no change of the record itself.
+POSITIONS = ["CycleDate", "RecType", "MRRecNum", "RecNum", "StartBytePos"]
+CDC_IGNORED = [*POSITIONS, "UnKnown", "_decode_errors"]
 HEADER_TYPE = "HD01"
 HEADER_KEY_BYTES = 9
 
 
 @dataclass
 class FeedTables:
+    """The tables of a feed. ``separate``: repeated masters are in a table of their own, so the
+    published tables need no ``MRUniqueSequence``."""
+
     feed: str
     tables: dict[str, DataFrame]
     children: set[str]
-    keyed: set[str]
+    decoded: set[str]
+    separate: bool
     framing: DataFrame | None = None
 
+    def published(self) -> dict[str, DataFrame]:
+        return {name: df.drop("MRUniqueSequence") if self.separate else df for name, df in self.tables.items()}
+
 
-def _feed_records(ctx: LakeContext, feed: str, cycles: list[str] | None, chunk_records: int) -> tuple[DataFrame, DataFrame]:
+def keyed_records(ctx: LakeContext, feed: str, cycles: list[str] | None,
+                  chunk_records: int = R.DEFAULT_CHUNK_RECORDS) -> tuple[DataFrame, DataFrame]:
     """Routed, keyed records of a feed's distinct files (optionally some cycles only), with
     the master's kept flag and sequence, materialised once for all tables built from it;
     and the framing report of those files."""
@@ -61,57 +70,59 @@ def _feed_records(ctx: LakeContext, feed: str, cycles: list[str] | None, chunk_r
     if cycles is not None:
         files = files.where(R.name_cycle_date(F.col("file_name")).isin(cycles))
     framed = cut_lineage(R.route_records(read_rdw_records(files), ctx.table("feed_registry")))
-    pref = R.attach_preface(framed, ctx.feed_keys, chunk_records)
+    # headers have a preface of their own; they and records before the first master stand alone
+    is_header = F.coalesce(F.col("rec_type") == HEADER_TYPE, F.lit(False))
+    width = int(cfg.mrid_length or 0)
+    key = ebcdic_text(F.substring("payload", 1, HEADER_KEY_BYTES))
+    padded = F.when(F.length(key) >= width, key).otherwise(F.rpad(key, width, " "))
+    pref = R.attach_preface(framed.withColumn("header_key", F.when(is_header, padded)), ctx.feed_keys, chunk_records)
     masters = pref.where(F.col("is_master")).select(
         "file_id", "rec_num", "file_name", "company", "feed", "cycle_date", F.col("MRID").alias("mrid")
     )
-    resolved = R.resolve_duplicate_masters(masters, ctx.table("feed_registry")).select(
-        "file_id", F.col("rec_num").alias("MRRecNum"), "mr_unique_sequence", "kept"
+    resolved = R.resolve_duplicate_masters(masters, ctx.table("feed_registry"), chunk_records).select(
+        "file_id", F.col("rec_num").alias("owner"), F.col("mr_unique_sequence").alias("place"), "kept"
     )
-    keyed = pref.join(resolved, ["file_id", "MRRecNum"], "left")
+    pref = pref.withColumns({
+        "MRID": F.when(is_header, F.col("header_key")).otherwise(F.col("MRID")),
+        "MRRecNum": F.when(is_header, F.col("rec_num")).otherwise(F.col("MRRecNum")),
+        "alone": is_header | F.col("MRRecNum").isNull(),
+    }).withColumn("owner", F.coalesce("MRRecNum", "rec_num"))
+    alone = pref.where("alone").select("file_id", "owner", "file_name", "rec_num", "cycle_date", "rec_type", "MRID")
+    placed = R.number_in_file_order(alone, ["cycle_date", "rec_type", "MRID"], "place", chunk_records)
+    resolved = resolved.unionByName(placed.select("file_id", "owner", "place", F.lit(True).alias("kept")))
+    keyed = pref.join(resolved, ["file_id", "owner"], "left")
+    keyed = keyed.withColumns({
+        "mr_unique_sequence": F.when(F.col("MRRecNum").isNotNull(), F.col("place")),
+        "SeqNum": F.when(is_header, F.lit(1)).when(F.col("MRRecNum").isNull(), F.col("place")).otherwise(F.col("SeqNum")).cast("long"),
+        "kept": F.coalesce("kept", F.lit(True)),
+    }).drop("owner", "place", "alone", "header_key")
     return cut_lineage(keyed), framing_report(files, framed)
 
 
-def _preface_cols(separate: bool) -> list:
-    cols = [
+def _preface_cols() -> list:
+    return [
         F.col("cycle_date").alias("CycleDate"),
         F.col("rec_type").alias("RecType"),
         F.col("MRID"),
-    ]
-    if not separate:
-        cols.append(F.col("mr_unique_sequence").cast("long").alias("MRUniqueSequence"))
-    cols += [
+        F.col("mr_unique_sequence").cast("long").alias("MRUniqueSequence"),
         F.col("MRRecNum").cast("long").alias("MRRecNum"),
         F.col("rec_num").alias("RecNum"),
         F.col("SeqNum"),
         F.col("start_byte").alias("StartBytePos"),
     ]
-    return cols
 
 
 def build_feed_tables(ctx: LakeContext, feed: str, cycles: list[str] | None = None,
                       chunk_records: int = R.DEFAULT_CHUNK_RECORDS) -> FeedTables:
     """All tables of one feed for the given cycles (all landed cycles when None), lazily."""
     cfg = ctx.feeds[feed]
-    recs, framing = _feed_records(ctx, feed, cycles, chunk_records)
+    recs, framing = keyed_records(ctx, feed, cycles, chunk_records)
     separate = cfg.separate_non_unique
     lower = feed.lower()
-    width = int(cfg.mrid_length or 0)
-    header_key = ebcdic_text(F.substring("payload", 1, HEADER_KEY_BYTES))
-    header_mrid = F.when(F.length(header_key) >= width, header_key).otherwise(F.rpad(header_key, width, " "))
-    # header records get a preface of their own; other records keep their master's
-    recs = recs.withColumns(
-        {
-            "MRID": F.when(F.col("rec_type") == HEADER_TYPE, header_mrid).otherwise(F.col("MRID")),
-            "MRRecNum": F.when(F.col("rec_type") == HEADER_TYPE, F.col("rec_num")).otherwise(F.col("MRRecNum")),
-            "SeqNum": F.when(F.col("rec_type") == HEADER_TYPE, F.lit(1).cast("long")).otherwise(F.col("SeqNum")),
-            "kept": F.when(F.col("rec_type") == HEADER_TYPE, F.lit(True)).otherwise(F.coalesce("kept", F.lit(True))),
-        }
-    )
     tables: dict[str, DataFrame] = {}
     children: set[str] = set()
-    keyed: set[str] = set()
-    base = _preface_cols(separate)
+    decoded: set[str] = set()
+    base = _preface_cols()
     tables[f"{lower}_reject"] = recs.where(~F.col("listed")).select(
         *base, D.unknown_bytes(F.col("payload"), F.lit(0), empty_as_null=True).alias("UnKnown")
     )
@@ -134,8 +145,7 @@ def build_feed_tables(ctx: LakeContext, feed: str, cycles: list[str] | None = No
             return dec.select(*base, *field_cols)
 
         tables[name] = by_layout_version(ctx, rows, feed, parent, rec_types=[rt])
-        if rt != HEADER_TYPE:
-            keyed.add(name)
+        decoded.add(name)
         cb = ctx.latest_version(cfg.copybook_name) if cfg.copybook_name else None
         lay = ctx.layouts(cb).get(rt) if cb is not None else None
         if lay is None:
@@ -149,82 +159,14 @@ def build_feed_tables(ctx: LakeContext, feed: str, cycles: list[str] | None = No
                 return exploded.select(*base, *extra)
 
             cname = f"{name}{path}"
-            tables[cname] = by_layout_version(ctx, rows.where(F.col("MRID").isNotNull()), feed, child, rec_types=[rt])
+            tables[cname] = by_layout_version(ctx, rows, feed, child, rec_types=[rt])
             children.add(cname)
-            keyed.add(cname)
-    return FeedTables(feed, tables, children, keyed, framing)
+            decoded.add(cname)
+    return FeedTables(feed, tables, children, decoded, separate, framing)
 
 
 # ----------------------------------------------------------------------------- publishing
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file atomically: a temporary name, then a rename. Never replaces an
-    existing file; callers give every version its own name."""
-    fs, target = _fs(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish {path}")
-
-
-def _versioned_name(run_id: str) -> str:
-    """A name that sorts after every earlier version: milliseconds, then the run id."""
-    return f"{int(time.time() * 1000):015d}-{run_id}.json"
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-def _latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest versioned file of a folder (None when there is none)."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(p)
-             if st.getPath().getName().endswith(".json") and ".tmp-" not in st.getPath().getName()]
-    return f"{folder}/{max(names)}" if names else None
-
-
-def _list_markers(spark: SparkSession, folder: str) -> dict[str, dict]:
-    """The newest completion marker of every cycle: ``folder/<cycle>/<version>.json``."""
-    fs, p = _fs(spark, folder)
-    out: dict[str, dict] = {}
-    if not fs.exists(p):
-        return out
-    for st in fs.listStatus(p):
-        if not st.isDirectory():
-            continue
-        latest = _latest_version(spark, st.getPath().toString())
-        text = _read_text(spark, latest) if latest else None
-        if text:
-            marker = json.loads(text)
-            out[marker["cycle_date"]] = marker
-    return out
-
-
 def _text_safe(df: DataFrame) -> DataFrame:
     """Columns ready for unquoted tab-separated text: tabs and line breaks in strings become
     spaces; decode errors are joined with ','."""
@@ -242,7 +184,7 @@ def _text_safe(df: DataFrame) -> DataFrame:
 
 def _rename_parts(spark: SparkSession, folder: str, stem: str) -> None:
     """Name the data files of a written folder '<stem>-<chunk>.tab' (metadata only)."""
-    fs, p = _fs(spark, folder)
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return
     parts = sorted(
@@ -282,7 +224,7 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
     the way an interrupted run looks on disk (used to check restarts)."""
     cfg = ctx.feeds[feed]
     base = feed_root(root, cfg)
-    markers = _list_markers(spark, f"{base}/_cycles")
+    markers = list_markers(spark, f"{base}/_cycles")
     landed = ctx.landed_sets(feed)
     # a cycle is done when its marker names the same set of files: a late file loads it again
     todo = [c for c in (cycles or sorted(landed)) if c in landed and (force or markers.get(c, {}).get("landed") != landed[c])]
@@ -295,25 +237,25 @@ def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cy
             # files whose framing stopped before their last byte, with offset and reason
             ft.framing.where(~F.col("complete")).write.mode("overwrite").parquet(f"{run_dir}/_framing_report")
         written = 0
-        for name, df in sorted(ft.tables.items()):
+        for name, df in sorted(ft.published().items()):
             df = df.where(F.col("CycleDate").isin(todo))
             folder_name = f"{feed.lower()}-" + name[len(feed) + 1:].replace("_", "-")
             path = f"{run_dir}/{folder_name}"
             (
-                _text_safe(df).write.mode("overwrite").option("sep", "\t").option("header", True)
+                _text_safe(df).withColumn("cycle", F.col("CycleDate")).write.option("sep", "\t").option("header", True)
                 .option("nullValue", K.NULL_TOKEN).option("emptyValue", "").option("quote", "")
-                .partitionBy("CycleDate").csv(path)
+                .partitionBy("cycle").csv(path)
             )
             for c in todo:
                 type_part = name[len(feed) + 1:].upper()
-                _rename_parts(spark, f"{path}/CycleDate={c}", f"{cfg.company}_{cfg.feed}_{type_part}_{c}")
+                _rename_parts(spark, f"{path}/cycle={c}", f"{cfg.company}_{cfg.feed}_{type_part}_{c}")
             written += 1
             if stop_after_tables is not None and written >= stop_after_tables:
                 return list(markers.values())
         for c in todo:
             marker = {"feed": feed, "cycle_date": c, "run_id": run_id, "landed": landed[c], "tables": counts.get(c, {}),
                       "children": sorted(ft.children & set(counts.get(c, {})))}
-            _write_text(spark, f"{base}/_cycles/{c}/{_versioned_name(run_id)}", json.dumps(marker, sort_keys=True))
+            write_text(spark, f"{base}/_cycles/{c}/{versioned_name(run_id)}", json.dumps(marker, sort_keys=True))
             markers[c] = marker
     _register_generations(spark, cfg, base, markers)
     return [markers[c] for c in sorted(markers)]
@@ -331,12 +273,17 @@ def _register_generations(spark: SparkSession, cfg, base: str, markers: dict[str
     if len(done) > 1:
         gens["prev"] = done[-2]
     pointer = {"current": gens["curr"], "previous": gens.get("prev")}
-    _write_text(spark, f"{base}/_generations/{_versioned_name(uuid.uuid4().hex[:12])}", json.dumps(pointer))
+    write_text(spark, f"{base}/_generations/{versioned_name(uuid.uuid4().hex[:12])}", json.dumps(pointer))
+    for prefix in ("curr", "prev"):  # a table without rows in this generation must not show an older one
+        held = {f"{prefix}_{name}" for name in markers[gens[prefix]]["tables"]} if prefix in gens else set()
+        for row in spark.sql(f"SHOW TABLES IN {db} LIKE '{prefix}_*'").collect():
+            if row["tableName"] not in held:
+                spark.sql(f"DROP TABLE {db}.{row['tableName']}")
     for prefix, cycle in gens.items():
         m = markers[cycle]
         for name in m["tables"]:
             folder_name = f"{cfg.feed.lower()}-" + name[len(cfg.feed) + 1:].replace("_", "-")
-            loc = f"{base}/runs/{m['run_id']}/{folder_name}/CycleDate={cycle}"
+            loc = f"{base}/runs/{m['run_id']}/{folder_name}/cycle={cycle}"
             spark.sql(f"DROP TABLE IF EXISTS {db}.{prefix}_{name}")
             spark.sql(
                 f"CREATE TABLE {db}.{prefix}_{name} USING csv "
@@ -344,6 +291,22 @@ def _register_generations(spark: SparkSession, cfg, base: str, markers: dict[str
             )
 
 
+def reconcile_generations(spark: SparkSession, cfg) -> DataFrame:
+    """For each table that has both generations, how many distinct rows each lacks of the other
+    (cycle dates aside); null counts where their columns differ in number."""
+    db = f"dl_{cfg.system}_{cfg.feed}".lower()
+    names = {row["tableName"] for row in spark.sql(f"SHOW TABLES IN {db}").collect()}
+    parts = []
+    for name in sorted(n[5:] for n in names if n.startswith("curr_") and f"prev_{n[5:]}" in names):
+        cur, prev = (spark.table(f"{db}.{generation}_{name}").drop("CycleDate") for generation in ("curr", "prev"))
+        if len(cur.columns) == len(prev.columns):
+            counts = K.table_diff(cur, prev)
+        else:
+            counts = spark.range(1).select(F.lit(None).cast("long").alias("curr_vs_prev"), F.lit(None).cast("long").alias("prev_vs_curr"))
+        parts.append(counts.select(F.lit(cfg.feed).alias("feed"), F.lit(name).alias("table_name"), "*"))
+    return _union(parts, spark, "feed string, table_name string, curr_vs_prev bigint, prev_vs_curr bigint")
+
+
 def _binary_feeds(ctx: LakeContext) -> list[str]:
     return [f.feed for f in ctx.feeds.values() if f.kind == "binary" and f.copybook_name and f.record_types
             and ctx.cycle_dates(f.feed)]
@@ -405,45 +368,68 @@ def publish_snapshot(spark: SparkSession, data_dir: str, feed: str = "POLMAST",
 # ----------------------------------------------------------------------------- change capture
 
 def _keys(df: DataFrame) -> list[str]:
-    keys = ["MRID", "SeqNum"]
-    if "MRUniqueSequence" in df.columns:
-        keys.insert(1, "MRUniqueSequence")
-    return keys + [c for c in df.columns if c.startswith("subIndex_")]
+    return ["MRID", "MRUniqueSequence", "SeqNum"] + [c for c in df.columns if c.startswith("subIndex_")]
 
 
-def feed_changes(ctx: LakeContext, feed: str, prebuilt: FeedTables | None = None,
-                 cycles: list[str] | None = None) -> dict[str, DataFrame]:
-    """Change capture per decoded table between two cycles (previous, current): by default
-    the feed's two latest cycles."""
+def feed_changes(ctx: LakeContext, feed: str, prebuilt: FeedTables | None = None, cycles: list[str] | None = None,
+                 ignored: list[str] = CDC_IGNORED) -> dict[str, DataFrame]:
+    """Change capture per decoded table, headers included, between two cycles (previous,
+    current): by default the feed's two latest cycles."""
     cycles = cycles or ctx.cycle_dates(feed)[-2:]
     if len(cycles) < 2:
         return {}
     ft = prebuilt if prebuilt is not None else build_feed_tables(ctx, feed, cycles)
     out = {}
-    for name in sorted(ft.keyed):
-        df = ft.tables[name].where(F.col("MRID").isNotNull())
+    for name in sorted(ft.decoded):
+        df = ft.tables[name]
         cur = df.where(F.col("CycleDate") == cycles[1])
         prev = df.where(F.col("CycleDate") == cycles[0])
-        out[name] = K.capture_changes(cur, prev, _keys(df), CDC_IGNORED, cycles[1])
+        out[name] = K.capture_changes(cur, prev, _keys(df), ignored, cycles[1])
+    return out
+
+
+def store_changes(spark: SparkSession, changes: dict[str, DataFrame], base: str, cycle: str) -> dict[str, DataFrame]:
+    """Write the delta of each table for ``cycle``, in place of an earlier one; returns what was stored."""
+    out = {}
+    for name, delta in changes.items():
+        path = f"{base}/delta/delta_{name}"
+        write_cycles(delta, path, K.CDC_TIMESTAMP, [cycle])
+        out[name] = read_cycles(spark, path, delta.schema).where(F.col(K.CDC_TIMESTAMP) == cycle)
+    return out
+
+
+def store_history(ft: FeedTables, base: str, cycle: str) -> None:
+    """Put the rows of ``cycle`` into each table's history, in place of earlier ones."""
+    for name, df in ft.published().items():
+        write_cycles(df.where(F.col("CycleDate") == cycle), f"{base}/history/hist_{name}", "CycleDate", [cycle])
+
+
+def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
+    out = spark.createDataFrame([], schema)
+    for p in parts:
+        out = out.unionByName(p)
     return out
 
 
-def capture_feed_changes(spark: SparkSession, data_dir: str, feed: str = "POLMAST") -> DataFrame:
-    """Changed keys of every decoded table of a feed between its two latest cycles."""
+def capture_feed_changes(spark: SparkSession, data_dir: str, feed: str = "POLMAST", out_root: str | None = None) -> DataFrame:
+    """Changed keys of every decoded table of a feed between its two latest cycles.
+
+    One delta table per record type and repeating group is written under ``out_root`` (a new
+    folder under the checkpoint folder when omitted). Repeated keys, and headers that share
+    one, are told apart by ``MRUniqueSequence``. Records before the first master of their file
+    have no key; ``SeqNum`` numbers them within their cycle and table.
+    """
     ctx = LakeContext(spark, data_dir)
+    base = feed_root(out_root or output_root(spark, "feed-changes"), ctx.feeds[feed])
+    cycles = ctx.cycle_dates(feed)[-2:]
     parts = []
-    for name, delta in feed_changes(ctx, feed).items():
-        sub = [F.col(c).cast("int") if c in delta.columns else F.lit(None).cast("int") for c in ("subIndex_1", "subIndex_2")]
+    for name, delta in store_changes(spark, feed_changes(ctx, feed, cycles=cycles), base, cycles[-1] if cycles else "").items():
+        sub = [(F.col(c) if c in delta.columns else F.lit(None)).cast("int").alias(c) for c in ("subIndex_1", "subIndex_2")]
         parts.append(delta.select(
-            F.lit(name).alias("table_name"), "MRID", F.col("SeqNum").cast("long").alias("SeqNum"),
-            sub[0].alias("subIndex_1"), sub[1].alias("subIndex_2"), F.col(K.CDC_OPERATION).alias("operation"),
+            F.lit(name).alias("table_name"), "MRID", F.col("MRUniqueSequence").cast("int").alias("MRUniqueSequence"), "SeqNum",
+            *sub, F.col(K.CDC_OPERATION).alias("operation"),
         ))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, MRID string, SeqNum bigint, subIndex_1 int, subIndex_2 int, operation string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts, spark, "table_name string, MRID string, MRUniqueSequence int, SeqNum bigint, subIndex_1 int, subIndex_2 int, operation string")
 
 
 def publish_cycle_changes(spark: SparkSession, data_dir: str, feed: str = "POLMAST", out_root: str | None = None) -> DataFrame:
@@ -452,31 +438,17 @@ def publish_cycle_changes(spark: SparkSession, data_dir: str, feed: str = "POLMA
     rotates current to previous) and report changed rows per (table_name, operation)."""
     ctx = LakeContext(spark, data_dir)
     root = out_root or output_root(spark, "cycle-changes")
-    cfg = ctx.feeds[feed]
-    base = feed_root(root, cfg)
-    cycles = ctx.cycle_dates(feed)
-    ft = build_feed_tables(ctx, feed, cycles[-2:]) if cycles else None
+    base = feed_root(root, ctx.feeds[feed])
+    cycles = ctx.cycle_dates(feed)[-2:]
     parts = []
-    for name, delta in feed_changes(ctx, feed, ft).items():
-        path = f"{base}/delta/delta_{name}"
-        delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(K.CDC_TIMESTAMP).parquet(path)
-        back = spark.read.schema(delta.schema).parquet(path).where(F.col(K.CDC_TIMESTAMP) == cycles[-1])
-        parts.append(back.groupBy(K.CDC_OPERATION).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.col(K.CDC_OPERATION).alias("operation"), "rows"))
-    if ft is not None:
-        for name, df in ft.tables.items():
-            (
-                df.where(F.col("CycleDate") == cycles[-1]).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic").partitionBy("CycleDate")
-                .parquet(f"{base}/history/hist_{name}")
-            )
-        publish_feed(spark, ctx, feed, root, cycles=cycles[-2:], prebuilt=ft)
-    if not parts:
-        return spark.createDataFrame([], "table_name string, operation string, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if cycles:
+        ft = build_feed_tables(ctx, feed, cycles)
+        for name, delta in store_changes(spark, feed_changes(ctx, feed, ft, cycles, POSITIONS), base, cycles[-1]).items():
+            parts.append(delta.groupBy(F.col(K.CDC_OPERATION).alias("operation")).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("table_name"), "operation", "rows"))
+        store_history(ft, base, cycles[-1])
+        publish_feed(spark, ctx, feed, root, cycles=cycles, prebuilt=ft)
+    return _union(parts, spark, "table_name string, operation string, rows bigint")
 
 
 def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ cycle replaces its outputs.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import lake as K
 from ..session import output_root
+from ..sources.cycles import versioned_name, write_text
 from . import binary_feed as B
 from . import copybooks, feeds
 from .context import LakeContext
@@ -35,6 +35,7 @@ def run_cycle(spark: SparkSession, data_dir: str, cycle_date: str, out_root: str
     copybooks.compile_copybooks(spark, data_dir, f"{out_root}/catalog")
     rows: list[tuple[str, str, int]] = []
     status: dict[str, str] = {}
+    loaded = []
     for cfg in ctx.feeds.values():
         try:
             if cfg.kind == "binary" and cfg.copybook_name and cfg.record_types and cycle_date in ctx.cycle_dates(cfg.feed):
@@ -46,12 +47,9 @@ def run_cycle(spark: SparkSession, data_dir: str, cycle_date: str, out_root: str
                 marker = next(m for m in markers if m["cycle_date"] == cycle_date)
                 rows += [(cfg.feed, t, int(n)) for t, n in marker["tables"].items() if int(n) > 0]
                 base = B.feed_root(out_root, cfg)
-                for name, delta in B.feed_changes(ctx, cfg.feed, ft, pair).items():
-                    delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                        K.CDC_TIMESTAMP).parquet(f"{base}/delta/delta_{name}")
-                for name, df in ft.tables.items():
-                    df.where(F.col("CycleDate") == cycle_date).write.mode("overwrite").option(
-                        "partitionOverwriteMode", "dynamic").partitionBy("CycleDate").parquet(f"{base}/history/hist_{name}")
+                B.store_changes(spark, B.feed_changes(ctx, cfg.feed, ft, pair), base, cycle_date)
+                B.store_history(ft, base, cycle_date)
+                loaded.append(cfg)
                 status[cfg.feed] = "ok"
             elif cfg.kind == "text" and cfg.copybook_name:
                 got = feeds.load_text_feed(spark, data_dir, f"{out_root}/text", cycle_date, feed=cfg.feed)
@@ -67,6 +65,11 @@ def run_cycle(spark: SparkSession, data_dir: str, cycle_date: str, out_root: str
                     status[cfg.feed] = "ok"
         except Exception as exc:  # one feed's failure must not stop the others
             status[cfg.feed] = f"failed: {type(exc).__name__}: {str(exc)[:200]}"
+    for cfg in loaded:
+        try:
+            B.reconcile_generations(spark, cfg).write.parquet(f"{out_root}/reconciliation/{cycle_date}/{cfg.feed}-{uuid.uuid4().hex[:12]}")
+        except Exception as exc:
+            status[cfg.feed] = f"reconciliation failed: {type(exc).__name__}: {str(exc)[:200]}"
     report = spark.createDataFrame(rows, "feed string, table_name string, rows bigint")
     return report, status
 
@@ -79,7 +82,7 @@ def run_daily_cycle(spark: SparkSession, data_dir: str, cycle_date: str | None =
     cycle = cycle_date or _latest_cycle(ctx)
     root = out_root or output_root(spark, "daily")
     report, status = run_cycle(spark, data_dir, cycle, root)
-    B._write_text(spark, f"{root}/status/{cycle}/{B._versioned_name('status')}", json.dumps(status, sort_keys=True))
+    write_text(spark, f"{root}/status/{cycle}/{versioned_name('status')}", json.dumps(status, sort_keys=True))
     for feed, st in sorted(status.items()):
         print(json.dumps({"cycle_date": cycle, "feed": feed, "status": st}))
     if any(st != "ok" for st in status.values()):

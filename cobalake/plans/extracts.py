@@ -7,9 +7,12 @@ registry, never from constants in the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import numeric as N
 from ..functions.dates import yymmdd_to_date
 from ..functions.ebcdic import ebcdic_text
 from ..functions.masking import mask_letters_digits, salted_digest
@@ -264,6 +267,13 @@ def decode_legacy_dates(dates: DataFrame, text_col: str, pivot: int = 50) -> Dat
     return dates.withColumn("issue_date", yymmdd_to_date(F.col(text_col), pivot))
 
 
+def decode_leading_sign(amounts: DataFrame) -> DataFrame:
+    """Payment amounts that carry their sign on the first digit: ``file_id, rec_num, PAY_AMT`` from
+    the nine bytes in ``amount``. A value that is no such number, or has another length, is null."""
+    value, _ = N.decode_zoned(F.col("amount"), 0, 9, 2, signed=True, sign_first=True)
+    return amounts.select("file_id", "rec_num", F.when(F.octet_length("amount") == 9, value).alias("PAY_AMT"))
+
+
 def mask_tables(spark: SparkSession, data_dir: str, salt: str = "") -> DataFrame:
     """Masked twins of decoded policy records of masked feeds: salted SHA-256 of the policy
     number (joinable) and letter/digit masking of the insured name."""
@@ -284,6 +294,41 @@ def mask_tables(spark: SparkSession, data_dir: str, salt: str = "") -> DataFrame
     return spark.read.schema(masked.schema).parquet(f"{root}/masked_polmast_pm01")
 
 
+#: Fields of each record type that hold its own key, its policy's number and a person's name.
+TWIN_FIELDS = {
+    "PM01": ("POLICY-NO", "POLICY-NO", "INSURED-NAME"),
+    "PB01": ("POLICY-NO", "POLICY-NO", "BENE-NAME"),
+    "CM01": ("CLAIM-NO", "POLICY-REF", None),
+}
+
+
+def publish_masked_twins(spark: SparkSession, data_dir: str, salt: str = "", rec_types: tuple[str, ...] = ("PM01", "PB01", "CM01"),
+                         out_root: str | None = None) -> DataFrame:
+    """Masked twins of the listed record types of masked feeds, for use outside production.
+
+    Keys become salted digests, so claims still join to their policies; letters and digits of
+    names are masked. The twins are written under ``out_root`` (a new folder under the checkpoint
+    folder when omitted), apart from the unmasked tables, one folder per table.
+    """
+    ctx = LakeContext(spark, data_dir)
+    records = R.with_record_type(R.with_file_parts(ctx.framed()))
+    twins = spark.createDataFrame([], "file_id bigint, rec_num bigint, table_name string, record_key string, policy_key string, person_name string")
+    for cfg in ctx.feeds.values():
+        for rec_type in sorted(set(rec_types) & set(cfg.listed_types) & set(TWIN_FIELDS)) if cfg.masked and cfg.kind == "binary" else []:
+            def twin(sub: DataFrame, layouts: dict, rec_type: str = rec_type, table: str = f"{cfg.feed}_{rec_type}".lower()) -> DataFrame:
+                key, policy, person = (
+                    D.decode_field(F.col("payload"), layouts[rec_type].find(name))[0] if name else F.lit(None).cast("string")
+                    for name in TWIN_FIELDS[rec_type])
+                return sub.select("file_id", "rec_num", F.lit(table).alias("table_name"), salted_digest(key, salt).alias("record_key"),
+                                  salted_digest(policy, salt).alias("policy_key"), mask_letters_digits(person).alias("person_name"))
+
+            rows = records.where((F.col("company") == cfg.company) & (F.col("feed") == cfg.feed) & (F.col("rec_type") == rec_type))
+            twins = twins.unionByName(by_layout_version(ctx, rows, cfg.feed, twin, rec_types=[rec_type]))
+    path = f"{out_root or output_root(spark, 'masked')}/masked/{uuid.uuid4().hex[:12]}"
+    twins.write.partitionBy("table_name").parquet(path)
+    return spark.read.schema(twins.schema).parquet(path).select(*twins.columns)
+
+
 # ----------------------------------------------------------------------------- OCCURS
 
 def _children(ctx: LakeContext, feed: str, rec_type: str, path: str, with_ancestors: bool = False) -> DataFrame:

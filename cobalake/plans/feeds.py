@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import feeds as T
 from ..operators.decode import RecordLayout
 from ..session import cut_lineage, output_root
+from ..sources.cycles import read_cycles, write_cycles
 from .context import LakeContext, by_layout_version
 
 EIGHT_DIGITS = r"([0-9]{8})"
@@ -172,12 +173,9 @@ def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 
 def _publish_cycles(df: DataFrame, history_path: str, current_path: str) -> None:
-    """Append cycles to history (replacing reruns) and write the current table."""
+    """Put the rows into history, in place of earlier ones of their cycles, and write the current table."""
     df = df.withColumn("CycleDate", F.coalesce(F.col("CycleDate"), F.lit("unknown")))
-    (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("CycleDate").parquet(history_path)
-    )
+    write_cycles(df, history_path, "CycleDate")
     df.write.mode("overwrite").parquet(current_path)
 
 
@@ -221,43 +219,26 @@ def draft_totals_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def append_history(df: DataFrame, history_path: str, cycle_col: str = "cycle_date") -> DataFrame:
-    """Append the rows with a cycle date to Snappy Parquet history partitioned by
-    CycleDate, replacing only the cycles present (a rerun replaces its cycle). Returns the
+def append_history(df: DataFrame, history_path: str, cycle_col: str = "cycle_date", cycles: list[str] | None = None) -> DataFrame:
+    """Put the rows with a cycle date into history, compressed and partitioned by CycleDate.
+    Each cycle present, or named in ``cycles``, replaces what history held of it. Returns the
     rows that have no cycle date, which are reported rather than appended."""
-    dated = df.where(F.col(cycle_col).isNotNull()).withColumn("CycleDate", F.col(cycle_col))
-    (
-        dated.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("CycleDate")
-        .parquet(history_path)
-    )
+    write_cycles(df.where(F.col(cycle_col).isNotNull()).withColumn("CycleDate", F.col(cycle_col)), history_path, "CycleDate", cycles)
     return df.where(F.col(cycle_col).isNull())
 
 
-def read_history(spark: SparkSession, history_path: str, schema=None) -> DataFrame:
-    """History with CycleDate kept as text: read with the written schema when known, else
-    with partition values cast back to text."""
-    reader = spark.read.option("basePath", history_path)
-    if schema is not None:
-        return reader.schema(schema).parquet(history_path)
-    hist = reader.parquet(history_path)
-    return hist.withColumn("CycleDate", F.col("CycleDate").cast("string"))
-
-
 def history_cycle_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> tuple[DataFrame, str]:
     root = out_root or output_root(spark, "drafts")
     path = f"{root}/history/hist_bankdrf"
     drafts = read_delimited_feed(spark, data_dir, "BANKDRF")
-    append_history(drafts, path)
-    schema = drafts.withColumn("CycleDate", F.col("cycle_date")).schema
-    hist = read_history(spark, path, schema)
-    return hist, root
+    undated = append_history(drafts, path)
+    undated.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/undated/bankdrf")
+    return read_cycles(spark, path, drafts.withColumn("CycleDate", F.col("cycle_date")).schema), root
 
 
 def append_history_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Add every cycle of the bank draft feed to history and report rows per cycle."""
+    """Add every cycle of the bank draft feed to history and report rows per cycle. Files whose
+    rows have no cycle date are listed in ``undated/bankdrf`` under ``out_root``."""
     hist, _ = history_cycle_counts(spark, data_dir, out_root)
     return hist.groupBy(F.col("CycleDate").alias("cycle_date")).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import lake as K
 from ..session import output_root, read_table
+from ..sources.cycles import read_cycles, write_cycles
 
 DEFAULT_FOLDER = "agtmast-AM01"
 PREFACE_IGNORED = ["CycleDate", "RecType", "MRRecNum", "RecNum", "StartBytePos"]
@@ -139,10 +140,9 @@ def capture_lake_changes(spark: SparkSession, data_dir: str, as_of: str = "20260
         keys = [c for c in cur.columns if c.startswith("MRID")] + ["SeqNum"] + [c for c in cur.columns if c == "subIndex_1"]
         delta = K.capture_changes(cur, prev, keys, PREFACE_IGNORED, as_of)
         name = folder.lower().replace("-", "_")
-        if out_root:
-            path = f"{out_root}/delta/delta_{name}"
-            write_cycle_partition(delta, path, K.CDC_TIMESTAMP)
-            delta = spark.read.schema(delta.schema).parquet(path).where(F.col(K.CDC_TIMESTAMP) == as_of)
+        path = f"{out_root}/delta/delta_{name}"
+        write_cycles(delta, path, K.CDC_TIMESTAMP, [as_of])
+        delta = read_cycles(spark, path, delta.schema).where(F.col(K.CDC_TIMESTAMP) == as_of)
         parts.append(
             delta.groupBy(K.CDC_OPERATION).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"), F.col(K.CDC_OPERATION).alias("operation"), "rows"
@@ -156,16 +156,6 @@ def capture_lake_changes(spark: SparkSession, data_dir: str, as_of: str = "20260
     return out
 
 
-def write_cycle_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col`` replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def write_delta(spark: SparkSession, data_dir: str, as_of: str = "20260331", out_root: str | None = None,
                 key_only: bool = True) -> DataFrame:
     """Store the agent master's change capture as table delta_agtmast_am01 (the table's
@@ -174,8 +164,8 @@ def write_delta(spark: SparkSession, data_dir: str, as_of: str = "20260331", out
     root = out_root or output_root(spark, "lake")
     delta = capture_changes(spark, data_dir, DEFAULT_FOLDER, as_of)
     path = f"{root}/delta/delta_agtmast_am01"
-    write_cycle_partition(delta, path, K.CDC_TIMESTAMP)
-    back = spark.read.schema(delta.schema).parquet(path).where(F.col(K.CDC_TIMESTAMP) == as_of)
+    write_cycles(delta, path, K.CDC_TIMESTAMP, [as_of])
+    back = read_cycles(spark, path, delta.schema).where(F.col(K.CDC_TIMESTAMP) == as_of)
     if key_only:
         return back.select(*AGENT_KEYS, K.CDC_OPERATION, K.CDC_TIMESTAMP)
     return back.select(*delta.columns)

@@ -6,11 +6,13 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audit as A
+from ..operators import lake as K
 from ..session import output_root, read_table
+from ..sources.cycles import read_cycles, write_cycles
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -208,8 +210,6 @@ def backfill_eod(spark: SparkSession, data_dir: str, out_root: str | None = None
     that table's history partitioned by the load's run date. Returns rows per
     (table_name, cycle_date).
     """
-    from ..operators import lake as K
-
     landed, roots = _inputs(spark, data_dir)
     accepted = A.audit(landed, roots).where(F.col("load_class") == "EOD").select(
         "file_name", F.col("run_date").cast("string").alias("cycle_date")
@@ -227,8 +227,8 @@ def backfill_eod(spark: SparkSession, data_dir: str, out_root: str | None = None
         rows = table.join(dates, "path").withColumnRenamed("cycle_date", "EODCycleDate")
         name = "eod_" + folder.lower().replace("-", "_")
         path = f"{root}/history/{name}"
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("EODCycleDate").parquet(path)
-        back = spark.read.schema(rows.schema).parquet(path)
+        write_cycles(rows, path, "EODCycleDate")
+        back = read_cycles(spark, path, rows.schema)
         counts.append(back.groupBy(F.col("EODCycleDate").alias("cycle_date")).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "cycle_date", "rows"))
     if not counts:
@@ -239,4 +239,32 @@ def backfill_eod(spark: SparkSession, data_dir: str, out_root: str | None = None
     return out
 
 
+def eod_history_by_table(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """End-of-day history from the lines of accepted load files; rows per lake table and cycle.
+
+    Files name their columns in their first line and may differ in them: the history has every
+    column, in order of first appearance, null where a file lacks it. It is written under
+    ``out_root`` (a new folder under the checkpoint folder when omitted), partitioned by cycle date
+    and sorted by table, since a table has few rows a day: thousands of tables with a folder each
+    would be mostly tiny files. A cycle that is loaded again is replaced.
+    """
+    table = F.lower(F.concat_ws("_", F.lit("eod"), "feed", "trailer_id")).alias("table_name")
+    accepted = _audited(spark, data_dir).where("load_class = 'EOD'").select("path", table).distinct()
+    lines = read_table(spark, data_dir, "load_lines")
+    headers = lines.where("line_no = 1").groupBy("path").agg(F.split(F.min("line"), "\t", -1).alias("names"))
+    columns: dict[str, None] = {}
+    for row in headers.select("names").distinct().orderBy(F.size("names"), "names").collect():  # one row per file format
+        columns.update(dict.fromkeys(row["names"]))
+    body = lines.where("line_no != 1").select("path", F.split("line", "\t", -1).alias("cells")).join(accepted.join(headers, "path"), "path")
+
+    def value(name: str) -> Column:
+        cell = F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+        return F.when(cell != K.NULL_TOKEN, cell)
+
+    rows = body.select("table_name", value("CycleDate").alias("eod_cycle"), *[value(name).alias(name) for name in columns])
+    path = f"{out_root or output_root(spark, 'eod-history')}/history/eod"
+    write_cycles(rows.hint("rebalance", F.col("eod_cycle")).sortWithinPartitions("eod_cycle", "table_name"), path, "eod_cycle")
+    return read_cycles(spark, path, rows.schema).groupBy("table_name", F.col("CycleDate").alias("cycle_date")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("json", "os")]

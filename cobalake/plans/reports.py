@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import decode as D
 from ..operators import records as R
+from .binary_feed import keyed_records
 from .context import LakeContext, by_layout_version
 
 
+def cycle_records(ctx: LakeContext, feed: str, rec_types: list[str]) -> DataFrame:
+    """Routed records of the distinct files of all cycles of a feed."""
+    cfg = ctx.feeds[feed]
+    routed = ctx.routed(name_prefix=f"{cfg.company}_{cfg.feed}_")
+    return routed.where(F.col("cycle_date").isNotNull() & F.col("rec_type").isin(rec_types))
+
+
 def latest_cycle_records(ctx: LakeContext, feed: str, rec_types: list[str]) -> DataFrame:
     """Routed records of the distinct files of a feed's greatest cycle date."""
     cycles = ctx.cycle_dates(feed)
@@ -20,9 +28,10 @@ def latest_cycle_records(ctx: LakeContext, feed: str, rec_types: list[str]) -> D
     return routed.where((F.col("feed") == feed) & (F.col("cycle_date") == F.lit(latest)) & F.col("rec_type").isin(rec_types))
 
 
-def kept_masters(ctx: LakeContext, feed: str, rec_type: str) -> DataFrame:
-    """Master records of a feed's latest cycle kept by duplicate resolution (payload kept)."""
-    recs = latest_cycle_records(ctx, feed, [rec_type]).where(F.col("is_master"))
+def kept_masters(ctx: LakeContext, feed: str, rec_type: str, records=latest_cycle_records) -> DataFrame:
+    """Master records of a feed's latest cycle, or of what ``records`` gives, kept by duplicate
+    resolution (payload kept)."""
+    recs = records(ctx, feed, [rec_type]).where(F.col("is_master"))
     masters = recs.withColumn(
         "mrid", R.master_key_expr(F.col("payload"), F.col("feed"), F.col("company"), ctx.feed_keys)
     )
@@ -112,3 +121,68 @@ def claims_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("claims"), F.lit(0)).cast("long").alias("claims"),
         F.sum("paid").cast("decimal(20,2)").alias("paid"),
     )
+
+
+def policy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy's history: one row per run of cycles in which nothing of it changed.
+
+    A policy that is missing from a cycle and comes back starts a new version. The rows with
+    ``valid_from <= c <= valid_to`` are the policies of cycle ``c``.
+    """
+    ctx = LakeContext(spark, data_dir)
+    cycles = ctx.cycle_dates("POLMAST")
+    latest = ctx.layouts(ctx.latest_version(ctx.feeds["POLMAST"].copybook_name))["PM01"]
+    names = [f.column for f in latest.fields_at("")]
+    watched = names[names.index("PLAN_CODE"): names.index("RIDER_CNT") + 1]
+    policies = by_layout_version(
+        ctx, kept_masters(ctx, "POLMAST", "PM01", cycle_records), "POLMAST",
+        lambda sub, lays: D.decode_records(sub, lays["PM01"], keep=["cycle_date"]), rec_types=["PM01"])
+    number = F.array_position(F.array(*[F.lit(c) for c in cycles]).cast("array<string>"), F.col("cycle_date"))
+    states = policies.select("POLICY_NO", "cycle_date", number.alias("n"), F.struct(*watched).alias("state"))
+    order = Window.partitionBy("POLICY_NO").orderBy("n")
+    starts = ~(F.lag("n").over(order).eqNullSafe(F.col("n") - 1) & F.lag("state").over(order).eqNullSafe(F.col("state")))
+    numbered = states.withColumn("starts", starts.cast("int")).withColumn("version", F.sum("starts").over(order))
+    return numbered.groupBy("POLICY_NO", "version").agg(
+        F.min("cycle_date").alias("valid_from"), F.max("cycle_date").alias("valid_to"), F.first("state").alias("state"),
+    ).select("POLICY_NO", "valid_from", "valid_to", (F.col("valid_to") == F.lit(cycles[-1] if cycles else None)).alias("is_current"),
+             "state.POL_STATUS", "state.ANNUAL_PREM")
+
+
+def assemble_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy of the latest cycle as one nested row with its riders, beneficiaries and notes.
+
+    Trailers belong to the master before them in their file. The parts of a policy, at most some
+    hundreds, meet in one aggregation; a list without entries is empty.
+    """
+    ctx = LakeContext(spark, data_dir)
+    records, _ = keyed_records(ctx, "POLMAST", ctx.cycle_dates("POLMAST")[-1:])
+    master = ["file_id", "MRRecNum"]
+
+    def part(rec_type: str, build) -> DataFrame:
+        rows = records.where(F.col("kept") & F.col("MRRecNum").isNotNull() & (F.col("rec_type") == rec_type))
+        return by_layout_version(ctx, rows, "POLMAST", lambda sub, lays: build(sub, lays[rec_type]), rec_types=[rec_type])
+
+    def fields(name: str, *columns: str):
+        def build(sub: DataFrame, layout: D.RecordLayout) -> DataFrame:
+            values = [D.decode_field(F.col("payload"), layout.find(c))[0].alias(D.column_name(c)) for c in columns]
+            return sub.select(*master, F.struct(F.col("rec_num").alias("place"), *values).alias(name))
+
+        return build
+
+    def riders(sub: DataFrame, layout: D.RecordLayout) -> DataFrame:
+        return D.explode_occurs(sub, layout, "_1", keep=master).select(
+            *master, F.struct(F.col("subIndex_1").alias("place"), "RIDER_CODE", F.col("RIDER_AMT").cast("decimal(10,2)").alias("RIDER_AMT")).alias("rider"))
+
+    parts = part("PM01", fields("policy", "POLICY-NO", "POL-STATUS"))
+    for other in (part("PM01", riders), part("PB01", fields("beneficiary", "BENE-NAME", "SHARE-PCT")), part("PN01", fields("note", "NOTE-TEXT"))):
+        parts = parts.unionByName(other, allowMissingColumns=True)
+
+    def entries(name: str, value) -> Column:
+        return F.transform(F.array_sort(F.collect_list(name)), value)
+
+    nested = parts.groupBy(*master).agg(
+        F.max("policy").alias("policy"),
+        entries("rider", lambda r: F.struct(r["RIDER_CODE"].alias("RIDER_CODE"), r["RIDER_AMT"].alias("RIDER_AMT"))).alias("riders"),
+        entries("beneficiary", lambda b: F.struct(b["BENE_NAME"].alias("BENE_NAME"), b["SHARE_PCT"].cast("decimal(5,2)").alias("SHARE_PCT"))).alias("beneficiaries"),
+        entries("note", lambda n: n["NOTE_TEXT"]).alias("notes"))
+    return nested.where("policy is not null").select("policy.POLICY_NO", "policy.POL_STATUS", "riders", "beneficiaries", "notes")

@@ -43,7 +43,7 @@ def test_delta_reproduces_current_cycle(spark, data_root):
     cycles = ctx.cycle_dates("POLMAST")[-2:]
     ft = B.build_feed_tables(ctx, "POLMAST", cycles)
     for name, delta in B.feed_changes(ctx, "POLMAST", ft).items():
-        df = ft.tables[name].where(F.col("MRID").isNotNull())
+        df = ft.tables[name]
         keys = B._keys(df)
         compared = [c for c in df.columns if c not in B.CDC_IGNORED]
         prev = df.where(F.col("CycleDate") == cycles[0]).select(*compared)

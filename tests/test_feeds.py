@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cobalake.operators import feeds as T
 from cobalake.operators.decode import FieldSpec
 from cobalake.plans import feeds
+from cobalake.sources.cycles import read_cycles
 
 FIELDS = [
     FieldSpec("DRAFT-ID", 0, 10, "numeric", 10, 0), FieldSpec("ACCOUNT-NO", 0, 9, "text"),
@@ -75,8 +76,9 @@ def test_history_does_not_depend_on_order_or_repeats(spark, scratch):
     feeds.append_history(df, a)
     for c in ["20260102", "20260101", "20260102"]:
         feeds.append_history(df.where(F.col("cycle_date") == c), b)
-    ra = feeds.read_history(spark, a).groupBy("CycleDate").count().collect()
-    rb = feeds.read_history(spark, b).groupBy("CycleDate").count().collect()
+    schema = df.withColumn("CycleDate", F.col("cycle_date")).schema
+    ra = read_cycles(spark, a, schema).groupBy("CycleDate").count().collect()
+    rb = read_cycles(spark, b, schema).groupBy("CycleDate").count().collect()
     assert sorted(map(tuple, ra)) == sorted(map(tuple, rb)) == [("20260101", 2), ("20260102", 1)]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cobalake.operators import records as R
 from cobalake.plans import extracts, feeds
+from cobalake.sources.cycles import read_cycles
 
 
 def _plan(df) -> str:
@@ -32,7 +33,7 @@ def test_history_reads_prune_cycles(spark, data_root, scratch):
     drafts = feeds.read_delimited_feed(spark, os.path.join(data_root, "sf0.001"))
     path = os.path.join(scratch, "hist")
     feeds.append_history(drafts, path)
-    one = feeds.read_history(spark, path, drafts.withColumn("CycleDate", F.col("cycle_date")).schema).where(
+    one = read_cycles(spark, path, drafts.withColumn("CycleDate", F.col("cycle_date")).schema).where(
         F.col("CycleDate") == "20260108")
     plan = _plan(one)
     assert "PartitionFilters: [isnotnull(CycleDate" in plan and "20260108" in plan

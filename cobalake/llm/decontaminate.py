@@ -1,9 +1,11 @@
 """Find test items of a benchmark in training documents, also where they were edited.
 
-Short word sequences (n-grams) of the test items are looked up in all documents. Those that are far more
-common in the corpus than the others of their item are set aside; the rare ones are seeds. Where
+Short word sequences (n-grams) of the test items, the seeds, are looked up in all documents. Where
 a seed joins a document and an item, the passage around it is aligned with the item by
 the Smith-Waterman algorithm over words, which tolerates changed, added and missing words.
+Seeds count however common they are, as a copied item can stand in many documents. Where a common
+phrase is all that joins the two, the passage lacks most words of the item, which bounds the
+score; alignments that cannot reach the least score are left out.
 
 Benchmarks are small beside a corpus: their n-grams are copied to all tasks, and documents are
 not shuffled. A benchmark too large for that is worked off in blocks.
@@ -25,14 +27,14 @@ from cobalake.llm.common import documents, free_name
 from cobalake.session import read_table
 
 SEED_WORDS = 4
-#: An n-gram in this many times more documents than the median of its item is no seed.
-COMMON_FACTOR = 10
 MATCH, OTHER = 2, -1
 #: Least alignment score of a copy, as a share of the score of the unchanged item.
 MIN_SCORE = 0.5
 #: Characters of test items that are copied to all tasks at a time.
 BLOCK_CHARS = 16_000_000
 _LOOKUP_BITS = 22
+#: Pairs of a seed in a document and one in an item that are held at a time.
+_PAIRS = 1_000_000
 
 FOUND = "array<struct<item_id:bigint,score:double,first_word:bigint,last_word:bigint,passage:string>>"
 
@@ -61,31 +63,29 @@ class Seeds:
         order = np.argsort(grams, kind="stable")
         item = words.text_of_word()[at]
         items = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        return cls(ids, items, grams[order], item[order], (at - words.first[item])[order], np.zeros(0, bool)).indexed()
-
-    def indexed(self) -> Seeds:
-        self.lookup = np.zeros(1 << _LOOKUP_BITS, bool)
-        self.lookup[self.grams >> np.uint64(64 - _LOOKUP_BITS)] = True
-        return self
-
-    def rare(self, documents_with: dict[int, int]) -> Seeds:
-        """Without the n-grams that are far more common than the median of their item."""
-        count = np.array([documents_with.get(int(g), 0) for g in self.grams.view(np.int64)], float)
-        typical = np.ones(len(self.items))
-        for k in np.unique(self.item):
-            typical[k] = max(1.0, np.median(count[self.item == k]))
-        keep = count <= COMMON_FACTOR * typical[self.item]
-        return Seeds(self.ids, self.items, self.grams[keep], self.item[keep], self.place[keep], self.lookup).indexed()
-
-    def find(self, words: wordhash.Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First words of all seeds in a slice of documents, and the seeds' hashes."""
+        lookup = np.zeros(1 << _LOOKUP_BITS, bool)
+        lookup[grams >> np.uint64(64 - _LOOKUP_BITS)] = True
+        return cls(ids, items, grams[order], item[order], (at - words.first[item])[order], lookup)
+
+    def find(self, words: wordhash.Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The seeds in a slice of documents, part by part: their first words there, and their entries here."""
         grams = words.runs(SEED_WORDS, hashes)
         at = np.flatnonzero(self.lookup[grams >> np.uint64(64 - _LOOKUP_BITS)])
-        low = np.searchsorted(self.grams, grams[at])
-        at = at[(low < len(self.grams)) & (self.grams[np.minimum(low, len(self.grams) - 1)] == grams[at])] if len(self.grams) else at[:0]
         text = np.searchsorted(words.first, at, side="right") - 1
         at = at[at + SEED_WORDS <= words.first[text + 1]]
-        return at, grams[at]
+        low, high = np.searchsorted(self.grams, grams[at]), np.searchsorted(self.grams, grams[at], side="right")
+        at, low, count = at[high > low], low[high > low], (high - low)[high > low]
+        parts = np.flatnonzero(np.diff(np.cumsum(count) // _PAIRS)) + 1
+        for a, low, count in zip(np.split(at, parts), np.split(low, parts), np.split(count, parts), strict=True):
+            yield np.repeat(a, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment of the two exceeds: words of the item that the passage lacks never match."""
+    known = np.sort(passage)
+    has = known[np.minimum(np.searchsorted(known, item), len(known) - 1)] == item
+    sums = np.concatenate([[0], np.cumsum(np.where(has, MATCH, OTHER))])
+    return int((sums - np.minimum.accumulate(sums)).max())
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -118,55 +118,40 @@ def _matches(seeds: Seeds, texts: pa.Array, min_score: float) -> Iterator[list[d
         words = _split(texts.slice(low, high - low))
         hashes = words.hashes()
         found: list[dict[int, dict]] = [{} for _ in range(high - low)]
-        at, grams = seeds.find(words, hashes)
-        first, last = np.searchsorted(seeds.grams, grams), np.searchsorted(seeds.grams, grams, side="right")
-        posting = np.repeat(first, last - first) + np.arange((last - first).sum()) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
-        at = np.repeat(at, last - first)
-        text, item = np.searchsorted(words.first, at, side="right") - 1, seeds.item[posting]
-        begin = at - seeds.place[posting]  # where the item would begin
-        order = np.lexsort((begin, item, text))
-        reach = -1
-        previous = (-1, -1)
-        for k in order:
-            t, i, expected = int(text[k]), int(item[k]), int(begin[k])
-            slack = len(seeds.items[i]) // 2 + 2
-            if (t, i) == previous and expected + len(seeds.items[i]) <= reach:
-                continue  # within the passage aligned last
-            previous = (t, i)
-            a = max(int(words.first[t]), expected - slack)
-            reach = min(int(words.first[t + 1]), expected + len(seeds.items[i]) + 2 * slack)
-            score, start, end = align(seeds.items[i], hashes[a:reach])
-            share = score / (MATCH * len(seeds.items[i]))
-            if share >= min_score and share > found[t].get(i, {"score": 0})["score"]:
-                a += start
-                b = a - start + end
-                found[t][i] = {"item_id": seeds.ids[i], "score": share, "first_word": a - int(words.first[t]), "last_word": b - int(words.first[t]),
-                               "passage": words.data[words.starts[a] : words.ends[b]].tobytes().decode()}
+        for at, entry in seeds.find(words, hashes):
+            text, item = np.searchsorted(words.first, at, side="right") - 1, seeds.item[entry]
+            begin = at - seeds.place[entry]  # where the item would begin
+            reach = -1
+            previous = (-1, -1)
+            for k in np.lexsort((begin, item, text)):
+                t, i, expected = int(text[k]), int(item[k]), int(begin[k])
+                size = len(seeds.items[i])
+                slack = size // 2 + 2
+                if (t, i) == previous and expected + size + slack <= reach:
+                    continue  # within the passage looked at last
+                previous = (t, i)
+                a, reach = max(int(words.first[t]), expected - slack), expected + size + 2 * slack
+                passage = hashes[a : min(int(words.first[t + 1]), reach)]
+                least = max(min_score, found[t].get(i, {"score": 0})["score"])
+                if score_bound(seeds.items[i], passage) / (MATCH * size) < least:
+                    continue
+                score, start, end = align(seeds.items[i], passage)
+                share = score / (MATCH * size)
+                if share >= min_score and share > found[t].get(i, {"score": 0})["score"]:
+                    b = a + end
+                    a += start
+                    found[t][i] = {"item_id": seeds.ids[i], "score": share, "first_word": a - int(words.first[t]), "last_word": b - int(words.first[t]),
+                                   "passage": words.data[words.starts[a] : words.ends[b]].tobytes().decode()}
         yield from (list(x.values()) for x in found)
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, text_column: str) -> Iterator[Seeds]:
-    """The seeds of the test items, block by block, chosen by counts over all documents."""
+def _seeds(items: DataFrame) -> Iterator[Seeds]:
+    """The seeds of the test items, block by block."""
     items = items.where("text is not null")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").distinct().collect()
-        seeds = Seeds.of([r["item_id"] for r in rows], [r["text"] for r in rows])
-
-        def count(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(seeds.grams), np.int64)
-            for texts in (batch.column(0) for batch in batches):
-                for low, high in wordhash.slices(texts):
-                    words = _split(texts.slice(low, high - low))
-                    at, grams = seeds.find(words, words.hashes())
-                    text = np.searchsorted(words.first, at, side="right")
-                    once = np.unique(np.stack([text.astype(np.uint64), grams]), axis=1)[1]
-                    np.add.at(total, np.searchsorted(seeds.grams, once), 1)
-            met = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.grams[met].view(np.int64)), pa.array(total[met])], ["gram", "n"])
-
-        counted = docs.select(text_column).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-        yield seeds.rare({r["gram"]: r["n"] for r in counted})  # one row per n-gram of the block at most
+        yield Seeds.of([r["item_id"] for r in rows], [r["text"] for r in rows])
 
 
 def _found_items(text: Column, seeds: Seeds, min_score: float) -> Column:
@@ -184,10 +169,11 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, min_score: float =
     the first and last word of the passage, and the passage in lower case.
 
     ``items`` has ``item_id`` and ``text``. Items of fewer than four words, which ordinary text
-    contains by chance, and null texts are never found. Repeated items and documents give a row each.
+    contains by chance, and null texts are never found, nor are copies without four unchanged
+    words in a row. Repeated items and documents give a row each.
     """
     parts = None
-    for seeds in _rare_seeds(docs, items, text_column):
+    for seeds in _seeds(items):
         found = docs.select(F.col(id_column), F.explode(_found_items(F.col(text_column), seeds, min_score)).alias("found")).select(id_column, "found.*")
         parts = found if parts is None else parts.unionByName(found)
     return parts
@@ -197,7 +183,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_
     """The documents in which no test item was found, with all their columns."""
     found = free_name(docs, "found_items")
     clean = docs
-    for seeds in _rare_seeds(docs, items, text_column):
+    for seeds in _seeds(items):
         clean = clean.withColumn(found, _found_items(F.col(text_column), seeds, min_score)).where(F.size(found) == 0).drop(found)
     return clean
 

@@ -129,6 +129,16 @@ def test_benchmark_items_are_found_exact_and_edited(spark, docs, nothing):
     assert decontaminate.contaminated_passages(nothing.select("doc_id", "text"), items).count() == 0
 
 
+def test_edited_item_is_found_in_many_documents(spark):
+    words = _prose(60, 40).split()
+    edited = " ".join("new" if k in (3, 7, 11, 15, 19, 23) else w for k, w in enumerate(words))  # under half of its 4-grams are left
+    corpus = spark.createDataFrame([(k, f"{_prose(100 + k, 60)} {edited} {_prose(200 + k, 20)}") for k in range(30)] + [(30, _prose(61, 90))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = decontaminate.contaminated_passages(corpus, items).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(30)) and {r["score"] for r in found} == {(2 * 34 - 6) / 80}
+    assert [r["doc_id"] for r in decontaminate.drop_contaminated(corpus, items).collect()] == [30]
+
+
 def test_alignment_equals_the_textbook_table():
     rng = np.random.default_rng(5)
     for _ in range(200):
@@ -137,7 +147,7 @@ def test_alignment_equals_the_textbook_table():
         for i, j in np.ndindex(len(a), len(b)):
             table[i + 1, j + 1] = max(0, table[i, j] + (2 if a[i] == b[j] else -1), table[i, j + 1] - 1, table[i + 1, j] - 1)
         score, first, last = decontaminate.align(a, b)
-        assert score == table.max()
+        assert score == table.max() <= decontaminate.score_bound(a, b)
         assert not score or decontaminate.align(a, b[first : last + 1])[0] == score
 
 

@@ -2,7 +2,8 @@
 
 Markup is stripped into blocks, the lines of a page. Menus, adverts, forms and the like weigh
 nothing. Text lengths are summed over a sliding window of blocks: the text surges where an
-article begins and dives where it ends, and the blocks between those points are its text.
+article begins and dives where it ends, and the blocks between the first surge and the last
+dive are its text. A page whose text never surges is short and keeps all of it.
 """
 
 from __future__ import annotations
@@ -143,6 +144,8 @@ def page_blocks(page: str) -> list[tuple[str, int, int]]:
 def main_text(page: str | None) -> str:
     """The main text of one page, one line per block; empty if there is none."""
     blocks = page_blocks(page or "")
+    if not blocks:
+        return ""
     weights = np.array([weight for _, weight, _ in blocks], dtype=np.int64)
     article = np.array([number for _, _, number in blocks], dtype=np.int64)
     marked = np.bincount(article, weights, minlength=1)
@@ -151,19 +154,16 @@ def main_text(page: str | None) -> str:
         weights = np.where(article == int(np.argmax(marked)), weights, 0)
         kept = weights > 0
     else:
-        if not weights.any():
-            return ""
-        sums = np.convolve(weights, np.ones(WINDOW, np.int64), "same")[: len(weights)] if len(weights) >= WINDOW else np.full(len(weights), weights.sum())
-        high = sums >= min(SURGE_CHARS, sums.max())
-        surges = np.flatnonzero(high & ~np.concatenate([[False], high[:-1]]))
-        dives = np.flatnonzero(high & ~np.concatenate([high[1:], [False]])) + 1
-        largest = int(np.argmax([weights[a:b].sum() for a, b in zip(surges, dives, strict=True)]))
-        begin, end = int(surges[largest]), int(dives[largest])
-        while begin and weights[begin - 1]:  # short headings and paragraphs at the edges belong to the text
-            begin -= 1
-        while end < len(weights) and weights[end]:
-            end += 1
-        kept = (weights > 0) & (np.arange(len(weights)) >= begin) & (np.arange(len(weights)) < end)
+        kept = weights > 0
+        sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(weights)]
+        high = np.flatnonzero(sums >= SURGE_CHARS)
+        if len(high):  # from the first surge to the last dive: boxes and short lines within an article do not end it
+            begin, end = int(high[0]), int(high[-1]) + 1
+            while begin and weights[begin - 1]:  # short headings and paragraphs at the edges belong to the text
+                begin -= 1
+            while end < len(weights) and weights[end]:
+                end += 1
+            kept[:begin] = kept[end:] = False
     return "\n".join(blocks[k][0] for k in np.flatnonzero(kept))
 
 

@@ -216,3 +216,10 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<p>") == html_text.main_text("<script>x") == ""
     plain = "<div><a>Home</a> <a>News</a></div><h1>Title</h1>" + "<p>A long enough paragraph of the article.</p>" * 9 + "<div><a>More</a></div><div>end</div>"
     assert html_text.main_text(plain).splitlines() == ["Title"] + ["A long enough paragraph of the article."] * 9
+
+
+@pytest.mark.parametrize("sizes", [(500, 450, 0, 0, 0, 400, 300), (500, 0, 0, 9, 0, 0, 9, 0, 0, 400), (20, 22, 0, 0, 0, 21, 20), (200,), (0, 0, 0), (0, 150)])
+def test_boxes_within_an_unmarked_article_do_not_end_it(sizes):
+    texts = [_prose(k, 200)[:size].strip() for k, size in enumerate(sizes)]
+    page = "<div><a href=/>Home</a></div>" + "".join(f"<div>{text}</div>" if text else "<div class=related>More to read</div>" for text in texts)
+    assert html_text.main_text(page).splitlines() == [text for text in texts if text]

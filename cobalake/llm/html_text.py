@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of text over their blocks.
 
 Markup is stripped into blocks, the lines of a page. Menus, adverts, forms and the like weigh
-nothing. Text lengths are summed over a sliding window of blocks: the text surges where an
+nothing. Where a page marks its article by a tag, all text of the article is taken. On other pages
+text lengths are summed over a sliding window of blocks: the text surges where an
 article begins and dives where it ends, and the blocks between the first surge and the last
 dive are its text. A page whose text never surges is short and keeps all of it.
 """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalake.session import output_root, read_table
@@ -31,9 +32,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def row_number(name: str = "row") -> Column:
-    """A number for every row of a stored table, the same each time that table is scanned."""
-    return F.monotonically_increasing_id().alias(name)
+#: Rows of one file that a row number leaves room for, as a power of two.
+FILE_ROW_BITS = 36
+
+
+def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
+    """``docs`` with a number for every row that is the same each time the table is scanned.
+
+    It is made of the row's file and its place in that file, so it does not depend on how Spark
+    cuts files into partitions, which follows the cores at hand. ``docs`` should be a
+    table read from Parquet files, with columns chosen or rows filtered; anything that does not
+    come from files is stored first. Rows that a generator or a join repeated share a number:
+    store such a table before.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"]).schema  # noticed when the plan is analysed
+    except AnalysisException:
+        docs = stored(docs)
+    meta = docs.metadataColumn("_metadata")
+    paths = sorted(r[0] for r in docs.select(meta["file_path"]).distinct().collect())  # Spark's driver lists them too
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "number long, path string")
+    number, path, place = (free_name(docs, c) for c in ("file_number", "file_path", "file_place"))
+    placed = docs.withColumns({path: meta["file_path"], place: meta["row_index"]})
+    return (placed.join(F.broadcast(files.toDF(number, path)), path)
+            .withColumn(name, F.shiftleft(number, FILE_ROW_BITS) + F.col(place)).drop(number, path, place))
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalake.llm import wordhash
-from cobalake.llm.common import bounded_broadcast, documents, free_name, row_number, stored
-from cobalake.llm.components import connected_components
+from cobalake.llm.common import bounded_broadcast, documents, free_name, numbered, stored
+from cobalake.llm.components import connected_components, group_rows
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -35,8 +35,8 @@ BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1 << 20
 
 
-def shingle_signatures(docs: DataFrame, shingle_words: int, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """``row, id``, the size and two hashes of the shingle set, and its two collections of
+def shingle_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """From ``row, id, text``: ``row, id``, the size and two hashes of the shingle set, and its two collections of
     minhash groups, ``left`` and ``right``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,8 +66,8 @@ def shingle_signatures(docs: DataFrame, shingle_words: int, text_column: str = "
                      *(pa.array(per_text(wordhash.mix(shingles, seed), np.add).view(np.int64)) for seed in (1, 2)), *lists],
                     ["row", "id", "n_shingles", "set1", "set2", "left", "right"])
 
-    return (docs.select(row_number(), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(sign, "row long, id long, n_shingles long, set1 long, set2 long, left array<long>, right array<long>"))
+    return docs.select("row", "id", "text").mapInArrow(
+        sign, "row long, id long, n_shingles long, set1 long, set2 long, left array<long>, right array<long>")
 
 
 def _candidate_clusters(distinct_sets: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def overlapping_sets(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) ->
         first = lower
 
 
-def _confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, text_column: str) -> DataFrame:
+def _confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """Edges ``a, b`` that connect the same documents as all links within the clusters do."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,46 +171,45 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, te
                 b.append(rows[own[later]])
         return pa.table({name: pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for name, x in (("a", a), ("b", b))})
 
-    texts = docs.select(row_number(), F.col(text_column).alias("text")).join(bounded_broadcast(members), "row")
+    texts = docs.select("row", "text").join(bounded_broadcast(members), "row")
     sets = texts.select("row", "cluster", "groups", "text").mapInArrow(gather, "row long, cluster long, groups array<long>, shingles binary")
     return sets.withColumn("group", F.explode("groups")).drop("groups").groupBy("group").applyInArrow(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``row, id, n_shingles, component_id, kept`` from numbered documents."""
+    signed = stored(shingle_signatures(docs, shingle_words), "signatures")
+    with_words = signed.where("n_shingles > 0")
+    sets = with_words.groupBy("set1", "set2").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    repeated = stored(sets.where("first < last").select("set1", "set2", "first"), "repeated-sets")
+    copies = stored(with_words.select("row", "set1", "set2").join(repeated, ["set1", "set2"]).where("row > first")
+                    .select(F.col("first").alias("a"), F.col("row").alias("b")), "copies")
+    distinct_sets = with_words.join(bounded_broadcast(copies.select(F.col("b").alias("row"))), "row", "left_anti")
+    members = stored(_comparison_groups(_candidate_clusters(distinct_sets)), "candidates")
+    links = _confirmed_links(docs, members.select("row", "cluster", "groups"), shingle_words)
+    return group_rows(signed.select("row", "id", "n_shingles"), links.unionByName(copies))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``row, id, n_shingles, component_id, kept`` for every document.
 
-    ``docs`` must be a stored table with integer ids; ``row`` numbers its rows. A text with fewer words than a shingle
+    Ids must be integers; ``row`` numbers the rows of ``docs`` (see ``numbered``). A text with fewer words than a shingle
     has its whole word sequence as one shingle. Texts without words, and nulls, are linked with
     nothing. ``component_id`` is the smallest id that can be reached over links; ``kept`` marks
     one document of each component, the one with that id (the first such row if ids repeat; rows
     without an id come last).
     """
-    signed = stored(shingle_signatures(docs, shingle_words, text_column, id_column), "signatures")
-    with_words = signed.where("n_shingles > 0")
-    sets = with_words.groupBy("set1", "set2").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    repeated = stored(sets.where("first < last").select("set1", "set2", "first"), "repeated-sets")
-    copies = stored(with_words.select("row", "set1", "set2").join(repeated, ["set1", "set2"]).where("row > first")
-                    .select(F.col("first").alias("a"), F.col("row").alias("b")), "copies")
-    distinct_sets = with_words.join(bounded_broadcast(copies.select(F.col("b").alias("row"))), "row", "left_anti")
-    members = stored(_comparison_groups(_candidate_clusters(distinct_sets)), "candidates")
-    links = _confirmed_links(docs, members.select("row", "cluster", "groups"), shingle_words, text_column)
-    linked = connected_components(links.unionByName(copies))
-    linked = linked.unionByName(linked.select(F.col("component").alias("node"), "component").distinct())
-    placed = stored(linked.withColumnRenamed("node", "row").join(signed.select("row", "id"), "row"), "linked")
-    heads = placed.groupBy("component").agg(F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("head"))
-    labels = stored(placed.join(bounded_broadcast(stored(heads, "heads")), "component").select("row", "component_id", (F.col("row") == F.col("head")).alias("kept")), "labels")
-    labels = labels.withColumn("labelled", F.lit(True))
-    return (signed.select("row", "id", "n_shingles").join(bounded_broadcast(labels), "row", "left")
-            .select("row", "id", "n_shingles", F.when(F.col("labelled"), F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-                    F.coalesce("kept", F.lit(True)).alias("kept")))
+    return _grouped(numbered(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))), shingle_words)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
+    """One document of each group of near duplicates, with all its columns. Which one, and what
+    becomes of null texts, missing and repeated ids, is as in ``near_duplicate_groups``."""
     row = free_name(docs, "dedup_row")
-    judged = near_duplicate_groups(docs, shingle_words, id_column, text_column)
+    rows = numbered(docs, row)
+    judged = _grouped(rows.select(F.col(row).alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), shingle_words)
     dropped = stored(judged.where("not kept").select(F.col("row").alias(row)), "near-duplicates")
-    return docs.withColumn(row, F.monotonically_increasing_id()).join(bounded_broadcast(dropped), row, "left_anti").drop(row)
+    return rows.join(bounded_broadcast(dropped), row, "left_anti").drop(row)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shuffle documents uniformly into shards of exact sizes.
 
-How many rows of each input partition go to each piece of the output is drawn first, as a matrix
-whose rows sum to the partitions' sizes and whose columns sum to the pieces' exact sizes: the
+The input is taken in partitions, stretches of neighbouring rows of a file. How many rows of each
+go to each piece of the output is drawn first, as a matrix whose rows sum to the partitions' sizes and whose columns sum to the pieces' exact sizes: the
 counts that a uniform random permutation would give (multivariate hypergeometric). Rows are
 then dealt at random within their partition by these counts, exchanged, and permuted again within
 their piece. No task sees more than a partition or a piece, and no count has to be corrected.
@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from cobalake.llm.common import documents, free_name
+from cobalake.llm.common import documents, free_name, numbered, stored
 
 SHARDS = 40
+#: Rows of an input partition, as a power of two.
+PARTITION_BITS = 17
 #: A shard is made of pieces of about this many rows, each permuted by one task.
 PIECE_ROWS = 100_000
 
@@ -77,20 +79,21 @@ def even_sizes(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts).astype(np.int64)
 
 
-def _deal(number: Column, partition_sizes: np.ndarray, piece_sizes: np.ndarray, seed: int) -> Column:
-    """The piece of each row, from its number: a random order of its partition's matrix row.
-
-    Spark numbers rows by their partition (upper bits) and their place in it (lower 33 bits).
-    """
+def _deal(number: Column, partitions: np.ndarray, partition_sizes: np.ndarray, piece_sizes: np.ndarray, seed: int) -> Column:
+    """The piece of each row, from its number: a random order of its partition's matrix row."""
     def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        partition, pieces = -1, np.zeros(0, np.int32)
+        current, order = -1, np.zeros(0, np.int32)
         for batch in batches:
             rows = batch.to_numpy()
-            if len(rows) and rows[0] >> 33 != partition:
-                partition = int(rows[0] >> 33)
-                counts = matrix_row(partition_sizes, piece_sizes, partition, seed)
-                pieces = np.random.default_rng([seed, partition]).permutation(np.repeat(np.arange(len(counts), dtype=np.int32), counts))
-            yield pa.array(pieces[rows & ((1 << 33) - 1)])
+            own, places = rows >> PARTITION_BITS, rows & ((1 << PARTITION_BITS) - 1)
+            pieces = np.zeros(len(rows), np.int32)
+            for partition in np.unique(own):
+                if partition != current:
+                    current, k = partition, int(np.searchsorted(partitions, partition))
+                    counts = matrix_row(partition_sizes, piece_sizes, k, seed)
+                    order = np.random.default_rng([seed, k]).permutation(np.repeat(np.arange(len(counts), dtype=np.int32), counts))
+                pieces[own == partition] = order[places[own == partition]]
+            yield pa.array(pieces)
 
     return F.arrow_udf(deal, "int")(number)
 
@@ -99,23 +102,24 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0, piece_
     """All documents with ``shard`` (0 to ``shards`` - 1) and ``slot`` (their place in it, from 0).
 
     The order is uniformly random and the same for the same files, settings and seed. Shard sizes
-    differ by one row at most. ``docs`` must be a stored table: it is scanned twice, first to count
-    the rows of its partitions, and must give the same partitions both times. Nulls, equal rows
+    differ by one row at most. ``docs`` is scanned twice, first to count the rows of its
+    partitions; rows are told apart as in ``numbered``. Nulls, equal rows
     and empty texts are rows like any other. An empty table gives an empty result. Columns
     named ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    counted = docs.groupBy(F.spark_partition_id().alias("partition")).count().collect()  # a row per partition
-    partition_sizes = np.zeros(max([r["partition"] for r in counted], default=0) + 1, np.int64)
-    for r in counted:
-        partition_sizes[r["partition"]] = r["count"]
+    piece, number = free_name(docs, "piece"), free_name(docs, "number")
+    rows = numbered(docs, number)
+    place = F.col(number) % (1 << PARTITION_BITS)
+    counted = sorted(rows.groupBy(F.shiftright(number, PARTITION_BITS)).agg(F.count("*"), F.max(place) + 1).collect())  # a row per partition
+    if any(n != reach for _, n, reach in counted):  # a filter left gaps between the rows
+        return shard_documents(stored(docs), shards, seed, piece_rows)
+    partitions, partition_sizes = (np.array([r[k] for r in counted], np.int64) for k in (0, 1))
     total = int(partition_sizes.sum())
     pieces = max(1, -(-total // (shards * piece_rows)))  # of each shard
     shard_sizes = even_sizes(total, shards)
     piece_sizes = np.concatenate([even_sizes(int(n), pieces) for n in shard_sizes])
-    piece, number = free_name(docs, "piece"), free_name(docs, "number")
-    dealt = (docs.withColumn(number, F.monotonically_increasing_id())
-             .withColumn(piece, _deal(F.col(number), partition_sizes, piece_sizes, seed))
+    dealt = (rows.withColumn(piece, _deal(F.col(number), partitions, partition_sizes, piece_sizes, seed))
              .repartitionById(shards * pieces, F.col(piece)))
     within = Window.partitionBy(piece).orderBy(F.xxhash64(F.col(number), F.lit(seed)), number)
     shard, k = F.floor(F.col(piece) / pieces).cast("int"), F.col(piece) % pieces

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalake.llm import wordhash
-from cobalake.llm.common import bounded_broadcast, documents, free_name, row_number, stored
+from cobalake.llm.common import bounded_broadcast, documents, free_name, numbered, stored
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 25
@@ -116,14 +116,14 @@ def _maybe_repeated(anchors: np.ndarray, sketch: list[np.ndarray]) -> np.ndarray
     return found
 
 
-def repeated_spans(docs: DataFrame, id_column: str, text_column: str, size: int = WINDOW_WORDS, max_cells: int = MAX_CELLS) -> DataFrame:
-    """``row`` and ``starts``: the first words of the windows of a document that also occur
+def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS, max_cells: int = MAX_CELLS) -> DataFrame:
+    """From ``row, id, text``: ``row`` and ``starts``: the first words of the windows of a document that also occur
     in one with a smaller id. Whole copies of such a document have ``starts`` null."""
-    numbered = docs.select(row_number(), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    digests = stored(numbered.select("row", "id", F.md5("text").alias("digest")).where("id is not null and digest is not null"), "text-digests")
-    groups = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    digests = stored(docs.select("row", "id", F.md5("text").alias("digest")).where("id is not null and digest is not null"), "text-digests")
+    groups = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id")
+    groups = stored(groups, "repeated-texts")  # a stored side lets Spark split hot texts in the join
     copies = stored(digests.join(groups, "digest").where("id > first_id").select("row"), "text-copies")
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, text_column, size, max_cells))
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, "text", size, max_cells))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +139,7 @@ def repeated_spans(docs: DataFrame, id_column: str, text_column: str, size: int
                      pa.array(ids[low:high][owner]), pa.array(rows[low:high][owner]), pa.array((at - words.first[owner]).astype(np.int32))],
                     ["hash", "check", "id", "row", "start"])
 
-    originals = numbered.where("id is not null").join(bounded_broadcast(copies), "row", "left_anti").select("row", F.col("id").cast("long"), "text")
+    originals = docs.where("id is not null").join(bounded_broadcast(copies), "row", "left_anti").select("row", F.col("id").cast("long"), "text")
     found = stored(originals.select("row", "id", "text").mapInArrow(windows, "hash long, check int, id long, row long, start int"), "windows")
     first = found.groupBy("hash", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     first = stored(first.select("hash", "check", "first_id"), "first-windows")  # a stored side lets Spark split hot windows in the join
@@ -171,16 +171,17 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, id_colum
                              max_cells: int = MAX_CELLS) -> DataFrame:
     """All documents with ``n_words``, ``n_removed`` and ``kept_text``.
 
-    ``docs`` must be a stored table with integer ids. The kept words are joined by single spaces;
+    Ids must be integers. The kept words are joined by single spaces;
     windows are judged on the texts as they came in. Null texts count as empty. Rows without an
     id are kept whole and do not make others go; rows that share an id do not repeat each other.
     Columns with one of the added names are replaced.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text")
     row, starts, flag, out = (free_name(docs, c) for c in ("span_row", "span_starts", "span_flag", "span_out"))
-    spans = stored(repeated_spans(docs, id_column, text_column, size, max_cells), "spans")
+    rows = numbered(docs, row)
+    spans = stored(repeated_spans(rows.select(F.col(row).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), size, max_cells), "spans")
     spans = bounded_broadcast(spans.select(F.col("row").alias(row), F.col("starts").alias(starts), F.lit(True).alias(flag)), 200_000)
-    joined = docs.withColumn(row, F.monotonically_increasing_id()).join(spans, row, "left")
+    joined = rows.join(spans, row, "left")
     return (joined.withColumn(out, _without_spans(F.col(text_column), F.coalesce(F.col(flag), F.lit(False)), F.col(starts), size))
             .withColumns({"n_words": F.col(out)["n_words"], "n_removed": F.col(out)["n_removed"], "kept_text": F.col(out)["kept"]})
             .drop(row, starts, flag, out))

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobalake.llm.common import documents, row_number, stored
+from cobalake.llm.common import documents, stored
 from cobalake.session import output_root
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
     with open(tokenizer, encoding="utf-8") as source:
         definition = docs.sparkSession.sparkContext.broadcast(source.read())
-    ordered = (docs.select(F.col(id_column).cast("long").alias("id"), row_number("row"), F.col(text_column).alias("text"))
+    ordered = (docs.select(F.col(id_column).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
                .repartitionByRange("id", "row").sortWithinPartitions("id", "row"))
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -173,6 +173,31 @@ def test_shards_are_exact_and_repeatable(docs, nothing):
     assert sharding.shard_documents(nothing).count() == 0
 
 
+def test_results_do_not_follow_the_cores(spark):
+    """Executors that come or go change how Spark cuts files into partitions between two scans."""
+    rows = [(k, _prose(k % 700, 60 + k % 5), "s", "r", "z") for k in range(2000)]
+    docs = stored(spark.createDataFrame(rows, SCHEMA).repartition(2))
+    setting = "spark.sql.leafNodeDefaultParallelism"
+
+    def run(build) -> list[str]:
+        found = []
+        for before, after in ((2, 2), (2, 13)):
+            spark.conf.set(setting, before)
+            result = build(docs)
+            spark.conf.set(setting, after)
+            found.append(sorted(map(str, result.collect())))
+        assert found[0] == found[1]
+        return found[0]
+
+    try:
+        assert len(run(near_dedup.drop_near_duplicates)) == 700
+        assert len(run(lambda d: substring_dedup.remove_repeated_passages(d).select("doc_id", "n_removed"))) == 2000
+        assert len(run(lambda d: sharding.shard_documents(d, 4, piece_rows=100).select("doc_id", "shard", "slot"))) == 2000
+        assert len(run(lambda d: sharding.shard_documents(d.where("doc_id % 3 > 0"), 4).select("doc_id", "shard", "slot"))) == 1333
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_matrix_rows_sum_to_both_margins():
     parts, pieces = np.array([5, 0, 90, 33]), sharding.even_sizes(128, 7)
     rows = np.array([sharding.matrix_row(parts, pieces, k, 3) for k in range(4)])

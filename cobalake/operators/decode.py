@@ -9,11 +9,17 @@ listed, in layout order, in ``_decode_errors``.
 Repeating groups (OCCURS, with or without DEPENDING ON, nested) become child tables: the
 occurrence indexes are generated with ``sequence`` over the constant maximum, filtered by
 the actual count and the payload length, then exploded.
+
+In some layouts fields stand behind a group of variable length, or such a group is repeated itself. Then
+every place depends on the counts before it, and the record is decoded from front to back
+(``decode_nested``): a place is a constant plus the lengths of the groups before it, and a repeated
+group of varying length is folded with a cursor. The other functions use this where needed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +58,21 @@ def column_name(name: str) -> str:
     return name.replace("-", "_")
 
 
+@dataclass
+class Item:
+    """A field, or a group with its parts."""
+
+    spec: FieldSpec
+    parts: list[Item] = field(default_factory=list)
+
+    def size(self) -> int | None:
+        """Bytes of one occurrence; None if they vary."""
+        if self.spec.elementary:
+            return self.spec.length
+        sizes = [None if p.spec.depending_on or p.size() is None else p.size() * (p.spec.occurs or 1) for p in self.parts]
+        return None if None in sizes else sum(sizes)
+
+
 @dataclass
 class RecordLayout:
     """All items of one record type, in statement order."""
@@ -67,6 +88,20 @@ class RecordLayout:
         """OCCURS items (groups or single fields), outermost first."""
         return [f for f in self.items if f.occurs and not f.redefined]
 
+    def moves(self) -> bool:
+        """Whether a field's place depends on the count of a variable group before or around it."""
+        variable = [g for g in self.groups() if g.depending_on]
+        return any(g.depth > 1 or any(f.stmt_no > g.stmt_no and not f.redefined and not f"{f.occurs_path}_".startswith(f"{g.occurs_path}_") for f in self.items)
+                   for g in variable)
+
+    def tree(self) -> list[Item]:
+        """The items that take up space, under the groups that hold them."""
+        items = {f.stmt_no: Item(f) for f in self.items if not f.redefined}
+        for item in items.values():
+            if item.spec.parent_stmt in items:
+                items[item.spec.parent_stmt].parts.append(item)
+        return [i for i in items.values() if i.spec.parent_stmt not in items]
+
     def signature(self) -> tuple:
         """What decoding depends on (statement numbers excluded)."""
         return tuple(
@@ -190,6 +225,8 @@ def decode_records(records: DataFrame, layout: RecordLayout, keep: list[str] | N
     null if none) and ``_decode_errors``.
     """
     keep = keep if keep is not None else ["file_id", "rec_num"]
+    if layout.moves():
+        return decode_nested(records, layout, keep).drop(*[g.column.lower() for g in layout.groups() if g.depth == 1])
     payload = F.col("payload")
     cols: list[Column] = [F.col(c) for c in keep]
     pairs: list[tuple[str, Column]] = []
@@ -230,6 +267,8 @@ def explode_occurs(
     """
     keep = keep if keep is not None else ["file_id", "rec_num"]
     chain = occurs_chain(layout, path)
+    if layout.moves():
+        return _explode_nested(decode_nested(records, layout, keep), layout, chain, keep, with_ancestors)
     payload = F.col("payload")
     df = records
     base: Column = F.lit(0)
@@ -260,3 +299,95 @@ def explode_occurs(
                 pairs.append((spec.column, valid))
     cols.append(errors_array(pairs).alias("_decode_errors"))
     return df.select(*cols)
+
+
+# ----------------------------------------------------------------------------- moving fields
+
+def _decode_items(payload: Column, items: list[Item], at: Column | int, counts: dict[str, Column],
+                  hold: Callable[[Column], Column]) -> tuple[list[tuple[str, Column, Column | None]], Column | int]:
+    """Name, value and validity of each item from byte ``at`` on, and the place behind the last.
+
+    ``counts`` collects the values of fields, which later groups depend on. ``hold`` may store an
+    expression that is used more than once.
+    """
+    out: list[tuple[str, Column, Column | None]] = []
+    for item in items:
+        spec = item.spec
+        if spec.occurs:
+            value, at = _decode_group(payload, item, at, counts, hold)
+            out.append((spec.column.lower(), value, None))
+        elif spec.elementary:
+            value, valid = decode_field(payload, spec, at)
+            counts[spec.name] = value
+            out.append((spec.column, value, valid))
+            at = at + spec.length
+        else:
+            inner, at = _decode_items(payload, item.parts, at, counts, hold)
+            out += inner
+    return out, at
+
+
+def _decode_group(payload: Column, item: Item, at: Column | int, counts: dict[str, Column], hold: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """The occurrences of a repeated item as an array of structs, and the place behind them."""
+    spec, size = item.spec, item.size()
+    count = F.lit(spec.occurs)
+    if spec.depending_on in counts:
+        count = F.greatest(F.least(F.coalesce(counts[spec.depending_on].cast("int"), F.lit(0)), count), F.lit(0))
+    members = item.parts if item.parts else [Item(replace(spec, occurs=None, depending_on=None))]
+    end = F.octet_length(payload)
+
+    def occurrence(start: Column) -> tuple[Column, Column]:
+        fields, behind = _decode_items(payload, members, start, dict(counts), lambda x: x)
+        errors = errors_array([(name, valid) for name, _, valid in fields if valid is not None])
+        return F.struct(*[value.alias(name) for name, value, _ in fields], errors.alias("_decode_errors")), behind
+
+    numbers = F.filter(F.sequence(F.lit(0), F.lit(spec.occurs - 1)), lambda i: i < count)
+    if size is not None:
+        start = at if isinstance(at, Column) else F.lit(at)
+        whole = F.filter(numbers, lambda i: start + (i + 1) * size <= end)
+        return F.transform(whole, lambda i: occurrence(start + i * size)[0]), hold(start + count * size)
+
+    def step(state: Column, _: Column) -> Column:
+        value, behind = occurrence(state["at"])
+        return F.struct(behind.alias("at"), F.when(behind <= end, F.concat(state["found"], F.array(value))).otherwise(state["found"]).alias("found"))
+
+    none = F.filter(F.array(occurrence(F.lit(0))[0]), lambda _: F.lit(False))  # an empty array of the right type
+    walked = hold(F.aggregate(numbers, F.struct((at if isinstance(at, Column) else F.lit(at)).alias("at"), none.alias("found")), step))
+    return walked["found"], walked["at"]
+
+
+def decode_nested(records: DataFrame, layout: RecordLayout, keep: list[str] | None = None) -> DataFrame:
+    """Each record as one row, with its repeated groups as arrays of structs in lower case, whatever
+    the counts in the record do to the places of later fields.
+
+    Output: the ``keep`` columns, all items in layout order, ``UnKnown`` and ``_decode_errors`` as in
+    ``decode_records``; every struct has ``_decode_errors`` of its own. Occurrences that the end of
+    the payload cuts off are left out, and fields behind it are null.
+    """
+    keep = keep if keep is not None else ["file_id", "rec_num"]
+    df, held = records, 0
+
+    def hold(value: Column) -> Column:
+        nonlocal df, held
+        held += 1
+        df = df.withColumn(f"_place_{held}", value)
+        return F.col(f"_place_{held}")
+
+    payload = F.col("payload")
+    fields, end = _decode_items(payload, layout.tree(), 0, {}, hold)
+    errors = errors_array([(name, valid) for name, _, valid in fields if valid is not None])
+    return df.select(*keep, *[value.alias(name) for name, value, _ in fields],
+                     unknown_bytes(payload, end if isinstance(end, Column) else F.lit(end)).alias("UnKnown"), errors.alias("_decode_errors"))
+
+
+def _explode_nested(nested: DataFrame, layout: RecordLayout, chain: list[FieldSpec], keep: list[str], with_ancestors: bool) -> DataFrame:
+    """``explode_occurs`` from the output of ``decode_nested``."""
+    df, source = nested, ""
+    for level, group in enumerate(chain, start=1):
+        df = df.select("*", F.posexplode(f"{source}{group.column.lower()}").alias(f"_i{level}", f"_g{level}"))
+        source = f"_g{level}."
+    cols = [F.col(c) for c in keep] + [(F.col(f"_i{k}") + 1).alias(f"subIndex_{k}") for k in range(1, len(chain) + 1)]
+    for level, group in enumerate(chain, start=1):
+        if with_ancestors or level == len(chain):
+            cols += [F.col(f"_g{level}.{spec.column}") for spec in layout.fields_at(group.occurs_path)]
+    return df.select(*cols, F.col(f"{source}_decode_errors"))

@@ -119,7 +119,7 @@ class LakeContext:
 
     @cached_property
     def _layout_rows(self) -> dict[int, list]:
-        key = _copybooks_fingerprint(self.data_dir)
+        key = None if self.overrides.keys() & {"copybooks", "feed_registry"} else _copybooks_fingerprint(self.data_dir)
         if key is not None and key in _LAYOUT_CACHE:
             return _LAYOUT_CACHE[key]
         rows = C.layout_fields(self.fields).collect()

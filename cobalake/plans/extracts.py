@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ..functions import numeric as N
 from ..functions.dates import yymmdd_to_date
@@ -357,6 +358,24 @@ def explode_nested_occurs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("file_id", "rec_num", "subIndex_1", "subIndex_2", "ADJ_CODE", "ADJ_AMT")
 
 
+def decode_moving_fields(records: DataFrame, layout: D.RecordLayout) -> DataFrame:
+    """Records whose fields move with the counts before them, one row each, with nested lists.
+
+    ``records`` has ``file_id, rec_num, payload``; what cannot be decoded is null.
+    """
+    nested = D.decode_nested(records, layout)
+    columns = [name for name in nested.columns if name not in ("UnKnown", "_decode_errors")]
+    return nested.select(*[_without_errors(F.col(name), nested.schema[name].dataType).alias(name) for name in columns])
+
+
+def _without_errors(value: Column, kind: DataType) -> Column:
+    """An array of structs without their ``_decode_errors``, at every depth."""
+    if not isinstance(kind, ArrayType) or not isinstance(kind.elementType, StructType):
+        return value
+    fields = [f for f in kind.elementType.fields if f.name != "_decode_errors"]
+    return F.transform(value, lambda x: F.struct(*[_without_errors(x[f.name], f.dataType).alias(f.name) for f in fields]))
+
+
 # ----------------------------------------------------------------------------- renderings
 
 NOTE_RENDERING = {"POLICY_NO": "quotedtext", "NOTE_TEXT": "specialtext"}

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ..operators import feeds as T
 from ..operators.decode import RecordLayout
 from ..session import cut_lineage, output_root
-from ..sources.cycles import read_cycles, write_cycles
-from .context import LakeContext, by_layout_version
+from ..sources.cycles import list_markers, read_cycles, write_cycles
+from .context import FeedConfig, LakeContext, by_layout_version
 
 EIGHT_DIGITS = r"([0-9]{8})"
 
@@ -140,9 +140,10 @@ def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = No
                    feed: str | None = None) -> DataFrame:
     """Cut every fixed-width text feed into one typed table per trailer id and cycle.
 
-    Writes ``current/<table>`` (the latest load of each table) and ``history/<table>``
-    partitioned by CycleDate (a rerun replaces its cycles); lines with unknown trailer ids
-    go to ``<feed>_reject``. Returns rows per (feed, cycle_date, table_name).
+    Writes ``history/hist_<table>``, where a cycle that is loaded again replaces itself, and registers
+    the newest cycle of each table as its current table. Every cycle is cut by the copybook
+    version in force for it; lines with unknown trailer ids go to ``<feed>_reject``.
+    Returns rows per (feed, cycle_date, table_name).
     """
     ctx = LakeContext(spark, data_dir)
     root = out_root or output_root(spark, "text-feeds")
@@ -157,26 +158,42 @@ def load_text_feed(spark: SparkSession, data_dir: str, out_root: str | None = No
     landed = {r["table_name"] for r in counts.select("table_name").distinct().collect()}
     written = []
     for feed in only or _text_feeds(ctx):
-        # one table per record type, cut by its layout; tables without lines stay as they are
-        layouts = ctx.layouts(ctx.latest_version(ctx.feeds[feed].copybook_name))
-        for table, lay in [*((f"{feed.lower()}_{rt.lower()}", lay) for rt, lay in layouts.items()), (f"{feed.lower()}_reject", None)]:
+        cfg = ctx.feeds[feed]
+        versions = [ctx.layouts(int(v["copybook_id"])) for v in ctx.copybook_versions if v["copybook_name"] == cfg.copybook_name]
+        for rec_type in [*sorted({rt for layouts in versions for rt in layouts}), None]:
+            table = f"{feed.lower()}_{rec_type.lower() if rec_type else 'reject'}"
             if table not in landed:
                 continue
+
+            def cut(sub: DataFrame, layouts: dict[str, RecordLayout], rec_type: str | None = rec_type) -> DataFrame:
+                if rec_type not in layouts:
+                    return sub.select("line_id", "file_name", "line_no", "line", "cycle_date")
+                return T.cut_fixed_text(sub, layouts[rec_type], "text", keep=["line_id", "file_name", "line_no", "cycle_date"])
+
             rows = classified.where(F.col("table_name") == table)
-            if lay is None:
-                cut = rows.select("line_id", "file_name", "line_no", "line", "cycle_date")
-            else:
-                cut = T.cut_fixed_text(rows, lay, "text", keep=["line_id", "file_name", "line_no", "cycle_date"])
-            _publish_cycles(cut.withColumnRenamed("cycle_date", "CycleDate"), f"{root}/history/{table}", f"{root}/current/{table}")
+            rows = by_layout_version(ctx, rows, feed, cut, rec_types=[rec_type]) if rec_type else cut(rows, {})
+            write_cycles(rows.withColumn("CycleDate", F.coalesce("cycle_date", F.lit(UNDATED))), f"{root}/history/hist_{table}", "CycleDate")
+            register_current(spark, cfg, root, table)
             written.append(table)
     return counts.where(F.col("table_name").isin(written)) if written else counts.limit(0)
 
 
-def _publish_cycles(df: DataFrame, history_path: str, current_path: str) -> None:
-    """Put the rows into history, in place of earlier ones of their cycles, and write the current table."""
-    df = df.withColumn("CycleDate", F.coalesce(F.col("CycleDate"), F.lit("unknown")))
-    write_cycles(df, history_path, "CycleDate")
-    df.write.mode("overwrite").parquet(current_path)
+#: Stands for the cycle of rows whose file has no date. It is never the current one.
+UNDATED = "undated"
+
+
+def register_current(spark: SparkSession, cfg: FeedConfig, root: str, table: str) -> None:
+    """Point ``curr_<table>`` of database ``dl_<system>_<feed>`` at the newest cycle in the table's
+    history, whichever cycle was loaded last. The history keeps the data, so a load that stops
+    before this leaves the current table as it was."""
+    history = f"{root}/history/hist_{table}"
+    folders = {c: m["folder"] for c, m in list_markers(spark, f"{history}/_cycles").items() if m["folder"] and c != UNDATED}
+    if not folders:
+        return
+    db = f"dl_{cfg.system}_{cfg.feed}".lower()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/_catalog/{db}.db'")
+    spark.sql(f"DROP TABLE IF EXISTS {db}.curr_{table}")
+    spark.sql(f"CREATE TABLE {db}.curr_{table} USING parquet LOCATION '{history}/{folders[max(folders)]}'")
 
 
 # ----------------------------------------------------------------------------- delimited
@@ -258,8 +275,9 @@ def month_end_snapshot(spark: SparkSession, data_dir: str, out_root: str | None
 
 def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None = None, cycle_date: str | None = None,
                         feed: str | None = None) -> DataFrame:
-    """Read every delimited feed in copybook order, stamp cycle dates, write the current
-    table and append history; rows per (feed, cycle_date), null for files without a date."""
+    """Read every delimited feed in copybook order, stamp cycle dates and put each cycle into history;
+    the newest cycle there is the current table. Files without a date are listed in ``undated``.
+    Returns rows per (feed, cycle_date), with a null date for those files."""
     ctx = LakeContext(spark, data_dir)
     root = out_root or output_root(spark, "delimited")
     counts = []
@@ -269,14 +287,13 @@ def load_delimited_feed(spark: SparkSession, data_dir: str, out_root: str | None
         parsed = parsed_delimited(ctx, cfg.feed)
         if cycle_date is not None:
             parsed = parsed.where(F.col("cycle_date") == cycle_date)
-            if parsed.isEmpty():  # no file that day: the current table stays
+            if parsed.isEmpty():  # no file that day: all tables stay
                 continue
         name = cfg.feed.lower()
-        cur = f"{root}/current/curr_{name}"
-        parsed.write.mode("overwrite").parquet(cur)
-        parsed = spark.read.parquet(cur)
+        parsed = cut_lineage(parsed)
         undated = append_history(parsed, f"{root}/history/hist_{name}")
         undated.select("file_name").distinct().write.mode("overwrite").parquet(f"{root}/undated/{name}")
+        register_current(spark, cfg, root, name)
         counts.append(
             parsed.groupBy("cycle_date").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(cfg.feed).alias("feed"), "cycle_date", "rows"

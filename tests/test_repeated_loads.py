@@ -23,12 +23,49 @@ def data_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_day_without_files_changes_nothing(spark, data_dir, scratch):
-    for load, table in ((feeds.load_text_feed, "ratetbl_rd"), (feeds.load_delimited_feed, "curr_bankdrf")):
-        assert load(spark, data_dir, scratch).count() > 0
-        before = spark.read.parquet(f"{scratch}/current/{table}").count()
-        assert load(spark, data_dir, scratch, "19990101").count() == 0
-        assert spark.read.parquet(f"{scratch}/current/{table}").count() == before > 0
+@pytest.fixture(scope="module")
+def two_cycles(spark, data_root, tmp_path_factory) -> str:
+    """The feed tables with a made-up later cycle, whose rate lines have a copybook version of their own."""
+    source, folder = f"{data_root}/sf0.001", str(tmp_path_factory.mktemp("tables"))
+    for name in ("feed_registry", "cycle_controls"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    lines = spark.read.parquet(f"{source}/feed_lines.parquet").where("file_name like '%_RATETBL_%' or file_name like '%_BANKDRF_2%'")
+    later = lines.where("line_no < 50").withColumn("file_name", F.regexp_replace("file_name", "_2026[0-9]{4}", "_20270101"))
+    lines.unionByName(later).write.parquet(f"{folder}/feed_lines.parquet")
+    books = spark.read.parquet(f"{source}/copybooks.parquet")
+    newer = books.where("copybook_name like '%RATETBL%'").withColumns({
+        "copybook_id": F.col("copybook_id") + 1000, "version": F.col("version") + 100, "loaded_at": F.lit("2026-12-01").cast("timestamp"),
+        "source_text": F.regexp_replace("source_text", "PLAN-CODE ", "PLAN-NAME ")})
+    books.unionByName(newer).write.parquet(f"{folder}/copybooks.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(("load", "table"), [(feeds.load_text_feed, "dl_rates_ratetbl.curr_ratetbl_rd"), (feeds.load_delimited_feed, "dl_billing_bankdrf.curr_bankdrf")])
+def test_current_table_holds_the_newest_cycle(spark, two_cycles, scratch, load, table):
+    """Also after an older cycle was loaded again, a day without files, and a stopped load."""
+    def current() -> tuple[int, list[str]]:
+        rows = spark.table(table)
+        return rows.count(), [r[0] for r in rows.select("cycle_date").distinct().collect()]
+
+    feed = table.split("_")[2].partition(".")[0].upper()
+    loaded = load(spark, two_cycles, scratch, feed=feed)
+    loaded = loaded.where("table_name = 'ratetbl_rd'") if "table_name" in loaded.columns else loaded
+    cycles = {r["cycle_date"]: r["rows"] for r in loaded.collect() if r["cycle_date"]}
+    newest = max(cycles)
+    assert newest == "20270101" and len(cycles) > 1 and current() == (cycles[newest], [newest])
+    for day in (min(cycles), "19990101"):
+        assert (load(spark, two_cycles, scratch, day, feed=feed).count() > 0) == (day in cycles)
+        assert current() == (cycles[newest], [newest])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("cobalake.sources.cycles.write_text", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        load(spark, two_cycles, scratch, newest, feed=feed)
+    assert current() == (cycles[newest], [newest])
+
+
+def test_each_text_cycle_is_cut_by_its_own_layout(spark, two_cycles, scratch):
+    feeds.load_text_feed(spark, two_cycles, scratch, feed="RATETBL")
+    rows = spark.read.option("mergeSchema", "true").option("basePath", scratch).parquet(f"{scratch}/history/hist_ratetbl_rd/run=*")
+    assert {(r["cycle_date"] == "20270101", r["PLAN_CODE"] is None, r["PLAN_NAME"] is None) for r in rows.collect()} == {(False, False, True), (True, True, False)}
 
 
 def test_addresses_have_one_row_per_policy_after_two_merges(spark, data_dir, scratch):

@@ -7,10 +7,9 @@
 * ``attach_preface`` gives every record its master's key and position counters;
 * ``resolve_duplicate_masters`` numbers masters that repeat a key within a cycle.
 
-Carrying a master's key forward is an ordered scan over a file. A single file may hold a
-large share of all records, so the scan is not one window per file: records are cut into
-fixed-size chunks of record numbers, each chunk is scanned by its own window partition, and
-the master active at each chunk boundary is carried in from a small per-chunk summary.
+Masters are carried forward by the framing walk, which passes a file in order. Where keys are
+numbered across files, one key may hold a large share of all records; they are then numbered in
+fixed-size chunks of record numbers, and the counts of earlier chunks are added.
 """
 
 from __future__ import annotations
@@ -169,70 +168,11 @@ def build_master_key(routed: DataFrame, keys: list[FeedKey]) -> DataFrame:
 
 # ----------------------------------------------------------------------------- preface
 
-def attach_preface(routed: DataFrame, keys: list[FeedKey], chunk_records: int = DEFAULT_CHUNK_RECORDS) -> DataFrame:
-    """Give every record its master's key and position counters.
-
-    Input: routed records (``route_records``). Output adds ``MRID``, ``MRRecNum`` (rec_num of
-    the nearest master at or before the record in its file), ``SeqNum`` (1-based position
-    among the records of that master occurrence with the same record type) and ``chunk``.
-    Records before the first master of their file have null ``MRRecNum``.
-
-    The scan is split into chunks of ``chunk_records`` record numbers so that no window
-    partition exceeds one chunk, however large a file or a master's group of trailers is.
-    """
-    if chunk_records <= 0:
-        raise ValueError("chunk_records must be positive")
-    df = routed.withColumn("chunk", F.floor((F.col("rec_num") - 1) / F.lit(chunk_records)).cast("long"))
-    df = df.withColumn(
-        "_mkey",
-        F.when(F.col("is_master"), master_key_expr(F.col("payload"), F.col("feed"), F.col("company"), keys)),
-    )
-    master = F.when(F.col("is_master"), F.struct(F.col("rec_num").alias("r"), F.col("_mkey").alias("k")))
-    w_local = (
-        Window.partitionBy("file_id", "chunk").orderBy("rec_num")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    df = df.withColumn("_local", F.last(master, ignorenulls=True).over(w_local))
-    # per chunk: its last master; carry-in = last master of the earlier chunks of the file
-    chunks = df.groupBy("file_id", "chunk").agg(
-        F.max(F.when(F.col("is_master"), F.struct(F.col("rec_num").alias("r"), F.col("_mkey").alias("k")))).alias("_last")
-    )
-    w_chunks = Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_carry", F.last("_last", ignorenulls=True).over(w_chunks))
-    df = df.join(chunks.select("file_id", "chunk", "_carry"), ["file_id", "chunk"], "left")
-    df = df.withColumn("_type", F.coalesce("rec_type", F.lit("")))  # short payloads have no type and still count on
-    df = df.withColumn("_m", F.coalesce("_local", "_carry")).withColumns(
-        {"MRRecNum": F.col("_m.r"), "MRID": F.col("_m.k")}
-    )
-    # SeqNum: chunk-local row number plus the same group's records in earlier chunks
-    w_seq = Window.partitionBy("file_id", "chunk", "MRRecNum", "_type").orderBy("rec_num")
-    df = df.withColumn("_local_seq", F.row_number().over(w_seq))
-    spanning = chunks.where(F.col("_carry").isNotNull()).select(
-        "file_id", F.col("_carry.r").alias("MRRecNum")
-    ).distinct()
-    span_counts = (
-        df.join(spanning, ["file_id", "MRRecNum"], "left_semi")
-        .groupBy("file_id", "MRRecNum", "_type", "chunk")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    w_prior = (
-        Window.partitionBy("file_id", "MRRecNum", "_type").orderBy("chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    span_counts = span_counts.withColumn("_prior", F.coalesce(F.sum("_n").over(w_prior), F.lit(0)))
-    df = df.join(
-        span_counts.select("file_id", "MRRecNum", "_type", "chunk", "_prior"),
-        ["file_id", "MRRecNum", "_type", "chunk"],
-        "left",
-    )
-    df = df.withColumn(
-        "SeqNum",
-        F.when(
-            F.col("MRRecNum").isNotNull(),
-            (F.col("_local_seq") + F.coalesce("_prior", F.lit(0))).cast("long"),
-        ),
-    )
-    return df.drop("_mkey", "_local", "_carry", "_m", "_local_seq", "_prior", "_type")
+def attach_preface(numbered: DataFrame, keys: list[FeedKey]) -> DataFrame:
+    """Give every record its master's key: adds ``MRID`` to routed records of ``walk_extracts``, whose
+    ``master_head`` holds the key parts. Records before the first master of their file have none."""
+    key = master_key_expr(F.col("master_head"), F.col("feed"), F.col("company"), keys)
+    return numbered.withColumn("MRID", F.when(F.col("MRRecNum").isNotNull(), key)).drop("master_head")
 
 
 def preface_columns(df: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from ..operators import records as R
 from ..functions.ebcdic import ebcdic_text
 from ..session import cut_lineage, output_root
 from ..sources.cycles import file_system, list_markers, read_cycles, versioned_name, write_cycles, write_text
-from ..sources.rdw import framing_report, read_rdw_records
+from ..sources.rdw import framing_report
 from .context import LakeContext, by_layout_version
 
 #: Where a record stood in its extract: no change of the record itself.
@@ -60,43 +60,47 @@ class FeedTables:
         return {name: df.drop("MRUniqueSequence") if self.separate else df for name, df in self.tables.items()}
 
 
+#: Repeated masters, one row of four numbers each, that may be copied to every executor.
+BROADCAST_MASTERS = 1_000_000
+
+
 def keyed_records(ctx: LakeContext, feed: str, cycles: list[str] | None,
                   chunk_records: int = R.DEFAULT_CHUNK_RECORDS) -> tuple[DataFrame, DataFrame]:
     """Routed, keyed records of a feed's distinct files (optionally some cycles only), with
     the master's kept flag and sequence, materialised once for all tables built from it;
-    and the framing report of those files."""
+    and the framing report of those files.
+
+    The walk gives each record its master. Only masters that repeat a key are numbered and joined
+    back; they are few, so records are not shuffled.
+    """
     cfg = ctx.feeds[feed]
     files = ctx.extract_files(distinct=True, name_prefix=f"{cfg.company}_{cfg.feed}_")
     if cycles is not None:
         files = files.where(R.name_cycle_date(F.col("file_name")).isin(cycles))
-    framed = cut_lineage(R.route_records(read_rdw_records(files), ctx.table("feed_registry")))
+    walked = cut_lineage(ctx.walked(files))
+    pref = R.attach_preface(walked.where(F.col("stop").isNull()).drop("stop"), ctx.feed_keys)
     # headers have a preface of their own; they and records before the first master stand alone
     is_header = F.coalesce(F.col("rec_type") == HEADER_TYPE, F.lit(False))
     width = int(cfg.mrid_length or 0)
     key = ebcdic_text(F.substring("payload", 1, HEADER_KEY_BYTES))
-    padded = F.when(F.length(key) >= width, key).otherwise(F.rpad(key, width, " "))
-    pref = R.attach_preface(framed.withColumn("header_key", F.when(is_header, padded)), ctx.feed_keys, chunk_records)
-    masters = pref.where(F.col("is_master")).select(
-        "file_id", "rec_num", "file_name", "company", "feed", "cycle_date", F.col("MRID").alias("mrid")
-    )
-    resolved = R.resolve_duplicate_masters(masters, ctx.table("feed_registry"), chunk_records).select(
-        "file_id", F.col("rec_num").alias("owner"), F.col("mr_unique_sequence").alias("place"), "kept"
-    )
     pref = pref.withColumns({
-        "MRID": F.when(is_header, F.col("header_key")).otherwise(F.col("MRID")),
+        "MRID": F.when(is_header, F.when(F.length(key) >= width, key).otherwise(F.rpad(key, width, " "))).otherwise(F.col("MRID")),
         "MRRecNum": F.when(is_header, F.col("rec_num")).otherwise(F.col("MRRecNum")),
-        "alone": is_header | F.col("MRRecNum").isNull(),
     }).withColumn("owner", F.coalesce("MRRecNum", "rec_num"))
-    alone = pref.where("alone").select("file_id", "owner", "file_name", "rec_num", "cycle_date", "rec_type", "MRID")
-    placed = R.number_in_file_order(alone, ["cycle_date", "rec_type", "MRID"], "place", chunk_records)
-    resolved = resolved.unionByName(placed.select("file_id", "owner", "place", F.lit(True).alias("kept")))
-    keyed = pref.join(resolved, ["file_id", "owner"], "left")
+    masters = pref.where("is_master").select("file_id", "rec_num", "file_name", "company", "feed", "cycle_date", F.col("MRID").alias("mrid"))
+    placed = R.resolve_duplicate_masters(masters, ctx.table("feed_registry"), chunk_records).select(
+        "file_id", F.col("rec_num").alias("owner"), F.col("mr_unique_sequence").alias("place"), "kept")
+    alone = pref.where(is_header | F.col("MRRecNum").isNull()).select("file_id", "owner", "file_name", "rec_num", "cycle_date", "rec_type", "MRID")
+    alone = R.number_in_file_order(alone, ["cycle_date", "rec_type", "MRID"], "place", chunk_records)
+    repeated = cut_lineage(placed.unionByName(alone.select("file_id", "owner", "place", F.lit(True).alias("kept"))).where("place > 1"))
+    keyed = pref.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_MASTERS else repeated, ["file_id", "owner"], "left")
+    place = F.coalesce("place", F.lit(1))
     keyed = keyed.withColumns({
-        "mr_unique_sequence": F.when(F.col("MRRecNum").isNotNull(), F.col("place")),
-        "SeqNum": F.when(is_header, F.lit(1)).when(F.col("MRRecNum").isNull(), F.col("place")).otherwise(F.col("SeqNum")).cast("long"),
+        "mr_unique_sequence": F.when(F.col("MRRecNum").isNotNull(), place),
+        "SeqNum": F.when(is_header, F.lit(1)).when(F.col("MRRecNum").isNull(), place).otherwise(F.col("SeqNum")).cast("long"),
         "kept": F.coalesce("kept", F.lit(True)),
-    }).drop("owner", "place", "alone", "header_key")
-    return cut_lineage(keyed), framing_report(files, framed)
+    }).drop("owner", "place")
+    return cut_lineage(keyed), framing_report(walked)
 
 
 def _preface_cols() -> list:

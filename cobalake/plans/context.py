@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as C
 from ..operators.decode import RecordLayout, layouts_from_rows
-from ..operators.records import FeedKey, KeyPart, distinct_extract_files, route_records
+from ..operators.records import FeedKey, KeyPart, attach_preface, distinct_extract_files, route_records
 from ..session import cut_lineage, read_table
-from ..sources.rdw import read_rdw_records
+from ..sources.rdw import read_rdw_records, walk_extracts
 
 
 # Resolved layouts per copybook table version, kept for the life of the process: the
@@ -178,6 +178,16 @@ class LakeContext:
     def routed(self, distinct: bool = True, materialize: bool = False, name_prefix: str | None = None) -> DataFrame:
         return route_records(self.framed(distinct, materialize, name_prefix), self.table("feed_registry"))
 
+    def walked(self, files: DataFrame) -> DataFrame:
+        """Routed records of ``files``, numbered under their masters, with an end row for each file."""
+        masters = {f"{f.company}_{f.feed}_": {t.encode("cp500") for t in f.master_types} for f in self.feeds.values() if f.kind == "binary"}
+        width = max([p.offset + p.length for k in self.feed_keys for p in k.parts if p.offset is not None], default=0)
+        return route_records(walk_extracts(files, masters, width), self.table("feed_registry"))
+
+    def keyed(self, name_prefix: str | None = None) -> DataFrame:
+        """Records of the distinct extract files with their master's key and position counters."""
+        return attach_preface(self.walked(self.extract_files(True, name_prefix)).where(F.col("stop").isNull()).drop("stop"), self.feed_keys)
+
     def landed_sets(self, feed: str) -> dict[str, str]:
         """For each cycle of a feed, a digest of the names of its landed extracts."""
         from ..operators.records import name_cycle_date, name_feed

@@ -36,9 +36,7 @@ def read_rdw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def framing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose framing stops before their last byte, with the offset and reason."""
     ctx = LakeContext(spark, data_dir)
-    files = ctx.extract_files(distinct=False)
-    report = rdw.framing_report(files, rdw.read_rdw_records(files))
-    return report.where(~F.col("complete"))
+    return rdw.framing_report(rdw.walk_extracts(ctx.extract_files(distinct=False), payloads=False)).where(~F.col("complete"))
 
 
 def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +44,9 @@ def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     every byte. Header: first record of type HD01; the count is its last field."""
     ctx = LakeContext(spark, data_dir)
     files = ctx.extract_files(distinct=False)
-    records = rdw.read_rdw_records(files)
-    report = rdw.framing_report(files, records)
-    first = R.with_record_type(records.where(F.col("rec_num") == 1))
+    walked = rdw.walk_extracts(files)
+    report = rdw.framing_report(walked)
+    first = R.with_record_type(walked.where(F.col("rec_num") == 1))
     count_text = ebcdic_text(F.substring("payload", 34, 9))
     declared = F.when(
         (F.col("rec_type") == "HD01") & F.coalesce(count_text.rlike("^[0-9]{9}$"), F.lit(False)),
@@ -167,11 +165,9 @@ def build_master_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.build_master_key(ctx.routed(), ctx.feed_keys)
 
 
-def attach_preface(spark: SparkSession, data_dir: str, chunk_records: int = R.DEFAULT_CHUNK_RECORDS) -> DataFrame:
+def attach_preface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that follows a master, with its master's key and position counters."""
-    ctx = LakeContext(spark, data_dir)
-    pref = R.attach_preface(ctx.routed(materialize=True), ctx.feed_keys, chunk_records)
-    return R.preface_columns(pref)
+    return R.preface_columns(LakeContext(spark, data_dir).keyed())
 
 
 def attach_special_preface(spark: SparkSession, data_dir: str) -> DataFrame:

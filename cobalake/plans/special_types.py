@@ -27,16 +27,16 @@ class SpecialTypes:
     opaque: tuple[str, ...] = ()
 
 
-def load_special_types(routed: DataFrame, keys: list[R.FeedKey], settings: SpecialTypes, out_root: str | None = None) -> DataFrame:
+def load_special_types(keyed: DataFrame, keys: list[R.FeedKey], settings: SpecialTypes, out_root: str | None = None) -> DataFrame:
     """Write one table per record type of a feed and register them as current tables.
 
-    ``routed`` has the columns of ``route_records``. Records carry the key of the nearest master
+    ``keyed`` has routed records with the key of their master (``attach_preface``). Records carry the key of the nearest master
     before them in their file, those with a key of their own that one, opaque ones none. Returns
     ``file_id, rec_num, database, table_name, MRID, SCBTRIDENT`` of every record. The tables
     are written under ``out_root`` (a new folder under the checkpoint folder when omitted); they
     also hold the payload.
     """
-    spark = routed.sparkSession
+    spark = keyed.sparkSession
     widths = {(k.company, k.feed): k.mrid_length for k in keys}
     mrid, name, opaque = F.col("MRID"), F.lower("rec_type"), F.col("rec_type").isin(*settings.opaque)
     for rec_type, (first, length) in settings.own_keys.items():
@@ -46,7 +46,7 @@ def load_special_types(routed: DataFrame, keys: list[R.FeedKey], settings: Speci
             mrid = F.when((F.col("rec_type") == rec_type) & (F.col("company") == company) & (F.col("feed") == feed), padded).otherwise(mrid)
     for character, written in TABLE_CHARACTERS.items():
         name = F.replace(name, F.lit(character), F.lit(written))
-    rows = R.attach_preface(routed, keys).select(
+    rows = keyed.select(
         "file_id", "rec_num", F.lit(settings.database).alias("database"), F.concat_ws("_", F.lit("curr"), F.lower("feed"), name).alias("table_name"),
         F.when(~opaque, mrid).alias("MRID"), F.when(opaque, ebcdic_text(F.substring("payload", 1, 2))).alias("SCBTRIDENT"), "payload")
     path = f"{out_root or output_root(spark, 'special-types')}/{settings.database}/{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,10 @@ the walk itself runs in a ``mapInArrow`` worker that emits bounded Arrow batches
 
 Framing stops, emitting nothing more, where fewer than four bytes remain, the length is
 below 4, or it exceeds the bytes left. ``framing_report`` says where and why.
+
+``walk_extracts`` also numbers the records under their masters. A record belongs to the nearest
+master before it, so the walk, which sees a file in order anyway, only has to remember the
+current master and one counter for each record type.
 """
 
 from __future__ import annotations
@@ -130,42 +134,74 @@ def read_fixed_records(files: DataFrame, record_length: int) -> DataFrame:
     return src.mapInArrow(lambda it: _frame_batches(it, record_length), RECORD_SCHEMA)
 
 
-def framing_report(extract_files: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per file: records framed, bytes consumed, and why framing stopped early.
+WALK_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField("MRRecNum", LongType()), StructField("SeqNum", LongType()),
+                          StructField("master_head", BinaryType()), StructField("stop", StringType())])
+
+
+def _stop_reason(left: bytes) -> str:
+    """Why no record follows, from the bytes behind the last one."""
+    if not left:
+        return "complete"
+    if len(left) < 4:
+        return "short_tail"
+    return "bad_length" if int.from_bytes(left[:2], "big", signed=True) < 4 else "truncated"
+
+
+def walk_extracts(extract_files: DataFrame, masters: dict[str, set[bytes]] | None = None, head_bytes: int = 0, payloads: bool = True) -> DataFrame:
+    """Records as in ``read_rdw_records``, numbered under their masters, and one row for each file's end.
+
+    ``masters`` maps the start of a file name to the record types (bytes 9-12 as they are) that are
+    masters in such files. ``MRRecNum`` is the number of the nearest master at or before the record,
+    ``SeqNum`` its place among the records of that master and its type, ``master_head``
+    the master's first ``head_bytes`` bytes; all are null before the first master. The end row of a file has
+    ``stop``: 'complete' or the reason of ``framing_report``, the number of records in ``SeqNum``, the
+    offset in ``start_byte`` and the file's size in ``rec_len``; all other rows have a null ``stop``.
+    """
+    masters = masters or {}
+    names = WALK_SCHEMA.names
+    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+
+        def flush() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
+            rows.clear()
+            return out
+
+        for batch in batches:
+            for file_id, name, value in zip(*(batch.column(k) for k in range(3)), strict=True):
+                file_id, name, content = file_id.as_py(), name.as_py(), value.as_py()
+                if content is None:
+                    continue
+                own = next((found for start, found in masters.items() if name.startswith(start)), frozenset())
+                number, end, master, head, counts = 0, 0, None, None, {}
+                for number, (at, length) in enumerate(_walk_rdw(content), start=1):
+                    end = at + length
+                    kind = content[at + 13:min(end, at + 17)]
+                    if kind in own:
+                        master, head, counts = number, content[at + 4:min(end, at + 4 + head_bytes)], {}
+                    place = None
+                    if master is not None:
+                        kind = kind if length >= 17 else b""  # short payloads have no type and count on together
+                        place = counts[kind] = counts.get(kind, 0) + 1
+                    rows.append((file_id, name, number, at, length, content[at + 4:end] if payloads else None, master, place, head, None))
+                    if len(rows) >= _BATCH_RECORDS:
+                        yield flush()
+                rows.append((file_id, name, None, end, len(content), None, None, number, None, _stop_reason(content[end:end + 4])))
+        if rows:
+            yield flush()
+
+    return extract_files.select("file_id", "file_name", "content").mapInArrow(walk, WALK_SCHEMA)
+
+
+def framing_report(walked: DataFrame) -> DataFrame:
+    """From ``walk_extracts``, one row per file: its size, records framed, where framing stopped, and why if early.
 
     ``stop_reason`` is null when framing consumed every byte, else 'short_tail' (fewer than
     four bytes left), 'bad_length' (descriptor length below 4) or 'truncated' (length beyond
-    the end of the file). The descriptor at the stop offset is read with Spark expressions.
+    the end of the file).
     """
-    per_file = records.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.max(F.col("start_byte") + F.col("rec_len")).alias("consumed"),
-    )
-    files = extract_files.select("file_id", "file_name", F.octet_length("content").alias("file_bytes"), "content")
-    joined = files.join(per_file, "file_id", "left").select(
-        "file_id",
-        "file_name",
-        "file_bytes",
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        F.coalesce("consumed", F.lit(0)).cast("long").alias("stop_offset"),
-        "content",
-    )
-    left = F.col("file_bytes") - F.col("stop_offset")
-    rdw = F.substring("content", F.col("stop_offset").cast("int") + 1, 2)
-    length = F.conv(F.hex(rdw), 16, 10).cast("int")
-    signed_len = F.when(length >= 32768, length - 65536).otherwise(length)
-    reason = (
-        F.when(left == 0, F.lit(None).cast("string"))
-        .when(left < 4, F.lit("short_tail"))
-        .when(signed_len < 4, F.lit("bad_length"))
-        .otherwise(F.lit("truncated"))
-    )
-    return joined.select(
-        "file_id",
-        "file_name",
-        "file_bytes",
-        "records",
-        "stop_offset",
-        (left == 0).alias("complete"),
-        reason.alias("stop_reason"),
-    )
+    return walked.where(F.col("stop").isNotNull()).select(
+        "file_id", "file_name", F.col("rec_len").cast("long").alias("file_bytes"), F.col("SeqNum").alias("records"), F.col("start_byte").alias("stop_offset"),
+        (F.col("stop") == "complete").alias("complete"), F.when(F.col("stop") != "complete", F.col("stop")).alias("stop_reason"))

@@ -99,7 +99,7 @@ def test_framing_and_census(spark):
     assert census[(1, "OH01")] == (0, 1, 3)
     assert census[(1, "LI01")] == (17, 2, 3)
     assert census[(2, "LI01")] == (17, 2, 3)
-    report = {r.file_id: (r.complete, r.stop_reason, r.stop_offset) for r in rdw.framing_report(files, recs).collect()}
+    report = {r.file_id: (r.complete, r.stop_reason, r.stop_offset) for r in rdw.framing_report(rdw.walk_extracts(files)).collect()}
     assert report[1] == (True, None, 51)
     assert report[2] == (False, "bad_length", 51)
 
@@ -112,7 +112,7 @@ def test_truncated_and_short_tails(spark):
                                   "file_id long, file_name string, content binary")
     recs = rdw.read_rdw_records(files)
     assert recs.count() == 2
-    report = {r.file_id: r.stop_reason for r in rdw.framing_report(files, recs).collect()}
+    report = {r.file_id: r.stop_reason for r in rdw.framing_report(rdw.walk_extracts(files)).collect()}
     assert report == {1: "truncated", 2: "short_tail", 3: None}
 
 

@@ -120,14 +120,13 @@ def _brute_preface(data_dir: str, masters: dict[tuple[str, str], set], cfgs: dic
     return out
 
 
-@pytest.mark.parametrize("chunk", [1_000_000, 7])
-def test_attach_preface_matches_brute_force(spark, data_dir, chunk):
+def test_attach_preface_matches_brute_force(spark, data_dir):
     ctx = LakeContext(spark, data_dir)
     masters = {(c.company, c.feed): set(c.master_types) for c in ctx.feeds.values()}
     want = _brute_preface(data_dir, masters, ctx.feeds)
     got = {
         (r.file_id, r.rec_num): (r.MRID, r.MRRecNum, r.SeqNum)
-        for r in extracts.attach_preface(spark, data_dir, chunk_records=chunk).collect()
+        for r in extracts.attach_preface(spark, data_dir).collect()
     }
     assert got == want
 

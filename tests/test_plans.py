@@ -1,4 +1,4 @@
-"""Physical plans: decoding stays in the JVM, record windows are partitioned, history reads
+"""Physical plans: decoding stays in the JVM, masters are carried without a shuffle, history reads
 prune partitions, and chunked numbering does not depend on the chunk size."""
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ def test_decoding_has_no_python_evaluation(spark, data_root):
     assert plan.count("MapInArrow") == 1
 
 
-def test_record_windows_are_partitioned(spark, data_root):
+def test_records_get_their_masters_without_windows_or_shuffles(spark, data_root):
     plan = _plan(extracts.attach_preface(spark, os.path.join(data_root, "sf0.001")))
-    assert "Window" in plan
-    assert "SinglePartition" not in plan
+    keyed = plan[:plan.index("MapInArrow")]  # what stands above the framing walk
+    assert "Window" not in keyed and "Exchange hashpartitioning" not in keyed and "SortMergeJoin" not in keyed
 
 
 def test_history_reads_prune_cycles(spark, data_root, scratch):

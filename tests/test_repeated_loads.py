@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cobalake.operators import audit as A
 from cobalake.operators import decode as D
 from cobalake.operators import feeds as T
-from cobalake.operators import records as R
 from cobalake.plans import binary_feed as B
 from cobalake.plans import feeds, loads, reports
 from cobalake.plans.context import LakeContext
+from cobalake.sources import rdw
 from cobalake.streaming import jobs
 
 
@@ -90,11 +90,19 @@ def test_long_unknown_bytes_are_kept_whole(spark):
 
 
 def test_records_without_a_type_are_numbered_on(spark):
-    rows = [(1, n, "MM01" if n == 1 else None, n == 1, b"\0" * 40, "F", "C") for n in range(1, 12)]
-    routed = spark.createDataFrame(rows, "file_id long, rec_num long, rec_type string, is_master boolean, payload binary, feed string, company string")
-    for chunk in (3, 100):
-        numbered = R.attach_preface(routed, [], chunk_records=chunk).where("rec_type is null").orderBy("rec_num").collect()
-        assert [r["SeqNum"] for r in numbered] == list(range(1, 11))
+    def record(payload: bytes) -> bytes:
+        return (len(payload) + 4).to_bytes(2, "big") + b"\0\0" + payload
+
+    def typed(kind: str, key: str) -> bytes:
+        return record(f"{key:<9}{kind}".encode("cp500"))
+
+    content = typed("TT01", "early") + b"".join(typed("MM01", key) + record(b"short") + typed("TT01", "") + record(b"x" * n) for n, key in enumerate(("one", "two")))
+    files = spark.createDataFrame([(1, "C_F_1", content), (2, "C_G_1", content), (3, "C_F_2", None), (4, "C_F_3", b"")], "file_id long, file_name string, content binary")
+    walked = rdw.walk_extracts(files, {"C_F_": {"MM01".encode("cp500")}}, 3).orderBy("file_id", "rec_num").collect()
+    found = [(r["MRRecNum"], r["SeqNum"], r["master_head"] and bytes(r["master_head"]).decode("cp500")) for r in walked if r["file_id"] == 1 and r["stop"] is None]
+    assert found == [(None, None, None), (2, 1, "one"), (2, 1, "one"), (2, 1, "one"), (2, 2, "one"), (6, 1, "two"), (6, 1, "two"), (6, 1, "two"), (6, 2, "two")]
+    assert {r["MRRecNum"] for r in walked if r["file_id"] == 2} == {None}
+    assert [(r["file_id"], r["SeqNum"], r["rec_len"], r["stop"]) for r in walked if r["stop"]] == [(1, 9, len(content), "complete"), (2, 9, len(content), "complete"), (4, 0, 0, "complete")]
 
 
 def test_stream_that_stopped_after_storing_a_batch_loads_its_cycle(spark, scratch):

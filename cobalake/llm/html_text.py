@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over their blocks.
 
-Markup is stripped into blocks, the lines of a page. Menus, adverts, forms and the like weigh
-nothing. Where a page marks its article by a tag, all text of the article is taken. On other pages
-text lengths are summed over a sliding window of blocks: the text surges where an
-article begins and dives where it ends, and the blocks between the first surge and the last
-dive are its text. A page whose text never surges is short and keeps all of it.
+Markup is stripped into blocks, the lines of a page. A block weighs as much as it has text; menus,
+adverts, forms and the like weigh nothing. Where a page marks its articles by a tag, their
+blocks weigh more, so that each makes a surge, and the rest of the page weighs nothing. Weights are summed over a
+sliding window of blocks: the text surges where an article begins and dives where it ends, and the
+blocks between the first surge and the last dive are its text. A page whose text never surges
+is short and keeps all of it.
 """
 
 from __future__ import annotations
@@ -20,24 +21,24 @@ from pyspark.sql import functions as F
 from cobalake.session import read_table
 
 WINDOW = 3
-#: Characters in a window that make a surge on pages that do not mark their article.
+#: Characters in a window that make a surge.
 SURGE_CHARS = 100
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>?""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
 
 #: Elements whose content is never text of the page.
-_RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object", "canvas"}
+_RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "annotation", "annotation-xml", "object", "canvas"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html",
     "legend", "li", "main", "menu", "nav", "ol", "option", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
     "th", "thead", "tr", "ul"}
-_SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset"}
+_SIDE_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog", "button", "select", "fieldset"}
 _SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "alertdialog", "menu"}
 _SIDE_NAMES = re.compile(
-    r"(?!(?:has|no|with|without|is)[-_])(?:[a-z0-9]+[-_])*(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|copyright|"
+    r"(?!(?:has|no|with|without|is)[-_]|(?:article|content|entry|page|post|story)[-_]header$)(?:[a-z0-9]+[-_])*(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|copyright|"
     r"disqus\w*|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|"
     r"recommend\w*|related|replies|reply|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)"
     r"(?:[-_][a-z0-9]+)*", re.IGNORECASE)
@@ -66,13 +67,18 @@ def page_blocks(page: str) -> list[tuple[str, int, int]]:
     """The text blocks of a page in order: text, weight, and the article that holds it.
 
     Articles are numbered from 1; ``main`` elements count as articles where they are outermost,
-    and 0 means none. Blocks of side elements weigh 0, as do those that are mostly links.
+    and 0 means none. Blocks of side elements weigh 0, as do those that are mostly links. So does a
+    form, unless it holds an article or most of the page: some frameworks put a page into one form.
     """
     blocks: list[tuple[str, int, int]] = []
-    open_tags: list[tuple[str, bool, int]] = []  # tag, in a side element, article
+    forms: list[int] = []  # of each block; 0 means none
+    open_tags: list[tuple[str, bool, int, int]] = []  # tag, in a side element, article, form
+    open_blocks: list[int] = []  # places of block elements in open_tags
+    depths: dict[str, list[int]] = {}  # places of each tag there
     pieces: list[str] = []
-    linked = article_count = at = 0
-    side, article = False, 0
+    linked = article_count = form_count = at = 0
+    side, article, form = False, 0, 0
+    wrappers = {0}  # forms that hold an article
 
     def end_block() -> None:
         nonlocal linked
@@ -80,20 +86,30 @@ def page_blocks(page: str) -> list[tuple[str, int, int]]:
             text = " ".join("".join(pieces).split())
             if text:
                 blocks.append((text, 0 if side or 2 * linked > len(text) else len(text), article))
+                forms.append(form)
             pieces.clear()
         linked = 0
 
+    def push(tag: str) -> None:
+        if tag in _BLOCKS:
+            open_blocks.append(len(open_tags))
+        depths.setdefault(tag, []).append(len(open_tags))
+        open_tags.append((tag, side, article, form))
+
     def add_text(raw: str) -> None:
         nonlocal linked
         text = html.unescape(raw) if "&" in raw else raw
         pieces.append(text)
-        if article == 0 and any(tag == "a" for tag, _, _ in open_tags[-3:]):
+        if article == 0 and any(x[0] == "a" for x in open_tags[-3:]):
             linked += len(text)
 
     def close(depth: int) -> None:
-        nonlocal side, article
-        del open_tags[depth:]
-        _, side, article = open_tags[-1] if open_tags else ("", False, 0)
+        nonlocal side, article, form
+        while len(open_tags) > depth:
+            depths[open_tags.pop()[0]].pop()
+        while open_blocks and open_blocks[-1] >= depth:
+            open_blocks.pop()
+        _, side, article, form = open_tags[-1] if open_tags else ("", False, 0, 0)
 
     while found := _TOKEN.search(page, at):
         if found.start() > at:
@@ -114,31 +130,37 @@ def page_blocks(page: str) -> list[tuple[str, int, int]]:
         if tag in _BLOCKS:
             end_block()
         if closing:
-            depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            if depths.get(tag):
+                close(depths[tag][-1])
             continue
         if tag in _VOID:
             continue
         if tag in _BLOCKS:  # an open paragraph or list item ends where the next block begins
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == "p" or (tag == "li" and open_tags[k][0] == "li"):
-                    close(k)
-                elif open_tags[k][0] in _BLOCKS:
-                    break
+            while open_blocks and (open_tags[open_blocks[-1]][0] == "p" or (tag == "li" and open_tags[open_blocks[-1]][0] == "li")):
+                close(open_blocks[-1])
         if tag not in _BLOCKS and not attributes and tag not in _SIDE_ELEMENTS:
-            open_tags.append((tag, side, article))
+            push(tag)
             continue
         if tag in ("article", "main") and not article:
             article_count += 1
             article = article_count
+            wrappers.add(form)
+        if tag == "form" and not form:
+            form_count += 1
+            form = form_count
         if not side and _is_side(tag, attributes, article > 0):
             end_block()
             side = True
-        open_tags.append((tag, side, article))
+        push(tag)
     if at < len(page):
         add_text(page[at:])
     end_block()
+    if form_count:
+        held, total = [0] * (form_count + 1), sum(weight for _, weight, _ in blocks)
+        for own, (_, weight, _) in zip(forms, blocks, strict=True):
+            held[own] += weight
+        wrappers |= {k for k, weight in enumerate(held) if 2 * weight > total}
+        blocks = [(text, weight if own in wrappers else 0, number) for own, (text, weight, number) in zip(forms, blocks, strict=True)]
     return blocks
 
 
@@ -149,22 +171,18 @@ def main_text(page: str | None) -> str:
         return ""
     weights = np.array([weight for _, weight, _ in blocks], dtype=np.int64)
     article = np.array([number for _, _, number in blocks], dtype=np.int64)
-    marked = np.bincount(article, weights, minlength=1)
-    marked[0] = 0
-    if marked.any():  # the largest marked article; all its text lies between surge and dive
-        weights = np.where(article == int(np.argmax(marked)), weights, 0)
-        kept = weights > 0
-    else:
-        kept = weights > 0
-        sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(weights)]
-        high = np.flatnonzero(sums >= SURGE_CHARS)
-        if len(high):  # from the first surge to the last dive: boxes and short lines within an article do not end it
-            begin, end = int(high[0]), int(high[-1]) + 1
-            while begin and weights[begin - 1]:  # short headings and paragraphs at the edges belong to the text
-                begin -= 1
-            while end < len(weights) and weights[end]:
-                end += 1
-            kept[:begin] = kept[end:] = False
+    if weights[article > 0].any():
+        weights = np.where((article > 0) & (weights > 0), weights + SURGE_CHARS, 0)
+    kept = weights > 0
+    sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(weights)]
+    high = np.flatnonzero(sums >= SURGE_CHARS)
+    if len(high):  # from the first surge to the last dive: boxes and short lines within an article do not end it
+        begin, end = int(high[0]), int(high[-1]) + 1
+        while begin and weights[begin - 1]:  # short headings and paragraphs at the edges belong to the text
+            begin -= 1
+        while end < len(weights) and weights[end]:
+            end += 1
+        kept[:begin] = kept[end:] = False
     return "\n".join(blocks[k][0] for k in np.flatnonzero(kept))
 
 

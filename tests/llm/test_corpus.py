@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -243,6 +244,29 @@ def test_main_text_of_pages():
     assert html_text.main_text(plain).splitlines() == ["Title"] + ["A long enough paragraph of the article."] * 9
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body><form id=aspnetForm><div class=menu>Home</div><article><h1>Head</h1><p>Text</article></form>", "Head\nText"),
+    ("<body><form><div>" + "<p>Some long paragraph of the text. </p>" * 3 + "</div></form><form>Search</form>", "\n".join(["Some long paragraph of the text."] * 3)),
+    ("<article><p>Text<form>Name <input></form><p>More</article>", "Text\nMore"),
+    ("<article><div class='entry-header'><h1>Head</h1></div><p>Text</article><div class='site-header'>Site</div>", "Head\nText"),
+    ("<article><p>First</article><p>between<article><p>The second, longer one</article>", "First\nThe second, longer one"),
+    ("<article><p>As <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a=1</annotation></math> holds</article>", "As a=1 holds"),
+])
+def test_no_part_of_an_article_is_lost(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_time_grows_in_step_with_unclosed_tags():
+    def seconds(n: int) -> float:
+        page = "<p>" + "<b>x" * n + "<div>y</i>" * n
+        start = time.process_time()
+        assert len(html_text.page_blocks(page)) == n + 1
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 16 * max(seconds(10_000), 0.01)
+
+
 @pytest.mark.parametrize("sizes", [(500, 450, 0, 0, 0, 400, 300), (500, 0, 0, 9, 0, 0, 9, 0, 0, 400), (20, 22, 0, 0, 0, 21, 20), (200,), (0, 0, 0), (0, 150)])
 def test_boxes_within_an_unmarked_article_do_not_end_it(sizes):
     texts = [_prose(k, 200)[:size].strip() for k, size in enumerate(sizes)]

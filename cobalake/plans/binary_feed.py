@@ -12,10 +12,10 @@ split into
 
 and decoded by the copybook version in force for each cycle.
 
-Publishing is restartable: a run writes all its tables under a fresh run folder, then
-writes one completion marker per cycle naming that run. Readers only follow markers, so a
-stopped run leaves no visible partial table, a restart redoes unmarked cycles only, and a
-rerun of finished cycles changes nothing. The current and previous generations are the two
+Publishing is restartable: each cycle, oldest first, gets a new generation folder
+``raw/<system>/<feed>/<cycle>-<run>/<feed>-<type>`` and, once all its tables are there, a completion
+marker. Readers only follow markers, so a stopped run leaves no visible partial table and keeps the
+cycles it finished, a restart redoes unmarked cycles only, and a rerun of finished cycles changes nothing. The current and previous generations are the two
 latest marked cycles; they are registered as tables only after their markers exist.
 """
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,7 +188,8 @@ def _text_safe(df: DataFrame) -> DataFrame:
 
 
 def _rename_parts(spark: SparkSession, folder: str, stem: str) -> None:
-    """Name the data files of a written folder '<stem>-<chunk>.tab' (metadata only)."""
+    """Name the data files of a written folder '<stem>.tab', or '<stem>-<chunk>.tab' if there are
+    several (metadata only)."""
     fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return
@@ -196,7 +198,7 @@ def _rename_parts(spark: SparkSession, folder: str, stem: str) -> None:
         key=lambda q: q.getName(),
     )
     for i, src in enumerate(parts, start=1):
-        dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{stem}-{i:04d}.tab")
+        dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{stem}-{i:04d}.tab" if len(parts) > 1 else f"{stem}.tab")
         fs.rename(src, dst)
 
 
@@ -218,46 +220,52 @@ def feed_root(root: str, cfg) -> str:
     return f"{root}/raw/{cfg.system}/{cfg.feed.lower()}"
 
 
+def table_folder(feed: str, table: str) -> str:
+    return f"{feed.lower()}-" + table[len(feed) + 1:].replace("_", "-")
+
+
+#: Tables of a cycle that are written at the same time.
+WRITERS = 4
+
+
 def publish_feed(spark: SparkSession, ctx: LakeContext, feed: str, root: str, cycles: list[str] | None = None,
                  force: bool = False, chunk_records: int = R.DEFAULT_CHUNK_RECORDS, stop_after_tables: int | None = None,
                  prebuilt: FeedTables | None = None) -> list[dict]:
     """Load and publish the feed's cycles that have no completion marker (or ``cycles``,
     re-done when ``force``). Returns the markers of all completed cycles.
 
-    ``stop_after_tables`` stops the run after writing that many tables, before any marker:
-    the way an interrupted run looks on disk (used to check restarts)."""
+    ``stop_after_tables`` stops the run after writing that many tables: the way an interrupted run
+    looks on disk (used to check restarts)."""
     cfg = ctx.feeds[feed]
     base = feed_root(root, cfg)
     markers = list_markers(spark, f"{base}/_cycles")
     landed = ctx.landed_sets(feed)
     # a cycle is done when its marker names the same set of files: a late file loads it again
-    todo = [c for c in (cycles or sorted(landed)) if c in landed and (force or markers.get(c, {}).get("landed") != landed[c])]
+    todo = sorted(c for c in (cycles or landed) if c in landed and (force or markers.get(c, {}).get("landed") != landed[c]))
     if todo:
         run_id = uuid.uuid4().hex[:12]
-        run_dir = f"{base}/runs/{run_id}"
         ft = prebuilt if prebuilt is not None else build_feed_tables(ctx, feed, todo, chunk_records)
-        counts = _table_counts(ft, todo)
+        counts, times = _table_counts(ft, todo), ctx.run_times(feed)
         if ft.framing is not None:
             # files whose framing stopped before their last byte, with offset and reason
-            ft.framing.where(~F.col("complete")).write.mode("overwrite").parquet(f"{run_dir}/_framing_report")
-        written = 0
-        for name, df in sorted(ft.published().items()):
-            df = df.where(F.col("CycleDate").isin(todo))
-            folder_name = f"{feed.lower()}-" + name[len(feed) + 1:].replace("_", "-")
-            path = f"{run_dir}/{folder_name}"
-            (
-                _text_safe(df).withColumn("cycle", F.col("CycleDate")).write.option("sep", "\t").option("header", True)
-                .option("nullValue", K.NULL_TOKEN).option("emptyValue", "").option("quote", "")
-                .partitionBy("cycle").csv(path)
-            )
-            for c in todo:
-                type_part = name[len(feed) + 1:].upper()
-                _rename_parts(spark, f"{path}/cycle={c}", f"{cfg.company}_{cfg.feed}_{type_part}_{c}")
-            written += 1
-            if stop_after_tables is not None and written >= stop_after_tables:
-                return list(markers.values())
+            ft.framing.where(~F.col("complete")).write.parquet(f"{base}/_framing_reports/{run_id}")
+        left = stop_after_tables
         for c in todo:
-            marker = {"feed": feed, "cycle_date": c, "run_id": run_id, "landed": landed[c], "tables": counts.get(c, {}),
+            generation = f"{c}-{run_id}"
+
+            def write(table: tuple[str, DataFrame], c: str = c, generation: str = generation) -> None:
+                name, df = table
+                path = f"{base}/{generation}/{table_folder(feed, name)}"
+                (_text_safe(df.where(F.col("CycleDate") == c)).write.option("sep", "\t").option("header", True)
+                 .option("nullValue", K.NULL_TOKEN).option("emptyValue", "").option("quote", "").csv(path))
+                _rename_parts(spark, path, f"{cfg.company}_{cfg.feed}_{name[len(feed) + 1:].upper()}_{c}-{times[c]}")
+
+            tables = [(name, df) for name, df in sorted(ft.published().items()) if counts.get(c, {}).get(name)]
+            with ThreadPoolExecutor(WRITERS) as pool:  # tables are independent, and small ones leave cores idle
+                list(pool.map(write, tables[:left]))
+            if left is not None and (left := left - len(tables)) < 0:
+                return list(markers.values())
+            marker = {"feed": feed, "cycle_date": c, "run_id": run_id, "generation": generation, "landed": landed[c], "tables": counts.get(c, {}),
                       "children": sorted(ft.children & set(counts.get(c, {})))}
             write_text(spark, f"{base}/_cycles/{c}/{versioned_name(run_id)}", json.dumps(marker, sort_keys=True))
             markers[c] = marker
@@ -286,8 +294,7 @@ def _register_generations(spark: SparkSession, cfg, base: str, markers: dict[str
     for prefix, cycle in gens.items():
         m = markers[cycle]
         for name in m["tables"]:
-            folder_name = f"{cfg.feed.lower()}-" + name[len(cfg.feed) + 1:].replace("_", "-")
-            loc = f"{base}/runs/{m['run_id']}/{folder_name}/cycle={cycle}"
+            loc = f"{base}/{m['generation']}/{table_folder(cfg.feed, name)}"
             spark.sql(f"DROP TABLE IF EXISTS {db}.{prefix}_{name}")
             spark.sql(
                 f"CREATE TABLE {db}.{prefix}_{name} USING csv "

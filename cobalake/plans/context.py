@@ -197,6 +197,15 @@ class LakeContext:
         sets = names.groupBy(name_cycle_date(F.col("file_name")).alias("c")).agg(digest.alias("digest"))
         return {r["c"]: r["digest"] for r in sets.where("c is not null").collect()}
 
+    def run_times(self, feed: str) -> dict[str, str]:
+        """For each cycle of a feed, the earliest time (hhmmss) in the names of its landed extracts."""
+        from ..operators.records import name_cycle_date, name_feed
+
+        names = self.table("extract_files").select("file_name").where(name_feed(F.col("file_name")) == feed)
+        time = F.regexp_extract("file_name", r"^[^_]*_[^_]*_[0-9]{8}-([0-9]{6})", 1)
+        rows = names.groupBy(name_cycle_date(F.col("file_name")).alias("c")).agg(F.min(F.nullif(time, F.lit(""))).alias("t")).collect()
+        return {r["c"]: r["t"] or "000000" for r in rows}
+
     def cycle_dates(self, feed: str) -> list[str]:
         """Distinct cycle dates of a feed's landed extracts (from file names, no content read)."""
         from ..operators.records import name_cycle_date, name_feed

@@ -4,6 +4,7 @@ current cycle, and an interrupted or repeated run publishes the same tables."""
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -56,19 +57,24 @@ def test_delta_reproduces_current_cycle(spark, data_root):
 def test_interrupted_and_repeated_runs(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     ctx = LakeContext(spark, d)
+    def strip(ms):
+        return sorted((m["cycle_date"], sorted(m["tables"].items())) for m in ms)
+
     clean = B.publish_feed(spark, ctx, "POLMAST", os.path.join(scratch, "clean"))
     root = os.path.join(scratch, "resumed")
     assert B.publish_feed(spark, ctx, "POLMAST", root, stop_after_tables=2) == []
+    first = min(clean, key=lambda m: m["cycle_date"])
+    partly = B.publish_feed(spark, ctx, "POLMAST", root, stop_after_tables=sum(n > 0 for n in first["tables"].values()) + 1)
+    assert strip(partly) == strip([first])  # the finished cycle stays
     resumed = B.publish_feed(spark, ctx, "POLMAST", root)
     again = B.publish_feed(spark, ctx, "POLMAST", root)
-    def strip(ms):
-        return sorted((m["cycle_date"], sorted(m["tables"].items())) for m in ms)
-
     assert strip(clean) == strip(resumed) == strip(again)
-    assert {m["run_id"] for m in resumed} == {m["run_id"] for m in again}
+    assert [m["run_id"] for m in resumed] == [m["run_id"] for m in again] and resumed[0]["run_id"] == partly[0]["run_id"]
     current = spark.table("dl_policy_polmast.curr_polmast_pm01").count()
     last = max(clean, key=lambda m: m["cycle_date"])
     assert current == last["tables"]["polmast_pm01"]
+    folder = f"{root}/raw/policy/polmast/{resumed[-1]['generation']}/polmast-pm01"
+    assert all(re.fullmatch(rf"HRL_POLMAST_PM01_{last['cycle_date']}-[0-9]{{6}}(-[0-9]+)?\.tab", n) for n in os.listdir(folder) if n[0] not in "._")
 
 
 def test_decode_error_summary_counts_errors(spark, data_root):

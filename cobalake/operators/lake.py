@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NULL_TOKEN = "\\N"
@@ -153,6 +153,20 @@ def apply_changes(previous: DataFrame, changes: DataFrame, keys: list[str]) -> D
     return kept.unionByName(added)
 
 
+def restore_cycles(base: DataFrame, changes: DataFrame, keys: list[str], cycles: list[str], cycle_column: str) -> DataFrame:
+    """The rows of every cycle, from the first cycle's table and the changes captured since.
+
+    ``base`` holds the first of ``cycles``, ``changes`` the stored output of ``capture_changes`` for later
+    ones. Of each key the latest operation up to a cycle counts, so its rows are put in order once
+    for all cycles. ``cycle_column`` names the cycle that a row was restored for.
+    """
+    log = base.withColumns({CDC_OPERATION: F.lit("I"), CDC_TIMESTAMP: F.lit(cycles[0])}).unionByName(changes)
+    until = F.lead(CDC_TIMESTAMP).over(Window.partitionBy(*keys).orderBy(CDC_TIMESTAMP))
+    log = log.withColumn("_until", until).where(F.col(CDC_OPERATION) != "D")
+    held = F.filter(F.array(*map(F.lit, cycles)), lambda c: (c >= F.col(CDC_TIMESTAMP)) & (F.col("_until").isNull() | (c < F.col("_until"))))
+    return log.withColumn(cycle_column, F.explode(held)).drop("_until", CDC_OPERATION, CDC_TIMESTAMP)
+
+
 def cast_text_columns(df: DataFrame, casts: dict[str, str]) -> DataFrame:
     """Cast text columns to 'bigint' or 'decimal(p,s)'; a value that is not an optionally
     signed integer (or a decimal with at most s fraction digits), including empty, padded

@@ -378,7 +378,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str, feed: str = "POLMAST",
 
 # ----------------------------------------------------------------------------- change capture
 
-def _keys(df: DataFrame) -> list[str]:
+def table_keys(df: DataFrame) -> list[str]:
     return ["MRID", "MRUniqueSequence", "SeqNum"] + [c for c in df.columns if c.startswith("subIndex_")]
 
 
@@ -395,7 +395,7 @@ def feed_changes(ctx: LakeContext, feed: str, prebuilt: FeedTables | None = None
         df = ft.tables[name]
         cur = df.where(F.col("CycleDate") == cycles[1])
         prev = df.where(F.col("CycleDate") == cycles[0])
-        out[name] = K.capture_changes(cur, prev, _keys(df), ignored, cycles[1])
+        out[name] = K.capture_changes(cur, prev, table_keys(df), ignored, cycles[1])
     return out
 
 

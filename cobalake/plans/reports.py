@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import decode as D
 from ..operators import records as R
-from .binary_feed import keyed_records
+from ..operators.lake import CDC_OPERATION, CDC_TIMESTAMP, restore_cycles
+from ..session import output_root
+from ..sources.cycles import read_cycles, write_cycles
+from .binary_feed import build_feed_tables, feed_changes, feed_root, keyed_records, store_changes, table_keys
 from .context import LakeContext, by_layout_version
 
 
@@ -148,6 +152,74 @@ def policy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
              "state.POL_STATUS", "state.ANNUAL_PREM")
 
 
+def premium_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each plan's annual premium moved from one policy cycle to the next.
+
+    Each policy meets itself in the cycle before. If it changed its plan, it was removed from one and
+    added to the other. For every plan and cycle, opening + added - removed + changed = closing.
+    """
+    ctx = LakeContext(spark, data_dir)
+    cycles = ctx.cycle_dates("POLMAST")
+    policies = by_layout_version(ctx, kept_masters(ctx, "POLMAST", "PM01", cycle_records), "POLMAST",
+                                 lambda sub, lays: D.decode_records(sub, lays["PM01"], keep=["cycle_date"]), rec_types=["PM01"])
+    following = F.create_map(*[F.lit(c) for pair in zip(cycles, cycles[1:], strict=False) for c in pair]) if len(cycles) > 1 else F.lit(None).cast("map<string,string>")
+    state = F.struct("PLAN_CODE", F.coalesce("ANNUAL_PREM", F.lit(0)).cast("decimal(20,2)").alias("premium"))
+    sides = policies.select("POLICY_NO", "cycle_date", state.alias("state")).select("POLICY_NO", "state", F.explode(F.array(
+        F.struct(F.col("cycle_date").alias("cycle"), F.lit(True).alias("now")), F.struct(F.try_element_at(following, "cycle_date").alias("cycle"), F.lit(False).alias("now")))).alias("side"))
+    sides = sides.where(F.col("side.cycle") > F.lit(cycles[0] if cycles else None))
+    met = sides.groupBy("side.cycle", "POLICY_NO").agg(F.max(F.when(F.col("side.now"), F.col("state"))).alias("now"), F.max(F.when(~F.col("side.now"), F.col("state"))).alias("before"))
+    nothing = F.lit(0).cast("decimal(20,2)")
+
+    def entry(plan: Column, **amounts: Column) -> Column:
+        return F.struct(plan.alias("PLAN_CODE"), *[amounts.get(c, nothing).alias(c) for c in MOVEMENTS])
+
+    now, before = F.col("now.premium"), F.col("before.premium")
+    stayed = F.col("now").isNotNull() & F.col("before").isNotNull() & F.col("now.PLAN_CODE").eqNullSafe(F.col("before.PLAN_CODE"))
+    came = F.when(F.col("now").isNotNull(), entry(F.col("now.PLAN_CODE"), added=now, closing=now))
+    went = F.when(F.col("before").isNotNull(), entry(F.col("before.PLAN_CODE"), removed=before, opening=before))
+    changed = (now - before).cast("decimal(20,2)")
+    moved = F.when(stayed, F.array(entry(F.col("now.PLAN_CODE"), opening=before, changed=changed, closing=now))).otherwise(F.array_compact(F.array(came, went)))
+    return met.select(F.col("cycle").alias("cycle_date"), F.explode(moved).alias("m")).groupBy("cycle_date", "m.PLAN_CODE").agg(
+        *[F.sum(f"m.{c}").cast("decimal(20,2)").alias(c) for c in MOVEMENTS])
+
+
+MOVEMENTS = ["opening", "added", "removed", "changed", "closing"]
+
+
+def restore_policy_cycles(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The policies of every past cycle, rebuilt from the first cycle's tables and the changes since.
+
+    The store under ``out_root`` (a new folder under the checkpoint folder when omitted) holds the first cycle
+    whole and of each later one only what changed. Rows are as in ``assemble_policies``, with ``cycle_date``.
+    """
+    ctx = LakeContext(spark, data_dir)
+    cycles = ctx.cycle_dates("POLMAST")
+    base = feed_root(out_root or output_root(spark, "policy-store"), ctx.feeds["POLMAST"])
+    built = build_feed_tables(ctx, "POLMAST")
+    for name in built.decoded:
+        write_cycles(built.tables[name].where(F.col("CycleDate") == cycles[0]), f"{base}/base/base_{name}", "CycleDate", cycles[:1])
+    for pair in zip(cycles, cycles[1:], strict=False):
+        store_changes(spark, feed_changes(ctx, "POLMAST", built, list(pair)), base, pair[1])
+
+    def restored(name: str) -> DataFrame:
+        schema = built.tables[name].schema
+        changes = StructType([*schema.fields, StructField(CDC_OPERATION, StringType()), StructField(CDC_TIMESTAMP, StringType())])
+        return restore_cycles(read_cycles(spark, f"{base}/base/base_{name}", schema), read_cycles(spark, f"{base}/delta/delta_{name}", changes),
+                              table_keys(built.tables[name]), cycles, "cycle_date")
+
+    master = ["cycle_date", "MRID", "MRUniqueSequence"]
+    parts = restored("polmast_pm01").select(*master, F.struct("POLICY_NO", "POL_STATUS").alias("policy"))
+    for table, name, place, columns in (
+            ("polmast_pm01_1", "rider", "subIndex_1", ["RIDER_CODE", F.col("RIDER_AMT").cast("decimal(10,2)").alias("RIDER_AMT")]),
+            ("polmast_pb01", "beneficiary", "SeqNum", ["BENE_NAME", F.col("SHARE_PCT").cast("decimal(5,2)").alias("SHARE_PCT")]),
+            ("polmast_pn01", "note", "SeqNum", ["NOTE_TEXT"])):
+        rows = restored(table).where(F.col("MRID").isNotNull())
+        parts = parts.unionByName(rows.select(*master, F.struct(F.col(place).cast("long").alias("place"), F.struct(*columns).alias("entry")).alias(name)), allowMissingColumns=True)
+    entries = {plural: F.transform(F.array_sort(F.collect_list(name)), lambda e: e["entry"]) for name, plural in (("rider", "riders"), ("beneficiary", "beneficiaries"), ("note", "notes"))}
+    nested = parts.groupBy(*master).agg(F.max("policy").alias("policy"), *[value.alias(name) for name, value in entries.items()]).where("policy is not null")
+    return nested.select("cycle_date", "policy.POLICY_NO", "policy.POL_STATUS", "riders", "beneficiaries", F.col("notes.NOTE_TEXT").alias("notes"))
+
+
 def assemble_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy of the latest cycle as one nested row with its riders, beneficiaries and notes.
 

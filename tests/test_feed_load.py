@@ -45,7 +45,7 @@ def test_delta_reproduces_current_cycle(spark, data_root):
     ft = B.build_feed_tables(ctx, "POLMAST", cycles)
     for name, delta in B.feed_changes(ctx, "POLMAST", ft).items():
         df = ft.tables[name]
-        keys = B._keys(df)
+        keys = B.table_keys(df)
         compared = [c for c in df.columns if c not in B.CDC_IGNORED]
         prev = df.where(F.col("CycleDate") == cycles[0]).select(*compared)
         cur = df.where(F.col("CycleDate") == cycles[1]).select(*compared)

@@ -119,3 +119,36 @@ def test_text_layout_findings(spark):
     books = spark.createDataFrame([(1, "\n".join(" " * 7 + line for line in lines))], "copybook_id long, source_text string")
     got = sorted((r.rule, r.item_name) for r in catalog.check_text_layouts(books).collect())
     assert got == [("condition picture", "H"), ("not display", "A"), ("not display", "I"), ("occurs", "F"), ("occurs", "I"), ("repeated type", "AA")]
+
+
+def test_premium_movement_explains_every_plan(spark, data_dir):
+    cycles = _policies(data_dir)
+    order = sorted(cycles)
+    want: dict[tuple, list] = defaultdict(lambda: [0] * 5)
+    held = {c: {n: (_text(p["master"], 13, 18), brute.packed(p["master"][34:39], 2) or 0) for n, p in cycles[c].items()} for c in order}
+    for before, now in zip(order, order[1:], strict=False):
+        for n in held[before].keys() | held[now].keys():
+            old, new = held[before].get(n), held[now].get(n)
+            if old:
+                want[now, old[0]][0] += old[1]
+            if new:
+                want[now, new[0]][4] += new[1]
+            if old and new and old[0] == new[0]:
+                want[now, new[0]][3] += new[1] - old[1]
+            else:
+                for k, side in ((2, old), (1, new)):
+                    if side:
+                        want[now, side[0]][k] += side[1]
+    found = {(r["cycle_date"], r["PLAN_CODE"]): [r[c] for c in reports.MOVEMENTS] for r in reports.premium_movement(spark, data_dir).collect()}
+    assert found == want and all(o + a - r + c == e for o, a, r, c, e in found.values())
+
+
+def test_every_cycle_is_restored_from_base_and_changes(spark, data_dir):
+    cycles = _policies(data_dir)
+    rows = reports.restore_policy_cycles(spark, data_dir).collect()
+    found = {(r["cycle_date"], r["POLICY_NO"]): (r["POL_STATUS"], [b["BENE_NAME"] for b in r["beneficiaries"]], len(r["notes"])) for r in rows}
+    layout = {(c, n): ([_text(t, 13, 42) for t in p["PB01"]], len(p["PN01"])) for c, held in cycles.items() for n, p in held.items()}
+    assert len(found) == len(rows) and {k: v[1:] for k, v in found.items()} == layout
+    latest = [r.asDict(recursive=True) for r in rows if r["cycle_date"] == max(cycles)]
+    key = lambda r: r["POLICY_NO"]
+    assert sorted(({k: v for k, v in r.items() if k != "cycle_date"} for r in latest), key=key) == sorted((r.asDict(recursive=True) for r in reports.assemble_policies(spark, data_dir).collect()), key=key)

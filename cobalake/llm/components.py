@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobalake.llm.common import bounded_broadcast, stored
+from cobalake.llm.common import BROADCAST_ROWS, bounded_broadcast, stored
 
 
 def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -54,7 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return [F.greatest(a, b).alias("u"), F.least(a, b).alias("v")]
 
     def held(least: DataFrame) -> DataFrame:
-        return bounded_broadcast(stored(least, "least"))  # a stored side is broadcast, or lets Spark split hot nodes in the join
+        """The least neighbours in a form that hot nodes can be joined with: they are at most twice as
+        many as edges, so few are copied to all tasks; a stored table lets Spark split hot nodes."""
+        return F.broadcast(least) if 2 * known[0] <= BROADCAST_ROWS else stored(least, "least")
 
     pairs = stored(edges.select(*smaller_last("a", "b")).where("u != v").distinct(), "edges")
     known = None

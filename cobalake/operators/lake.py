@@ -104,13 +104,15 @@ def capture_changes(
     keys: list[str],
     ignore: list[str],
     as_of: str,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Keyed change capture between two generations of one table.
 
     'I' = key only in current (current values), 'D' = only in previous (previous values),
     'U' = in both with a compared column different (current values). Compared columns are
     all but the keys and ``ignore``; comparisons are null-safe. Output: the table's columns,
-    then datalake_operation and datalake_timestamp (= ``as_of``).
+    then datalake_operation and datalake_timestamp (= ``as_of``). Where no key is null, say so by
+    ``null_keys``: then tables stored in buckets by key are compared without a shuffle.
     """
     columns = [c for c in current.columns]
     compared = [c for c in columns if c not in keys and c not in ignore]
@@ -120,7 +122,7 @@ def capture_changes(
     p = prev.select(*[F.col(k).alias(f"_pk_{k}") for k in keys], F.struct(*columns).alias("_prev"))
     cond = None
     for k in keys:
-        e = F.col(f"_k_{k}").eqNullSafe(F.col(f"_pk_{k}"))
+        e = F.col(f"_k_{k}").eqNullSafe(F.col(f"_pk_{k}")) if null_keys else F.col(f"_k_{k}") == F.col(f"_pk_{k}")
         cond = e if cond is None else cond & e
     j = c.join(p, cond, "full_outer")
     differs = F.lit(False)

@@ -26,7 +26,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode as D
@@ -36,6 +36,7 @@ from ..functions.ebcdic import ebcdic_text
 from ..session import cut_lineage, output_root
 from ..sources.cycles import file_system, list_markers, read_cycles, versioned_name, write_cycles, write_text
 from ..sources.rdw import framing_report
+from ..sources.snapshots import changes_between, store_snapshots
 from .context import LakeContext, by_layout_version
 
 #: Where a record stood in its extract: no change of the record itself.
@@ -415,6 +416,38 @@ def store_history(ft: FeedTables, base: str, cycle: str) -> None:
         write_cycles(df.where(F.col("CycleDate") == cycle), f"{base}/history/hist_{name}", "CycleDate", [cycle])
 
 
+def change_volume_by_cycle(spark: SparkSession, data_dir: str, feed: str = "POLMAST", out_root: str | None = None) -> DataFrame:
+    """How many rows each cycle added to, changed in and removed from every decoded table of a feed.
+
+    An unusual number points at a partial or repeated extract. All cycles of a table are stored in
+    buckets by key under ``out_root`` (a new folder under the checkpoint folder when omitted), so each
+    cycle is compared with the one before without a shuffle. For every table and cycle,
+    ``previous_rows`` + ``inserted`` - ``deleted`` = ``rows``.
+    """
+    ctx = LakeContext(spark, data_dir)
+    base = feed_root(out_root or output_root(spark, "snapshots"), ctx.feeds[feed])
+    cycles = ctx.cycle_dates(feed)
+    pairs = list(zip(cycles, cycles[1:], strict=False))
+    counts = ["previous_rows", "inserted", "updated", "deleted", "rows"]
+    volume = spark.createDataFrame([], "table_name string, cycle_date string, " + ", ".join(f"{c} bigint" for c in counts))
+    built = build_feed_tables(ctx, feed) if pairs else None
+    run = uuid.uuid4().hex[:12]
+    for name in sorted(built.decoded) if built else []:
+        table = f"snapshots_{name}_{run}"
+        store_snapshots(built.tables[name], table, f"{base}/snapshots/{run}/{name}", table_keys(built.tables[name]), "CycleDate")
+
+        def count(cycle: str, name: str = name, **amounts: Column) -> list[Column]:
+            return [F.lit(name).alias("table_name"), F.lit(cycle).alias("cycle_date"), *[c.alias(k) for k, c in amounts.items()]]
+
+        for previous, current in pairs:
+            held = spark.table(table).where(F.col("CycleDate").isin(previous, current)).agg(
+                *count(current, previous_rows=F.count_if(F.col("CycleDate") == previous), rows=F.count_if(F.col("CycleDate") == current)))
+            changed = changes_between(spark, table, "CycleDate", previous, current, CDC_IGNORED).agg(
+                *count(current, **{c: F.count_if(F.col(K.CDC_OPERATION) == c[0].upper()) for c in ("inserted", "updated", "deleted")}))
+            volume = volume.unionByName(held, allowMissingColumns=True).unionByName(changed, allowMissingColumns=True)
+    return volume.groupBy("table_name", "cycle_date").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
     out = spark.createDataFrame([], schema)
     for p in parts:

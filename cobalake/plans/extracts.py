@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from ..functions import numeric as N
 from ..functions.dates import yymmdd_to_date
 from ..functions.ebcdic import ebcdic_text
-from ..functions.masking import mask_letters_digits, salted_digest
+from ..functions.masking import mask_letters_digits, overwrite_ebcdic, permute_digits, salted_digest
 from ..operators import decode as D
 from ..operators import profile as P
 from ..operators import records as R
@@ -326,6 +326,33 @@ def publish_masked_twins(spark: SparkSession, data_dir: str, salt: str = "", rec
     return spark.read.schema(twins.schema).parquet(path).select(*twins.columns)
 
 
+def publish_masked_records(spark: SparkSession, data_dir: str, secret: str = "", out_root: str | None = None) -> DataFrame:
+    """Policy masters of masked feeds as records in their own layout, for test systems that read extracts.
+
+    Policy numbers get other digits, one-to-one, and names lose their letters and digits; all other bytes
+    stay, so each record still decodes by its copybook. The records are written under ``out_root`` (a new
+    folder under the checkpoint folder when omitted); returned with fields decoded from the masked bytes.
+    A field that the record is too short for stays as it is.
+    """
+    ctx = LakeContext(spark, data_dir)
+    feeds = [f.feed for f in ctx.feeds.values() if f.masked and f.kind == "binary"]
+
+    def mask(sub: DataFrame, layouts: dict) -> DataFrame:
+        for name, change in (("POLICY-NO", lambda text: permute_digits(text, secret)), ("INSURED-NAME", mask_letters_digits)):
+            field = layouts["PM01"].find(name)
+            raw = F.substring("payload", field.offset + 1, field.length)
+            sub = sub.withColumn("field_text", D.decode_field(F.col("payload"), field)[0])
+            written = F.overlay("payload", overwrite_ebcdic(raw, change(F.col("field_text"))), field.offset + 1)
+            sub = sub.withColumn("payload", F.when(F.col("field_text").isNotNull(), written).otherwise(F.col("payload")))
+        return D.decode_records(sub, layouts["PM01"], keep=["file_id", "rec_num", "payload"])
+
+    masked = by_layout_version(ctx, _typed(ctx, ["PM01"]).where(F.col("feed").isin(feeds)), "POLMAST", mask, rec_types=["PM01"]).select(
+        "file_id", "rec_num", "payload", "POLICY_NO", "INSURED_NAME", "POL_STATUS", "ANNUAL_PREM")
+    path = f"{out_root or output_root(spark, 'masked')}/records/{uuid.uuid4().hex[:12]}"
+    masked.write.parquet(path)
+    return spark.read.schema(masked.schema).parquet(path)
+
+
 # ----------------------------------------------------------------------------- OCCURS
 
 def _children(ctx: LakeContext, feed: str, rec_type: str, path: str, with_ancestors: bool = False) -> DataFrame:

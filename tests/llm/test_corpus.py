@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,15 @@ def test_edited_item_is_found_in_many_documents(spark):
     assert [r["doc_id"] for r in decontaminate.drop_contaminated(corpus, items).collect()] == [30]
 
 
+def test_a_lone_phrase_starts_no_alignment(monkeypatch):
+    item = _prose(70, 40)
+    phrase = " ".join(item.split()[10:15])
+    seeds = decontaminate.Seeds.of([1], [item])
+    monkeypatch.setattr(decontaminate, "align", lambda *_: pytest.fail("aligned"))
+    texts = pa.array([f"{_prose(300 + k, 30)} {phrase} {_prose(400 + k, 30)}" for k in range(20)])
+    assert list(decontaminate._matches(seeds, texts, 0.5)) == [[]] * 20
+
+
 def test_alignment_equals_the_textbook_table():
     rng = np.random.default_rng(5)
     for _ in range(200):

@@ -333,6 +333,7 @@ def publish_masked_records(spark: SparkSession, data_dir: str, secret: str = "",
     stay, so each record still decodes by its copybook. The records are written under ``out_root`` (a new
     folder under the checkpoint folder when omitted); returned with fields decoded from the masked bytes.
     A field that the record is too short for stays as it is.
+    Set ``secret`` for data that leaves production: without one, anybody can restore the numbers.
     """
     ctx = LakeContext(spark, data_dir)
     feeds = [f.feed for f in ctx.feeds.values() if f.masked and f.kind == "binary"]

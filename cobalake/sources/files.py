@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ RANGE_BYTES = 64 << 20
 #: Bytes that a task reads and records that it hands on at a time.
 BUFFER_BYTES = 8 << 20
 BATCH_RECORDS = 32_768
+#: Records that one task puts in order when extracts are written.
+PIECE_BYTES = 64 << 20
 LISTED_FOLDERS = 64
 
 
@@ -126,34 +129,57 @@ def write_extract_files(records: DataFrame, folder: str, order: list[str]) -> Da
     """Write ``records`` (``file_name``, ``payload``) as extracts with record descriptors, one file for
     each name, in the order of the columns ``order``. Returns ``path`` and ``bytes`` of each file.
 
-    One task writes a file, record by record. Files get their names when they are complete, so a task
-    that is run again does no harm. ``folder`` must be new or hold no such names.
+    Records are put in order in pieces of about ``PIECE_BYTES``, however large a file gets; one task per file
+    then copies its pieces together. Files get their names when they are complete, so a task that is run
+    again does no harm. ``folder`` must be new or hold no such names.
     """
+    pieces = f"{output_root(records.sparkSession, 'extract-pieces')}/pieces"
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
+        system, root = file_system(pieces)
         system.create_dir(root, recursive=True)
+        place = TaskContext.get().partitionId()
         name, sink, part, size = None, None, "", 0
 
         def finished() -> pa.RecordBatch:
             sink.close()
-            system.move(part, f"{root}/{name}")
-            return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([size], pa.int64())], ["path", "bytes"])
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([place]), pa.array([part]), pa.array([size], pa.int64())], ["file_name", "place", "part", "bytes"])
 
         for batch in batches:
             for own, payload in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if own != name:
                     if sink:
                         yield finished()
-                    name, part, size = own, f"{root}/.{uuid.uuid4().hex}", 0
-                    sink = system.open_output_stream(part)
+                    name, part, size = own, uuid.uuid4().hex, 0
+                    sink = system.open_output_stream(f"{root}/{part}")
                 sink.write((len(payload) + 4).to_bytes(2, "big") + b"\0\0" + payload)
                 size += len(payload) + 4
         if sink:
             yield finished()
 
-    names = max(1, records.select("file_name").distinct().count())
-    sorted_records = records.repartition(names, "file_name").sortWithinPartitions("file_name", *order)
-    return _stored(sorted_records.select("file_name", "payload").mapInArrow(write, "path string, bytes long"), "written-extracts")
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), (source_system, source_root) = file_system(folder), file_system(pieces)
+        system.create_dir(root, recursive=True)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            part = f"{root}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(part) as sink:
+                for piece in file["parts"]:
+                    with source_system.open_input_stream(f"{source_root}/{piece['part']}") as source:
+                        while block := source.read(BUFFER_BYTES):
+                            sink.write(block)
+            system.move(part, f"{root}/{file['file_name']}")
+            yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{file['file_name']}"]), pa.array([file["bytes"]], pa.int64())], ["path", "bytes"])
+
+    total = records.agg(F.sum(F.octet_length("payload") + F.lit(4).cast("long"))).first()[0] or 0
+    count = max(-(-total // PIECE_BYTES), int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = records.repartitionByRange(count, "file_name", *order).sortWithinPartitions("file_name", *order)
+    written = _stored(ordered.select("file_name", "payload").mapInArrow(write, "file_name string, place long, part string, bytes long"), "written-pieces")
+    files = written.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("place", "part"))).alias("parts"), F.sum("bytes").alias("bytes"))
+    out = _stored(files.repartition(max(1, written.select("file_name").distinct().count()), "file_name").mapInArrow(join, "path string, bytes long"), "written-extracts")
+    system, root = file_system(pieces)
+    if system.get_file_info(root).type == fs.FileType.Directory:
+        system.delete_dir(root)
+    return out
 
 
 # ----------------------------------------------------------------------------- folders

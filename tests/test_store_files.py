@@ -65,3 +65,19 @@ def test_a_deep_tree_is_listed_with_its_sizes(spark, scratch, monkeypatch):
     want |= {"top/empty": [0, 0, 0], "top/empty/folder": [0, 0, 0]}
     usage = S.folder_usage(S.list_store(spark, f"{root}/"), f"{root}/")
     assert {r["folder"]: [r["files"], r["empty_files"], r["bytes"]] for r in usage.collect()} == want
+
+
+def test_a_file_is_put_in_order_by_several_tasks(spark, scratch, monkeypatch):
+    pieces, stored = [], S._stored
+
+    def spy(df, name):
+        out = stored(df, name)
+        pieces.extend(out.collect() if name == "written-pieces" else [])
+        return out
+
+    monkeypatch.setattr(S, "_stored", spy)
+    records = spark.range(0, 4000, 1, 3).selectExpr("'one.bin' AS file_name", "(id * 7) % 4000 AS at", "cast(lpad((id * 7) % 4000, 4, '0') AS binary) AS payload")
+    row = S.write_extract_files(records, f"{scratch}/out", ["at"]).first()
+    with open(row["path"], "rb") as source:
+        assert source.read() == b"".join(b"\0\x08\0\0%04d" % k for k in range(4000))
+    assert row["bytes"] == 32_000 and len(pieces) > 1 and max(p["bytes"] for p in pieces) < 16_000

@@ -2,7 +2,7 @@
 
 Order: compile the copybook catalog, then per feed load, publish, capture changes against
 the previous cycle and append history, then reconcile the published generations. Each feed
-runs on its own: a failure is recorded and the other feeds go on. A rerun of the same
+runs on its own, several at a time: a failure is recorded and the other feeds go on. A rerun of the same
 cycle replaces its outputs.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,10 @@ from ..session import output_root
 from ..sources.cycles import versioned_name, write_text
 from . import binary_feed as B
 from . import copybooks, feeds
-from .context import LakeContext
+from .context import FeedConfig, LakeContext
+
+#: Feeds that run at the same time: each has steps that leave cores idle.
+FEEDS_AT_ONCE = 4
 
 
 class CycleFailed(RuntimeError):
@@ -36,16 +40,17 @@ def run_cycle(spark: SparkSession, data_dir: str, cycle_date: str, out_root: str
     rows: list[tuple[str, str, int]] = []
     status: dict[str, str] = {}
     loaded = []
-    for cfg in ctx.feeds.values():
+
+    def run(cfg: FeedConfig) -> None:
         try:
             if cfg.kind == "binary" and cfg.copybook_name and cfg.record_types and cycle_date in ctx.cycle_dates(cfg.feed):
                 landed = ctx.cycle_dates(cfg.feed)
                 pair = [c for c in landed if c <= cycle_date][-2:]
-                # the tables of the cycle and of the one before, built once for load and changes
-                ft = B.build_feed_tables(ctx, cfg.feed, pair)
+                # the tables of the cycle and of the one before, built once for load, changes and history
+                ft = B.store_tables(B.build_feed_tables(ctx, cfg.feed, pair), output_root(spark, "feed-tables"))
                 markers = B.publish_feed(spark, ctx, cfg.feed, out_root, cycles=[cycle_date], force=True, prebuilt=ft)
                 marker = next(m for m in markers if m["cycle_date"] == cycle_date)
-                rows += [(cfg.feed, t, int(n)) for t, n in marker["tables"].items() if int(n) > 0]
+                rows.extend((cfg.feed, t, int(n)) for t, n in marker["tables"].items() if int(n) > 0)
                 base = B.feed_root(out_root, cfg)
                 B.store_changes(spark, B.feed_changes(ctx, cfg.feed, ft, pair), base, cycle_date)
                 B.store_history(ft, base, cycle_date)
@@ -54,17 +59,20 @@ def run_cycle(spark: SparkSession, data_dir: str, cycle_date: str, out_root: str
             elif cfg.kind == "text" and cfg.copybook_name:
                 got = feeds.load_text_feed(spark, data_dir, f"{out_root}/text", cycle_date, feed=cfg.feed)
                 found = [(cfg.feed, r.table_name, int(r.rows)) for r in got.collect()]
-                rows += found
+                rows.extend(found)
                 if found:
                     status[cfg.feed] = "ok"
             elif cfg.kind == "delimited" and cfg.copybook_name:
                 got = feeds.load_delimited_feed(spark, data_dir, f"{out_root}/delimited", cycle_date, feed=cfg.feed)
                 found = [(cfg.feed, cfg.feed.lower(), int(r.rows)) for r in got.collect()]
-                rows += found
+                rows.extend(found)
                 if found:
                     status[cfg.feed] = "ok"
         except Exception as exc:  # one feed's failure must not stop the others
             status[cfg.feed] = f"failed: {type(exc).__name__}: {str(exc)[:200]}"
+
+    with ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
+        list(pool.map(run, ctx.feeds.values()))
     for cfg in loaded:
         try:
             B.reconcile_generations(spark, cfg).write.parquet(f"{out_root}/reconciliation/{cycle_date}/{cfg.feed}-{uuid.uuid4().hex[:12]}")

@@ -155,3 +155,15 @@ def test_premium_counts_once_per_policy(spark, data_dir):
     assert sum(r["policies"] for r in plans) == sum(r["policies"] for r in status)
     assert sum(r["premium"] or 0 for r in plans) == sum(r["total_premium"] or 0 for r in status)
     assert sum(r["claims"] for r in plans) > 0
+
+
+def test_extracts_of_one_scan_task_are_framed_by_many(spark):
+    record = b"\0\5\0\0x"
+    files = spark.createDataFrame([(k, f"C_F_{k}", record * 3) for k in range(64)], "file_id long, file_name string, content binary").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for framed in (rdw.read_rdw_records(files), rdw.walk_extracts(files).where("stop is null")):
+            tasks = framed.groupBy(F.spark_partition_id()).count().collect()
+            assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 64 * 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

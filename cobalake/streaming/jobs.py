@@ -9,7 +9,8 @@ makes a restart neither skip nor repeat input.
 * ``audit_stream``: new store objects are appended to an accumulated listing; the audit of
   every series the batch touches is recomputed from that series' full listing and
   replaces the series' verdicts, so a late load is placed by run date and time and the
-  verdicts after it change.
+  verdicts after it change. Series share a fixed number of buckets, since there may be many
+  thousands of them with a few loads each, and a folder for each would be mostly tiny files.
 * ``extract_load_stream``: new extract files, minus file names already loaded, are
   accumulated; each cycle they belong to is reloaded from all its files and republished,
   so a late file updates its own cycle and a re-landed name counts once.
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from ..operators import audit as A
 from ..operators import feeds as T
+from ..session import cut_lineage
 
 
 def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
@@ -58,6 +60,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 # ----------------------------------------------------------------------------- load audit
 
 AUDIT_OUT = ["path", "company", "feed", "trailer_id", "partial", "duplicate", "load_class"]
+AUDIT_BUCKETS = 32
+
+
+def _with_bucket(named: DataFrame) -> DataFrame:
+    """Add ``bucket``, which all objects of a series have in common, to parsed names."""
+    return named.withColumn("bucket", F.pmod(F.hash(*A.SERIES), F.lit(AUDIT_BUCKETS)))
 
 
 def audit_stream(spark: SparkSession, landing: str, landed_schema: StructType, scan_roots: DataFrame,
@@ -65,24 +73,23 @@ def audit_stream(spark: SparkSession, landing: str, landed_schema: StructType, s
     """Audit store objects as they land in ``landing``; returns the verdicts table."""
     listing = f"{state}/listing"
     verdicts = f"{state}/verdicts"
-    roots = scan_roots
+    stored = StructType([landed_schema[c] for c in ("path", "size_bytes", "modified_at")]).add("batch", "long").add("bucket", "integer")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("path", "size_bytes", "modified_at").withColumn("batch", F.lit(batch_id))
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(listing)
-        touched = A.parse_load_names(A.list_files(batch.select("path", "size_bytes", "modified_at"), roots)).select(
-            "company", "feed", "trailer_id").distinct()
-        if touched.isEmpty():
+        named = A.parse_load_names(batch.withColumn("file_name", F.element_at(F.split("path", "/"), -1)))
+        new = _with_bucket(named).withColumn("batch", F.lit(batch_id)).select(*stored.names)
+        new.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "bucket").parquet(listing)
+        everything = spark.read.schema(stored).parquet(listing)
+        touched = A.parse_load_names(A.list_files(everything.where(F.col("batch") == batch_id), scan_roots))
+        buckets = [r["bucket"] for r in _with_bucket(touched).select("bucket").distinct().collect()]
+        if not buckets:
             return
-        everything = spark.read.parquet(listing).select("path", "size_bytes", "modified_at")
-        # audit only the series this batch touched, from their full listing so far
-        series_paths = A.parse_load_names(A.list_files(everything, roots)).join(
-            touched, ["company", "feed", "trailer_id"], "left_semi").select("path").distinct()
-        subset = everything.join(series_paths, "path", "left_semi")
-        affected = A.audit(subset, roots)
+        # audit only the buckets this batch touched, from their full listing so far
+        listed = A.list_files(everything.where(F.col("bucket").isin(buckets)), scan_roots)
+        affected = _with_bucket(A.audit_parsed(cut_lineage(A.parse_load_names(listed)), scan_roots).select(*AUDIT_OUT))
         (
-            affected.select(*AUDIT_OUT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("company", "feed", "trailer_id").parquet(verdicts)
+            affected.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket").parquet(verdicts)
         )
 
     _run(_source(spark, landing, landed_schema), handle, checkpoint)

@@ -167,3 +167,14 @@ def test_extracts_of_one_scan_task_are_framed_by_many(spark):
             assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 64 * 3
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_many_series_share_few_folders_of_verdicts(spark, scratch):
+    roots = spark.createDataFrame([(1, "lake/f/processed/", "1/1/2099")], "root_id long, prefix string, cutoff string")
+    landed = spark.range(300).selectExpr("concat('lake/f/processed/C_F_T', id % 100, '_2026010', 1 + id div 100, '-010101.tab') AS path", "100 + id AS size_bytes",
+                                         "timestamp'2026-01-01' + make_interval(0, 0, 0, cast(id div 100 AS int)) AS modified_at")
+    landed.repartition(3, "modified_at").write.parquet(f"{scratch}/landing")
+    found = jobs.audit_stream(spark, f"{scratch}/landing", landed.schema, roots, f"{scratch}/state", f"{scratch}/checkpoint")
+    columns = ["path", "partial", "duplicate", "load_class"]
+    assert sorted(found.select(columns).collect()) == sorted(A.audit(landed, roots).select(columns).collect())
+    assert len([f for f in os.listdir(f"{scratch}/state/verdicts") if "=" in f]) <= jobs.AUDIT_BUCKETS

@@ -12,8 +12,8 @@ makes a restart neither skip nor repeat input.
   verdicts after it change. Series share a fixed number of buckets, since there may be many
   thousands of them with a few loads each, and a folder for each would be mostly tiny files.
 * ``extract_load_stream``: new extract files, minus file names already loaded, are
-  accumulated; each cycle they belong to is reloaded from all its files and republished,
-  so a late file updates its own cycle and a re-landed name counts once.
+  accumulated; at the end of the run each cycle they belong to is loaded from all its files and
+  published, so a late file updates its own cycle and a re-landed name counts once.
 * ``draft_stream``: per-batch partial sums per (file, status) and the arriving control
   records are kept; totals are stamped with each file's cycle date when read, so a control
   that arrives after its lines moves them to its date.
@@ -21,12 +21,16 @@ makes a restart neither skip nor repeat input.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators import audit as A
 from ..operators import feeds as T
+from ..operators.records import name_cycle_date, name_feed
 from ..session import cut_lineage
 
 
@@ -98,38 +102,52 @@ def audit_stream(spark: SparkSession, landing: str, landed_schema: StructType, s
 
 # ----------------------------------------------------------------------------- extract loads
 
+#: Feeds that are loaded at the same time.
+LOADED_FEEDS = 4
+
+
 def extract_load_stream(spark: SparkSession, landing: str, files_schema: StructType, state: str, checkpoint: str,
                         load_cycle) -> DataFrame:
-    """Load extract files as they land. ``load_cycle(files_df, feed, cycle)`` reloads one
-    cycle from the accumulated distinct files and returns nothing; the accumulated files
-    are kept under ``state/files`` (one partition per batch)."""
+    """Load the extract files that have landed since the last run.
+
+    Batches store the files whose names are new under ``state/files``. When all that has landed is stored,
+    ``load_cycle(files_df, feed, cycle)`` loads each cycle that got files, once, from all its files so far;
+    feeds are loaded at the same time. A cycle counts as loaded only after its load, so a run that
+    stopped is made up for by the next one.
+    """
     files = f"{state}/files"
+    loaded = f"{state}/loaded"
+    parts = ["batch", "feed", "cycle"]
+    stored = StructType([*files_schema.fields]).add("batch", "long").add("feed", "string").add("cycle", "string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from ..operators.records import name_cycle_date, name_feed
-
         # a batch that is run again after a stop may have stored its files already: they are not known yet
-        stored = _read_or_empty(spark, files, StructType([files_schema["file_name"]]).add("batch", "long"))
-        known_names = stored.where(F.col("batch") != batch_id).select("file_name").distinct()
-        fresh = batch.join(known_names, "file_name", "left_anti")
+        known = _read_or_empty(spark, files, stored).where(F.col("batch") != batch_id).select("file_name").distinct()
+        names = batch.select("file_name", "file_id").join(known, "file_name", "left_anti")
         # within the batch too, a name counts once (lowest file_id)
-        first = fresh.groupBy("file_name").agg(F.min("file_id").alias("file_id")).select("file_id")
-        fresh = fresh.join(first, "file_id", "left_semi")
-        fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(files)
-        cycles = (
-            fresh.select(name_feed(F.col("file_name")).alias("feed"), name_cycle_date(F.col("file_name")).alias("cycle"))
-            .distinct().collect()
-        )
-        if not cycles:
-            return
-        everything = spark.read.parquet(files).drop("batch")
-        for r in cycles:
-            if r["cycle"] is not None:
-                load_cycle(everything, r["feed"], r["cycle"])
+        first = names.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
+        fresh = batch.join(F.broadcast(first.select("file_id")), "file_id", "left_semi").select(*files_schema.names)
+        fresh = fresh.withColumns({"batch": F.lit(batch_id), "feed": name_feed(F.col("file_name")), "cycle": name_cycle_date(F.col("file_name"))})
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(files)
 
     _run(_source(spark, landing, files_schema), handle, checkpoint)
-    return spark.read.parquet(files)
+    everything = _read_or_empty(spark, files, stored)
+    done = _read_or_empty(spark, loaded, StructType([stored[c] for c in parts]))
+    waiting: dict[str, dict[str, list[tuple]]] = {}
+    noting = Lock()
+    for r in everything.select(*parts).where("cycle is not null").distinct().join(done, parts, "left_anti").orderBy("cycle").collect():
+        waiting.setdefault(r["feed"], {}).setdefault(r["cycle"], []).append(tuple(r))
+
+    def load(feed: str) -> None:
+        for cycle, batches in waiting[feed].items():
+            own = everything.where((F.col("feed") == feed) & (F.col("cycle") == cycle)).select(*files_schema.names)
+            load_cycle(own, feed, cycle)
+            with noting:  # appends to one folder must not overlap
+                spark.createDataFrame(batches, done.schema).coalesce(1).write.mode("append").parquet(loaded)
+
+    with ThreadPoolExecutor(LOADED_FEEDS) as pool:
+        list(pool.map(load, waiting))
+    return everything.select(*files_schema.names)
 
 
 # ----------------------------------------------------------------------------- bank drafts

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cobalake.operators import audit as A
 from cobalake.operators import decode as D
@@ -178,3 +179,17 @@ def test_many_series_share_few_folders_of_verdicts(spark, scratch):
     columns = ["path", "partial", "duplicate", "load_class"]
     assert sorted(found.select(columns).collect()) == sorted(A.audit(landed, roots).select(columns).collect())
     assert len([f for f in os.listdir(f"{scratch}/state/verdicts") if "=" in f]) <= jobs.AUDIT_BUCKETS
+
+
+def test_a_cycle_that_lands_in_several_batches_is_loaded_once_a_run(spark, scratch):
+    def land(k: int) -> None:
+        row = (k, f"HRL_POLMAST_20260327-010101-{k // 2}.bin", b"x")
+        spark.createDataFrame([row], files).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+
+    files = StructType.fromDDL("file_id long, file_name string, content binary")
+    loaded: list[int] = []
+    for first in (0, 4):
+        for k in range(first, first + 4):
+            land(k)
+        jobs.extract_load_stream(spark, f"{scratch}/landing", files, f"{scratch}/state", f"{scratch}/checkpoint", lambda own, feed, cycle: loaded.append(own.count()))
+    assert loaded == [2, 4]
